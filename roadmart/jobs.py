@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadmart.plans import audits
 from roadmart.plans import dimensions as dims
 from roadmart.plans import facts
 from roadmart.plans import reports
@@ -79,3 +80,185 @@ def segment_speed_by_daypart(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_speed_profile(spark: SparkSession, root: str) -> DataFrame:
     return reports.hourly_speed_profile(congestion_fact_deduplicated(spark, root))
+
+
+def _violations(spark: SparkSession, root: str) -> DataFrame:
+    return violation_fact(spark, root)
+
+
+def daily_violations_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_violations_by_type(_violations(spark, root))
+
+
+def top_cameras_by_violations(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_cameras_by_violations(_violations(spark, root))
+
+
+def monthly_camera_violations(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_camera_violations(_violations(spark, root))
+
+
+def violations_by_street(spark: SparkSession, root: str) -> DataFrame:
+    d_street = street_dimension(spark, root)
+    d_camera = dims.camera_dimension(camera_staging(spark, root), d_street)
+    return reports.violations_by_street(_violations(spark, root), d_camera, d_street)
+
+
+def crash_counts_by_street(spark: SparkSession, root: str) -> DataFrame:
+    return reports.crash_counts_by_street(crash_fact(spark, root))
+
+
+def crash_hour_weekday_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.crash_hour_weekday_matrix(crash_fact(spark, root), dims.date_dimension(spark))
+
+
+def crash_injuries_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    return reports.crash_injuries_by_condition(crash_fact(spark, root))
+
+
+def crash_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.crash_monthly_trend(crash_fact(spark, root))
+
+
+def camera_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reports.camera_reporting_gaps(_violations(spark, root))
+
+
+def street_risk_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    d_street = street_dimension(spark, root)
+    history = _src(spark, root, "traffic_hist")
+    return reports.street_risk_scorecard(
+        d_street,
+        facts.crash_fact(read_table(spark, root, "crashes"), d_street),
+        _violations(spark, root),
+        dims.camera_dimension(camera_staging(spark, root), d_street),
+        facts.dedup_congestion(facts.congestion_fact(history)),
+        dims.segment_dimension(history, d_street),
+    )
+
+
+def segment_speed_changes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.segment_speed_changes(congestion_fact_deduplicated(spark, root))
+
+
+def segment_rolling_hour_speed(spark: SparkSession, root: str) -> DataFrame:
+    return reports.segment_rolling_hour_speed(congestion_fact_deduplicated(spark, root))
+
+
+def slow_speed_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.slow_speed_episodes(congestion_fact_deduplicated(spark, root))
+
+
+def crash_fact_preview(spark: SparkSession, root: str) -> DataFrame:
+    return reports.crash_fact_preview(crash_fact(spark, root))
+
+
+def approx_distinct_segments_daily(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_distinct_segments_daily(congestion_fact_deduplicated(spark, root))
+
+
+def approx_segment_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_segment_speed_quantiles(congestion_fact_deduplicated(spark, root))
+
+
+def approx_top_crash_streets(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_crash_streets(facts.crash_source(read_table(spark, root, "crashes")))
+
+
+def street_network_components(spark: SparkSession, root: str) -> DataFrame:
+    return reports.street_network_components(_src(spark, root, "traffic_hist"))
+
+
+# Audits -----------------------------------------------------------------------------
+
+def blank_suffix_streets(spark: SparkSession, root: str) -> DataFrame:
+    return audits.blank_suffix_streets(_src(spark, root, "streets"))
+
+
+def street_pattern_search(spark: SparkSession, root: str) -> DataFrame:
+    return audits.street_pattern_search(_src(spark, root, "streets"))
+
+
+def streets_with_several_suffixes(spark: SparkSession, root: str) -> DataFrame:
+    return audits.streets_with_several_suffixes(street_dimension(spark, root))
+
+
+def camera_street_prefix_matches(spark: SparkSession, root: str) -> DataFrame:
+    return audits.camera_street_prefix_matches(camera_staging(spark, root), street_dimension(spark, root))
+
+
+def crash_street_contains_matches(spark: SparkSession, root: str) -> DataFrame:
+    return audits.crash_street_contains_matches(
+        facts.crash_source(read_table(spark, root, "crashes")), street_dimension(spark, root))
+
+
+def audit_ambiguous_camera_matches(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_ambiguous_camera_matches(camera_street_prefix_matches(spark, root))
+
+
+def audit_ambiguous_crash_matches(spark: SparkSession, root: str) -> DataFrame:
+    crashes = facts.crash_source(read_table(spark, root, "crashes"))
+    matches = audits.crash_street_contains_matches(crashes, street_dimension(spark, root))
+    return audits.audit_ambiguous_crash_matches(crashes, matches)
+
+
+def audit_unmatched_cameras(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_unmatched_cameras(camera_dimension(spark, root))
+
+
+def audit_unmatched_crashes(spark: SparkSession, root: str) -> DataFrame:
+    crashes = facts.crash_source(read_table(spark, root, "crashes"))
+    return audits.audit_unmatched_crashes(facts.crash_fact(crashes, street_dimension(spark, root)), crashes)
+
+
+def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
+    d_street = street_dimension(spark, root)
+    history = _src(spark, root, "traffic_hist")
+    return audits.orphan_fact_keys(
+        _violations(spark, root),
+        dims.camera_dimension(camera_staging(spark, root), d_street),
+        facts.dedup_congestion(facts.congestion_fact(history)),
+        dims.segment_dimension(history, d_street),
+    )
+
+
+def camera_address_variants(spark: SparkSession, root: str) -> DataFrame:
+    return audits.camera_address_variants(_src(spark, root, "redlight_cam"), _src(spark, root, "speed_cam"))
+
+
+def segment_attribute_variants(spark: SparkSession, root: str) -> DataFrame:
+    return audits.segment_attribute_variants(_src(spark, root, "traffic_hist"))
+
+
+def mart_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    d_street = street_dimension(spark, root)
+    history = _src(spark, root, "traffic_hist")
+    return audits.mart_key_audit({
+        "d_street": (d_street, ("street_key",)),
+        "d_camera": (dims.camera_dimension(camera_staging(spark, root), d_street), ("camera_id",)),
+        "d_segment": (dims.segment_dimension(history, d_street), ("segment_id",)),
+        "d_date": (dims.date_dimension(spark), ("date_key",)),
+        "d_hour": (dims.hour_dimension(spark), ("hour_key",)),
+        "f_congestion": (facts.congestion_fact(history), ("record_id",)),
+        "f_crash": (facts.crash_fact(read_table(spark, root, "crashes"), d_street), ("crash_record_id",)),
+    })
+
+
+def congestion_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
+    return audits.congestion_duplicate_records(congestion_fact(spark, root))
+
+
+def cameras_in_both_feeds(spark: SparkSession, root: str) -> DataFrame:
+    return audits.cameras_in_both_feeds(_src(spark, root, "redlight_cam"), _src(spark, root, "speed_cam"))
+
+
+def violation_date_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return audits.violation_date_rejects(_src(spark, root, "redlight_cam"), _src(spark, root, "speed_cam"))
+
+
+def distinct_camera_count(spark: SparkSession, root: str) -> DataFrame:
+    return audits.distinct_camera_count(_src(spark, root, "redlight_cam"), _src(spark, root, "speed_cam"))
+
+
+def repeated_camera_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.repeated_camera_keys(camera_staging(spark, root))
