@@ -9,12 +9,20 @@ loaded into the mart is deduplicated on its record id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadmart.functions.messages import decode_envelope, decode_feed
 
 from roadmart.plans import audits
 from roadmart.plans import dimensions as dims
 from roadmart.plans import facts
 from roadmart.plans import reports
-from roadmart.sources.landed import read_source, read_table
+from roadmart.schemas import F_CONGESTION
+from roadmart.session import work_dir
+from roadmart.sources.landed import read_source, read_table, source_path
+from roadmart.sources.topics import message_stream
+from roadmart.streaming import congestion, feed, loads
+from roadmart.streaming.sinks import BatchTable, insert_only, month_of_day_key
 
 
 def _src(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -262,3 +270,114 @@ def distinct_camera_count(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_camera_keys(spark: SparkSession, root: str) -> DataFrame:
     return audits.repeated_camera_keys(camera_staging(spark, root))
+
+
+# Live feed and streams ----------------------------------------------------------------
+
+def _messages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "feed_messages")
+
+
+def _message_path(root: str) -> str:
+    return source_path(root, "feed_messages")
+
+
+def feed_envelope_decode(spark: SparkSession, root: str) -> DataFrame:
+    return decode_envelope(_messages(spark, root)).select("partition", "offset", "timestamp", "key", "value")
+
+
+def feed_json_decode(spark: SparkSession, root: str) -> DataFrame:
+    return decode_feed(_messages(spark, root), keep=("partition", "offset"))
+
+
+def live_congestion_fact(spark: SparkSession, root: str) -> DataFrame:
+    return congestion.live_congestion_fact(_messages(spark, root))
+
+
+def congestion_reject_rows(spark: SparkSession, root: str) -> DataFrame:
+    return congestion.congestion_rejects(congestion.live_rows(_messages(spark, root)))
+
+
+def stream_congestion_load(spark: SparkSession, root: str) -> DataFrame:
+    work = work_dir(spark, "congestion-load")
+    query = loads.load_congestion(message_stream(spark, _message_path(root)), f"{work}/f_congestion",
+                                  f"{work}/rejects", f"{work}/checkpoint")
+    loads.finish(query)
+    return BatchTable(f"{work}/f_congestion", F_CONGESTION.schema, month_of_day_key()).read(spark)
+
+
+def congestion_upsert_batch(spark: SparkSession, root: str) -> DataFrame:
+    work = work_dir(spark, "congestion-upsert")
+    target = BatchTable(f"{work}/f_congestion", F_CONGESTION.schema, month_of_day_key())
+    target.write(congestion_fact_deduplicated(spark, root), 0)
+    rows = congestion.live_rows(_messages(spark, root)).where(F.col("record_id").isNotNull())
+    incoming = congestion.first_in_topic(rows, ["record_id"]).select(*F_CONGESTION.columns)
+    touched = target.parts_of(incoming)
+    target.write(insert_only(incoming, target.before(spark, 1, touched), ["record_id"]), 1)
+    return target.read(spark)
+
+
+def stream_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
+    work = work_dir(spark, "feed-dedup")
+    query = loads.dedup_readings(message_stream(spark, _message_path(root)), f"{work}/readings",
+                                 f"{work}/checkpoint")
+    loads.finish(query)
+    return BatchTable(f"{work}/readings", loads.READINGS, month_of_day_key()).read(spark)
+
+
+def stream_windowed_segment_speed(spark: SparkSession, root: str) -> DataFrame:
+    work = work_dir(spark, "windowed-speed")
+    query = loads.windowed_speed(message_stream(spark, _message_path(root)), f"{work}/readings",
+                                 f"{work}/windows", f"{work}/checkpoint")
+    loads.finish(query)
+    return loads.read_windowed_speed(spark, f"{work}/windows")
+
+
+def stream_current_segment_state(spark: SparkSession, root: str) -> DataFrame:
+    work = work_dir(spark, "segment-state")
+    query = loads.segment_state(message_stream(spark, _message_path(root)), f"{work}/state", f"{work}/checkpoint")
+    loads.finish(query)
+    return loads.read_segment_state(spark, f"{work}/state")
+
+
+def raw_message_tap(spark: SparkSession, root: str) -> DataFrame:
+    work = work_dir(spark, "message-tap")
+    query = loads.tap(message_stream(spark, _message_path(root)), f"{work}/checkpoint", sink="parquet",
+                      path=f"{work}/messages")
+    loads.finish(query)
+    return spark.read.schema("key string, value string").parquet(f"{work}/messages")
+
+
+def stream_latest_batch_csv(spark: SparkSession, root: str) -> DataFrame:
+    work = work_dir(spark, "latest-batch")
+    query = loads.latest_batch_csv(message_stream(spark, _message_path(root)), f"{work}/latest.csv",
+                                   f"{work}/checkpoint")
+    loads.finish(query)
+    return spark.read.schema(F_CONGESTION.schema).option("header", True).csv(f"{work}/latest.csv")
+
+
+def _polls(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "feed_polls")
+
+
+def feed_records_after_cursor(spark: SparkSession, root: str) -> DataFrame:
+    return feed.records_after_cursor(_polls(spark, root), "2024-12-30 12:00:00").select(
+        "poll_id", "segmentid", "_last_updt", "_traffic")
+
+
+def latest_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    return feed.latest_per_poll(_polls(spark, root), 10_000).select(
+        "poll_id", "rank", "segmentid", "_last_updt", "_traffic")
+
+
+def feed_incremental_readings(spark: SparkSession, root: str) -> DataFrame:
+    return feed.incremental_readings(_polls(spark, root)).select(
+        "segmentid", "last_updt", "first_poll_id", F.col("_traffic").alias("traffic"))
+
+
+def feed_poll_publish(spark: SparkSession, root: str) -> DataFrame:
+    return feed.published_messages(feed.incremental_readings(_polls(spark, root)))
+
+
+def feed_segment_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return feed.segment_freshness(_polls(spark, root))

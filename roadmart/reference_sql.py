@@ -3,7 +3,8 @@
 Each ``<name>.sql`` file beside the code of a job states that job's result in
 plain, portable SQL (it is written for DuckDB over the landed tables registered
 as views under their own names).  A statement may include another by writing
-``{{other_name}}``, which is replaced by that statement in parentheses.
+``{{other_name}}``, which is replaced by that statement in parentheses; files whose
+name starts with ``_`` are shared parts used only through such includes.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ def names() -> list[str]:
     """Names of all jobs that have a reference statement."""
     out = []
     for pkg in _PACKAGES:
-        out += [p.name[:-4] for p in resources.files(pkg).iterdir() if p.name.endswith(".sql")]
+        out += [p.name[:-4] for p in resources.files(pkg).iterdir()
+                if p.name.endswith(".sql") and not p.name.startswith("_")]
     return sorted(out)
 
 
