@@ -16,10 +16,12 @@ from roadmart.functions.messages import decode_envelope, decode_feed
 from roadmart.plans import audits
 from roadmart.plans import dimensions as dims
 from roadmart.plans import facts
+from roadmart.plans import mart
 from roadmart.plans import reports
 from roadmart.schemas import F_CONGESTION
 from roadmart.session import work_dir
-from roadmart.sources.landed import read_source, read_table, source_path
+from roadmart.sources.landed import load_sources, read_source, read_table, source_path
+from roadmart.sources.sinks import CsvSink, ParquetSink
 from roadmart.sources.topics import message_stream
 from roadmart.streaming import congestion, feed, loads
 from roadmart.streaming.sinks import BatchTable, insert_only, month_of_day_key
@@ -381,3 +383,27 @@ def feed_poll_publish(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_segment_freshness(spark: SparkSession, root: str) -> DataFrame:
     return feed.segment_freshness(_polls(spark, root))
+
+
+# The whole mart -----------------------------------------------------------------------
+
+def _mart(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return mart.build_mart(spark, load_sources(spark, root))
+
+
+def load_raw_sources(spark: SparkSession, root: str) -> DataFrame:
+    return mart.source_summary(load_sources(spark, root))
+
+
+def batch_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    sink = ParquetSink(work_dir(spark, "mart"))
+    return mart.refresh(spark, _mart(spark, root), sink)
+
+
+def mart_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    sink = CsvSink(work_dir(spark, "mart-csv"))
+    return mart.refresh(spark, _mart(spark, root), sink, audit=False)
+
+
+def mart_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    return mart.audit_mart(mart.materialize(_mart(spark, root)))
