@@ -17,6 +17,7 @@ from roadmart.plans import audits
 from roadmart.plans import dimensions as dims
 from roadmart.plans import facts
 from roadmart.plans import mart
+from roadmart.plans import models
 from roadmart.plans import reports
 from roadmart.schemas import F_CONGESTION
 from roadmart.session import work_dir
@@ -407,3 +408,16 @@ def mart_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
     return mart.audit_mart(mart.materialize(_mart(spark, root)))
+
+
+# Learning jobs ------------------------------------------------------------------------
+
+def crash_injury_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.crash_injury_model(crash_fact(spark, root), dims.date_dimension(spark))
+
+
+def segment_speed_forecast(spark: SparkSession, root: str) -> DataFrame:
+    rows = congestion.live_rows(_messages(spark, root)).where(
+        ~F.col("is_corrupt") & F.col("segment_id").isNotNull() & F.col("timestamp").isNotNull())
+    live = congestion.first_in_topic(rows, ["segment_id", "timestamp"]).select("segment_id", "timestamp", "speed")
+    return models.segment_speed_forecast(congestion_fact_deduplicated(spark, root), live)
