@@ -34,8 +34,8 @@ def decode_feed(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ())
     ``is_corrupt`` is true when the value is not UTF-8 text of one JSON object
     (truncated, plain text, empty or NULL); all fields are then NULL.
     """
-    text = F.col(value).cast("string")
-    parsed = df.select(*keep, json_record(text).alias("_rec"), text.alias("_text"))
+    text = df.select(*keep, F.col(value).cast("string").alias("_text"))
+    parsed = text.select(*keep, json_record(F.col("_text")).alias("_rec"), "_text")
     ok = (
         F.col("_rec").isNotNull()
         & F.col(f"_rec.{CORRUPT}").isNull()

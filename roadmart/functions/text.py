@@ -89,43 +89,26 @@ SUFFIX_ABBREVIATIONS = (
 )
 
 
-def _rule_array(rules: tuple[Rule, ...]) -> Column:
-    return F.array(*[
-        F.struct(F.lit(r.kind).alias("kind"), F.lit(r.find).alias("find"), F.lit(r.replace).alias("replace"),
-                 F.lit(r.unless_end).cast("string").alias("unless_end"))
-        for r in rules
-    ])
-
-
 def apply_rules(col: Column, rules: tuple[Rule, ...] = NAME_CORRECTIONS, anchored: bool = True) -> Column:
-    """Apply an ordered rule list: the first rule that applies rewrites the text, the rest are skipped.
+    """Fold an ordered rule list into one CASE expression: the first rule that applies fires.
 
-    The rules are folded over as data, so the input expression appears once in
-    the result however many rules there are; nesting passes therefore stays
-    small.  With ``anchored=False`` an "end" rule replaces every occurrence of its
-    text and ignores ``unless_end``, which reproduces the older, looser behaviour
-    (``BROADWAY ROAD`` would become ``BRDWAY RD``).
+    The input is referenced by every branch, so pass a column reference (not a
+    large expression); ``with_standard_address`` keeps each pass in its own
+    projection for that reason.  With ``anchored=False`` an "end" rule replaces
+    every occurrence of its text and ignores ``unless_end``, which reproduces the
+    older, looser behaviour (``BROADWAY ROAD`` would become ``BRDWAY RD``).
     """
-
-    def applies(v: Column, r: Column) -> Column:
-        ends = v.endswith(r["find"])
-        if anchored:
-            ends = ends & ~F.coalesce(v.endswith(r["unless_end"]), F.lit(False))
-        return F.when(r["kind"] == "end", ends).otherwise(v.contains(r["find"]))
-
-    def rewrite(v: Column, r: Column) -> Column:
-        everywhere = F.replace(v, r["find"], r["replace"])
-        if not anchored:
-            return everywhere
-        ending = F.concat(F.left(v, F.length(v) - F.length(r["find"])), r["replace"])
-        return F.when(r["kind"] == "end", ending).otherwise(everywhere)
-
-    def step(acc: Column, r: Column) -> Column:
-        fire = ~acc["done"] & F.coalesce(applies(acc["v"], r), F.lit(False))
-        return F.when(fire, F.struct(F.lit(True).alias("done"), rewrite(acc["v"], r).alias("v"))).otherwise(acc)
-
-    start = F.struct(F.lit(False).alias("done"), col.cast("string").alias("v"))
-    return F.aggregate(_rule_array(rules), start, step, lambda acc: acc["v"])
+    expr = None
+    for rule in rules:
+        test = col.endswith(rule.find) if rule.kind == "end" else col.contains(rule.find)
+        if rule.unless_end and anchored:
+            test = test & ~col.endswith(rule.unless_end)
+        if rule.kind == "end" and anchored:
+            value = F.concat(F.left(col, F.length(col) - F.lit(len(rule.find))), F.lit(rule.replace))
+        else:
+            value = F.replace(col, F.lit(rule.find), F.lit(rule.replace))
+        expr = F.when(test, value) if expr is None else expr.when(test, value)
+    return expr.otherwise(col)
 
 
 def standardize_address(col: Column, anchored: bool = True) -> Column:
@@ -138,6 +121,20 @@ def standardize_address(col: Column, anchored: bool = True) -> Column:
     return apply_rules(apply_rules(upper, NAME_CORRECTIONS, anchored), SUFFIX_ABBREVIATIONS, anchored)
 
 
+def standard_address_map(df: DataFrame, source: str, anchored: bool = True) -> DataFrame:
+    """Each distinct non-NULL value of ``source`` (``_raw``) with its standardised form (``_std``).
+
+    The rules run once per distinct address, not once per row, and the small
+    result is checkpointed: later filters and joins see stored rows and never
+    re-derive (or inline) the rule expressions.
+    """
+    from roadmart.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    raw = df.select(F.col(source).alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
+    return with_standard_address(raw, "_raw", "_std", anchored).checkpoint(eager=True)
+
+
 def with_standard_address(df: DataFrame, source: str, target: str, anchored: bool = True) -> DataFrame:
     """Add ``target``: ``source`` upper-cased, corrected, then abbreviated.
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.functions.temporal import calendar_attributes, date_spine, integer_spine
-from roadmart.functions.text import compose_name, default_blank, house_number, street_part, with_standard_address
+from roadmart.functions.text import compose_name, default_blank, house_number, standard_address_map, street_part
 from roadmart.operators.lookup import prefix_lookup, ranked_lookup
 from roadmart.operators.relational import (
-    asc_nulls_first, asc_nulls_last, drop_null_keys, keep_one_per_key, surrogate_key, tag_and_pad,
-    union_distinct,
+    asc_nulls_first, asc_nulls_last, bounded_broadcast, drop_null_keys, keep_one_per_key, surrogate_key,
+    tag_and_pad, union_distinct,
 )
 from roadmart.schemas import D_CAMERA, D_DATE, D_HOUR, D_SEGMENT, D_STREET
 
@@ -46,8 +46,9 @@ def street_dimension(streets: DataFrame) -> DataFrame:
 
 def standardized_addresses(redlight: DataFrame, speed: DataFrame) -> DataFrame:
     """Each distinct raw camera address with its standardised form."""
-    raw = redlight.select("address").unionByName(speed.select("address")).where(F.col("address").isNotNull()).distinct()
-    return with_standard_address(raw.withColumnRenamed("address", "raw_address"), "raw_address", "address")
+    raw = redlight.select("address").unionByName(speed.select("address"))
+    return standard_address_map(raw, "address").select(
+        F.col("_raw").alias("raw_address"), F.col("_std").alias("address"))
 
 
 def camera_staging(redlight: DataFrame, speed: DataFrame, anchored: bool = True) -> DataFrame:
@@ -63,7 +64,9 @@ def camera_staging(redlight: DataFrame, speed: DataFrame, anchored: bool = True)
                       {"red_light_intersection": "string"}).select(
         "camera_id", "type", "red_light_intersection", F.upper("address").alias("address"), "latitude", "longitude")
     merged = union_distinct(red.select(*cols), spd.select(*cols))
-    staged = with_standard_address(merged, "address", "address", anchored)
+    mapping = standard_address_map(merged, "address", anchored)
+    staged = merged.join(bounded_broadcast(mapping), merged["address"] == mapping["_raw"], "left").select(
+        "camera_id", "type", "red_light_intersection", F.col("_std").alias("address"), "latitude", "longitude")
     return staged.select(
         "camera_id", "type", "red_light_intersection", "address",
         F.split("address", " ", -1).alias("addr_toks"),

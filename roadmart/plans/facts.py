@@ -53,9 +53,11 @@ def congestion_fact(history: DataFrame, drop_missing: bool = True) -> DataFrame:
     use the unshifted local time.  Repeated readings stay.
     """
     rows = drop_sentinel(history, "speed", -1) if drop_missing else history
-    ts = parse_timestamp(F.col("time"))
-    return rows.select(*congestion_rows(F.col("segment_id"), ts, F.col("speed"), F.col("bus_count"),
-                                        F.col("message_count")))
+    # The time is parsed once, in its own projection; every key is derived from that column.
+    parsed = rows.select("segment_id", parse_timestamp(F.col("time")).alias("_ts"), "speed", "bus_count",
+                         "message_count")
+    return parsed.select(*congestion_rows(F.col("segment_id"), F.col("_ts"), F.col("speed"), F.col("bus_count"),
+                                          F.col("message_count")))
 
 
 def dedup_congestion(fact: DataFrame) -> DataFrame:
@@ -77,8 +79,8 @@ def crash_fact(crashes: DataFrame, d_street: DataFrame) -> DataFrame:
     street key, which is then joined back, so the wide crash rows never fan out.
     Among a crash's rows the lowest street key wins, then the other columns.
     """
-    src = crash_source(crashes)
-    ts = parse_timestamp(F.col("crash_date"))
+    src = crash_source(crashes).withColumn("_ts", parse_timestamp(F.col("crash_date")))
+    ts = F.col("_ts")
     shaped = src.select(
         "crash_record_id",
         F.col("rd_no").alias("report_number"),

@@ -21,10 +21,11 @@ def live_rows(messages: DataFrame) -> DataFrame:
     applied (-1 stays) and the bus and message counts are NULL.  Works on batch
     and streaming DataFrames alike.
     """
-    decoded = decode_feed(messages, keep=("partition", "offset", "value"))
-    ts = parse_timestamp(F.col("_last_updt"), FEED_TIME)
+    decoded = decode_feed(messages, keep=("partition", "offset", "value")).withColumn(
+        "_ts", parse_timestamp(F.col("_last_updt"), FEED_TIME))
     none = F.lit(None).cast("int")
-    rows = congestion_rows(F.col("segmentid").try_cast("bigint"), ts, F.col("_traffic").try_cast("int"), none, none)
+    rows = congestion_rows(F.col("segmentid").try_cast("bigint"), F.col("_ts"), F.col("_traffic").try_cast("int"),
+                           none, none)
     return decoded.select(*POSITION, F.col("value").cast("string").alias("value"), "is_corrupt", *rows)
 
 
