@@ -23,6 +23,9 @@ CATEGORICAL = [
     "weather_condition", "lighting_condition", "roadway_surface_cond", "road_defect", "first_crash_type",
     "trafficway_type", "traffic_control_device", "device_condition",
 ]
+# Weather and light act together (rain in the dark is worse than either), so their
+# combination is a feature of its own.
+CROSSED = [("weather_condition", "lighting_condition")]
 NUMERIC = ["posted_speed_limit", "num_units", "crash_hour_key", "day_of_week", "street_bucket"]
 HOLDOUT_BUCKETS = 5  # one crash in five, chosen by a hash of its id, is held out
 
@@ -34,6 +37,8 @@ def crash_features(f_crash: DataFrame, d_date: DataFrame) -> DataFrame:
     return f_crash.join(days, "crash_date_key", "left").select(
         "crash_record_id",
         *[F.coalesce(F.col(c), F.lit("UNKNOWN")).alias(c) for c in CATEGORICAL],
+        *[F.concat_ws("|", F.coalesce(F.col(a), F.lit("UNKNOWN")), F.coalesce(F.col(b), F.lit("UNKNOWN")))
+          .alias(f"{a}_x_{b}") for a, b in CROSSED],
         F.coalesce(F.col("posted_speed_limit"), F.lit(0)).cast("double").alias("posted_speed_limit"),
         F.coalesce(F.col("num_units"), F.lit(0)).cast("double").alias("num_units"),
         F.coalesce(F.col("crash_hour_key"), F.lit(-1)).cast("double").alias("crash_hour_key"),
@@ -45,10 +50,11 @@ def crash_features(f_crash: DataFrame, d_date: DataFrame) -> DataFrame:
 
 
 def injury_pipeline() -> Pipeline:
-    indexed = [f"{c}_idx" for c in CATEGORICAL]
-    encoded = [f"{c}_vec" for c in CATEGORICAL]
+    categorical = CATEGORICAL + [f"{a}_x_{b}" for a, b in CROSSED]
+    indexed = [f"{c}_idx" for c in categorical]
+    encoded = [f"{c}_vec" for c in categorical]
     return Pipeline(stages=[
-        StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
+        StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded + NUMERIC, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01),

@@ -228,13 +228,25 @@ def crash_fact_preview(f_crash: DataFrame, n: int = 20) -> DataFrame:
                       "crash_record_id", "crash_timestamp", "street_key")
 
 
-def approx_distinct_segments_daily(f_congestion: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact readings and a HyperLogLog estimate of distinct segments per day."""
-    return (
-        f_congestion.where(F.col("date_key").isNotNull()).groupBy("date_key")
-        .agg(F.count(F.lit(1)).alias("readings"),
-             F.approx_count_distinct("segment_id", rsd).cast("double").alias("segments_approx"))
-    )
+def approx_distinct_segments_daily(f_congestion: DataFrame, method: str = "pairs", rsd: float = 0.01) -> DataFrame:
+    """Readings and distinct segments per day.
+
+    ``method="pairs"`` (the default) counts exactly with two combined aggregates:
+    readings are first reduced to one row per (day, segment), which a hot segment
+    collapses to a single row per day before the shuffle, and those pairs are
+    counted per day.  ``method="hll"`` uses a HyperLogLog sketch instead; it
+    keeps constant state per day but can miss by one or two on days with only a
+    handful of segments.
+    """
+    rows = f_congestion.where(F.col("date_key").isNotNull())
+    if method == "hll":
+        return rows.groupBy("date_key").agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.approx_count_distinct("segment_id", rsd).cast("double").alias("segments_approx"))
+    pairs = rows.groupBy("date_key", "segment_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("date_key").agg(
+        F.sum("_n").cast("bigint").alias("readings"),
+        F.count("segment_id").cast("double").alias("segments_approx"))
 
 
 def approx_segment_speed_quantiles(f_congestion: DataFrame, accuracy: int = 10000) -> DataFrame:
