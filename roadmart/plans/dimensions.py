@@ -16,8 +16,10 @@ from roadmart.schemas import D_CAMERA, D_DATE, D_HOUR, D_SEGMENT, D_STREET
 
 # Suffix given to streets whose suffix is blank.
 DEFAULT_SUFFIX = "ST"
-# Calendar range of the date dimension.
+# Calendar range of the date dimension, and the dimensions' sizes by construction.
 FIRST_DAY, LAST_DAY = "2000-01-01", "2099-12-31"
+DATE_ROWS = 36525
+HOUR_ROWS = 24
 
 
 def street_dimension(streets: DataFrame) -> DataFrame:

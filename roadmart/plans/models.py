@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.operators.relational import bounded_broadcast
+from roadmart.plans.dimensions import DATE_ROWS
 
 # Crash conditions used as categorical features.  Crash type and most severe injury
 # are left out: they record the outcome the model predicts.
@@ -33,7 +34,7 @@ HOLDOUT_BUCKETS = 5  # one crash in five, chosen by a hash of its id, is held ou
 def crash_features(f_crash: DataFrame, d_date: DataFrame) -> DataFrame:
     """Model inputs per crash: conditions, time, place and the label (injuries above zero)."""
     days = bounded_broadcast(d_date.select(F.col("date_key").alias("crash_date_key"),
-                                           F.col("day_of_week_sun").alias("day_of_week")))
+                                           F.col("day_of_week_sun").alias("day_of_week")), rows_at_most=DATE_ROWS)
     return f_crash.join(days, "crash_date_key", "left").select(
         "crash_record_id",
         *[F.coalesce(F.col(c), F.lit("UNKNOWN")).alias(c) for c in CATEGORICAL],

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.operators.graph import connected_components
+from roadmart.plans.dimensions import DATE_ROWS, HOUR_ROWS
 from roadmart.operators.relational import bounded_broadcast
 from roadmart.operators.sequence import previous_in_sequence, runs, trailing_window
 
@@ -16,8 +17,8 @@ def segment_speed_by_daypart(f_congestion: DataFrame, d_date: DataFrame, d_hour:
     Both calendar dimensions are small and fixed in size, so they are broadcast;
     the aggregate is combined map-side, which also absorbs a hot segment.
     """
-    days = bounded_broadcast(d_date.select("date_key", "is_week_day"))
-    hours = bounded_broadcast(d_hour.select("hour_key", "day_night"))
+    days = bounded_broadcast(d_date.select("date_key", "is_week_day"), rows_at_most=DATE_ROWS)
+    hours = bounded_broadcast(d_hour.select("hour_key", "day_night"), rows_at_most=HOUR_ROWS)
     return (
         f_congestion.join(days, "date_key").join(hours, "hour_key")
         .groupBy("segment_id", "is_week_day", "day_night")
@@ -103,7 +104,8 @@ def crash_counts_by_street(f_crash: DataFrame) -> DataFrame:
 
 def crash_hour_weekday_matrix(f_crash: DataFrame, d_date: DataFrame) -> DataFrame:
     """Crash counts by weekday (Sunday = 1) and hour of day."""
-    days = bounded_broadcast(d_date.select(F.col("date_key").alias("crash_date_key"), "day_of_week_sun"))
+    days = bounded_broadcast(d_date.select(F.col("date_key").alias("crash_date_key"), "day_of_week_sun"),
+                             rows_at_most=DATE_ROWS)
     return (
         f_crash.where(F.col("crash_hour_key").isNotNull()).join(days, "crash_date_key")
         .groupBy("day_of_week_sun", "crash_hour_key").agg(F.count(F.lit(1)).alias("crashes"))
