@@ -25,7 +25,7 @@ from roadmart.sources.landed import load_sources, read_source, read_table, sourc
 from roadmart.sources.sinks import CsvSink, ParquetSink
 from roadmart.sources.topics import message_stream
 from roadmart.streaming import congestion, feed, loads
-from roadmart.streaming.sinks import BatchTable, insert_only, month_of_day_key
+from roadmart.streaming.sinks import BatchTable, day_of, insert_only, month_of
 
 
 def _src(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -306,12 +306,12 @@ def stream_congestion_load(spark: SparkSession, root: str) -> DataFrame:
     query = loads.load_congestion(message_stream(spark, _message_path(root)), f"{work}/f_congestion",
                                   f"{work}/rejects", f"{work}/checkpoint")
     loads.finish(query)
-    return BatchTable(f"{work}/f_congestion", F_CONGESTION.schema, month_of_day_key()).read(spark)
+    return BatchTable(f"{work}/f_congestion", F_CONGESTION.schema, day_of()).read(spark)
 
 
 def congestion_upsert_batch(spark: SparkSession, root: str) -> DataFrame:
     work = work_dir(spark, "congestion-upsert")
-    target = BatchTable(f"{work}/f_congestion", F_CONGESTION.schema, month_of_day_key())
+    target = BatchTable(f"{work}/f_congestion", F_CONGESTION.schema, month_of())
     target.write(congestion_fact_deduplicated(spark, root), 0)
     rows = congestion.live_rows(_messages(spark, root)).where(F.col("record_id").isNotNull())
     incoming = congestion.first_in_topic(rows, ["record_id"]).select(*F_CONGESTION.columns)
@@ -325,7 +325,7 @@ def stream_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
     query = loads.dedup_readings(message_stream(spark, _message_path(root)), f"{work}/readings",
                                  f"{work}/checkpoint")
     loads.finish(query)
-    return BatchTable(f"{work}/readings", loads.READINGS, month_of_day_key()).read(spark)
+    return BatchTable(f"{work}/readings", loads.READINGS, day_of()).read(spark)
 
 
 def stream_windowed_segment_speed(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadmart.functions.messages import decode_envelope
 from roadmart.schemas import F_CONGESTION, struct
 from roadmart.streaming.congestion import congestion_rejects, first_in_topic, live_rows
-from roadmart.streaming.sinks import BatchTable, insert_only, month_of_day_key
+from roadmart.streaming.sinks import BatchTable, insert_only, day_of
 
 REJECTS = struct("partition int, offset bigint, value string")
 READINGS = struct(
@@ -54,7 +54,7 @@ def finish(query: StreamingQuery) -> None:
 
 
 def _dedup_handler(target: BatchTable, quarantine: BatchTable | None, key: list[str],
-                   lateness_seconds: int | None) -> Callable[[DataFrame, int], None]:
+                   lateness_seconds: int | None) -> Callable[[DataFrame, int], list]:
     """Insert each new keyed reading once: first in topic order within the batch, and
     only if no earlier batch loaded its key.  With a lateness bound, readings older
     than the greatest time of earlier batches minus the bound are dropped."""
@@ -68,13 +68,15 @@ def _dedup_handler(target: BatchTable, quarantine: BatchTable | None, key: list[
             good = rows.where(F.col("record_id").isNotNull() & F.col("segment_id").isNotNull()
                               & F.col("timestamp").isNotNull())
             if lateness_seconds is not None:
-                seen = target.before(spark, batch_id).agg(F.max("timestamp").alias("m")).first()["m"]
+                seen = target.max_before(spark, batch_id, "timestamp")
                 if seen is not None:
                     limit = F.lit(seen) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_seconds))
                     good = good.where(F.col("timestamp") >= limit)
             first = first_in_topic(good, key)
-            fresh = insert_only(first, target.before(spark, batch_id, target.parts_of(first)), key)
+            parts = target.parts_of(first)
+            fresh = insert_only(first, target.before(spark, batch_id, parts), key)
             target.write(fresh, batch_id)
+            return parts
         finally:
             rows.unpersist()
 
@@ -86,7 +88,7 @@ def load_congestion(stream: DataFrame, target: str, quarantine: str, checkpoint:
 
     Rejected messages go to ``quarantine``; the fact is partitioned by day key.
     """
-    table = BatchTable(target, F_CONGESTION.schema, month_of_day_key())
+    table = BatchTable(target, F_CONGESTION.schema, day_of())
     rejects = BatchTable(quarantine, REJECTS)
     return start(stream, _dedup_handler(table, rejects, ["record_id"], None), checkpoint, **trigger)
 
@@ -98,7 +100,7 @@ def dedup_readings(stream: DataFrame, target: str, checkpoint: str, lateness_sec
     Copies more than ``lateness_seconds`` behind the greatest time already loaded
     are dropped, as an event-time watermark would.
     """
-    table = BatchTable(target, READINGS, month_of_day_key())
+    table = BatchTable(target, READINGS, day_of())
     return start(stream, _dedup_handler(table, None, ["segment_id", "timestamp"], lateness_seconds),
                  checkpoint, **trigger)
 
@@ -111,13 +113,13 @@ def windowed_speed(stream: DataFrame, readings: str, partials: str, checkpoint:
     lateness bound), then writes per-window partial sums of the new readings only;
     a window's value is the sum of its partials (see ``read_windowed_speed``).
     """
-    reading_table = BatchTable(readings, READINGS, month_of_day_key())
-    partial_table = BatchTable(partials, WINDOW_PARTIALS, month_of_day_key("day"))
+    reading_table = BatchTable(readings, READINGS, day_of())
+    partial_table = BatchTable(partials, WINDOW_PARTIALS, day_of("day"))
     dedup = _dedup_handler(reading_table, None, ["segment_id", "timestamp"], lateness_seconds)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dedup(batch, batch_id)
-        new = reading_table.batch(batch.sparkSession, batch_id)
+        parts = dedup(batch, batch_id)
+        new = reading_table.batch(batch.sparkSession, batch_id, parts)
         w = F.window("timestamp", f"{minutes} minutes")
         parts = new.groupBy("segment_id", w.alias("w")).agg(
             F.count(F.lit(1)).alias("readings"),
@@ -133,7 +135,7 @@ def windowed_speed(stream: DataFrame, readings: str, partials: str, checkpoint:
 
 def read_windowed_speed(spark: SparkSession, partials: str) -> DataFrame:
     """The windowed speeds so far: partial sums added up per segment and window."""
-    table = BatchTable(partials, WINDOW_PARTIALS, month_of_day_key("day"))
+    table = BatchTable(partials, WINDOW_PARTIALS, day_of("day"))
     return (
         table.read(spark).groupBy("segment_id", "window_start", "window_end")
         .agg(F.sum("readings").alias("readings"), F.sum("valid").alias("valid"), F.sum("speed_sum").alias("s"))
@@ -172,13 +174,11 @@ def segment_state(stream: DataFrame, state: str, checkpoint: str, **trigger) ->
 
 
 def _latest_snapshot(spark: SparkSession, table: BatchTable, batch_id: int | None = None) -> DataFrame:
-    scan = table._scan(spark)
-    if scan is None:
+    """The newest snapshot written before ``batch_id`` (or the newest of all)."""
+    ids = [b for b in table.batch_ids(spark) if batch_id is None or b < batch_id]
+    if not ids:
         return spark.createDataFrame([], table.schema)
-    if batch_id is not None:
-        scan = scan.where(F.col("batch_id") < batch_id)
-    last = scan.agg(F.max("batch_id").alias("b"))
-    return scan.join(last, scan["batch_id"] == last["b"]).select(*table.schema.names)
+    return table.batch(spark, max(ids))
 
 
 def read_segment_state(spark: SparkSession, state: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from roadmart.schemas import F_CONGESTION, FEED_POLLS
 from roadmart.sources.topics import file_stream, message_stream
 from roadmart.streaming import congestion, feed, loads
-from roadmart.streaming.sinks import BatchTable, month_of_day_key
+from roadmart.streaming.sinks import BatchTable, day_of
 from tests.support import canonical, data_dir
 
 FOLDER = "odd"
@@ -59,13 +59,13 @@ def test_congestion_load_survives_restart_and_replay(spark, tmp_path):
     q = loads.load_congestion(message_stream(spark, landing, max_files_per_trigger=1), f"{work}/fact",
                               f"{work}/rejects", f"{work}/checkpoint")
     loads.finish(q)
-    table = BatchTable(f"{work}/fact", F_CONGESTION.schema, month_of_day_key())
+    table = BatchTable(f"{work}/fact", F_CONGESTION.schema, day_of())
     loaded = table.read(spark)
     assert canonical(loaded.collect()) == _expected_load(messages)
     assert loaded.count() == loaded.select("record_id").distinct().count()
 
     # Replaying the last micro-batch rewrites its folder with the same rows.
-    last = loaded.sparkSession.read.parquet(f"{work}/fact").agg(F.max("batch_id")).first()[0]
+    last = spark.read.parquet(f"{work}/fact").agg(F.max("batch_id")).first()[0]
     before = canonical(table.read(spark).collect())
     handler = loads._dedup_handler(table, BatchTable(f"{work}/rejects", loads.REJECTS), ["record_id"], None)
     batch = spark.read.parquet(parts[3])
@@ -94,7 +94,7 @@ def test_stateful_streams_do_not_depend_on_batch_boundaries(spark, tmp_path):
         results[label] = (
             canonical(loads.read_windowed_speed(spark, f"{work}/windows").collect()),
             canonical(loads.read_segment_state(spark, f"{work}/state").collect()),
-            canonical(BatchTable(f"{work}/dedup", loads.READINGS, month_of_day_key()).read(spark).collect()),
+            canonical(BatchTable(f"{work}/dedup", loads.READINGS, day_of()).read(spark).collect()),
         )
     assert results["one"] == results["many"]
     assert sum(results["one"][1].values()) > 0
