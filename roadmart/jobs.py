@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.functions.messages import decode_envelope, decode_feed
-
 from roadmart.plans import audits
 from roadmart.plans import dimensions as dims
 from roadmart.plans import facts

@@ -88,9 +88,11 @@ def surrogate_key(df: DataFrame, name: str, order: Sequence[Column], partitions:
     from roadmart.session import checkpoint_dir
 
     checkpoint_dir(spark)
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    # Without an explicit count the range shuffle uses the session's partition count,
+    # which adaptive execution shrinks to fit the data; coalesced ranges stay in order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     numbered = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -16,9 +16,9 @@ from roadmart.schemas import D_HOUR, struct
 def test_surrogate_key_is_gapless_and_ordered(spark):
     rng = random.Random(7)
     rows = [(rng.choice(["A", "B", None, "C "]), rng.randint(0, 50)) for _ in range(500)]
-    for parts in (1, 13):
+    for parts, ranges in ((1, 5), (13, None)):
         df = spark.createDataFrame(rows, "s string, n int").repartition(parts)
-        got = surrogate_key(df, "k", asc_nulls_first("s", "n"), partitions=5).collect()
+        got = surrogate_key(df, "k", asc_nulls_first("s", "n"), partitions=ranges).collect()
         assert sorted(r.k for r in got) == list(range(1, len(rows) + 1))
         ordered = [(r.s, r.n) for r in sorted(got, key=lambda r: r.k)]
         expect = sorted(rows, key=lambda t: (t[0] is not None, t[0] or "", t[1]))
