@@ -35,13 +35,15 @@ def previous_in_sequence(df: DataFrame, entity: str, order: str, cols: Sequence[
 
     ``order`` must be unique within an entity and ``bucket`` non-decreasing in it.
     Inside a bucket the previous row comes from a lag; the first row of a bucket
-    takes the last row of the entity's nearest earlier non-empty bucket.
+    takes the last row of the entity's nearest earlier non-empty bucket.  Both the
+    rows and the per-bucket summary derive from the same windowed pass, so the
+    input is shuffled once.
     """
     d = df.withColumn(_BUCKET, bucket if bucket is not None else day_bucket(F.col(order)))
     w = Window.partitionBy(entity, _BUCKET).orderBy(order)
     local = d.withColumn("_pos", F.row_number().over(w)).withColumns(
         {prefix + c: F.lag(c).over(w) for c in cols})
-    last = d.groupBy(entity, _BUCKET).agg(
+    last = local.groupBy(entity, _BUCKET).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_last"))
     carry = last.select(
         entity, _BUCKET, F.lag("_last").over(Window.partitionBy(entity).orderBy(_BUCKET)).alias("_carry"))
@@ -51,38 +53,22 @@ def previous_in_sequence(df: DataFrame, entity: str, order: str, cols: Sequence[
     ).drop("_pos", "_carry", _BUCKET)
 
 
-def carried_max(df: DataFrame, entity: str, order: str, value: str, name: str,
-                bucket: Column | None = None) -> DataFrame:
-    """Add ``name``: the greatest ``value`` over the entity's rows up to and including this one."""
-    d = df.withColumn(_BUCKET, bucket if bucket is not None else day_bucket(F.col(order)))
-    upto = Window.partitionBy(entity, _BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = d.withColumn("_local", F.max(value).over(upto))
-    per_bucket = d.groupBy(entity, _BUCKET).agg(F.max(value).alias("_bmax"))
-    before = Window.partitionBy(entity).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(entity, _BUCKET, F.max("_bmax").over(before).alias("_carry"))
-    return (
-        local.join(carry, [entity, _BUCKET], "left")
-        .withColumn(name, F.greatest(F.col("_local"), F.col("_carry")))
-        .drop("_local", "_carry", _BUCKET)
-    )
-
-
 def trailing_window(df: DataFrame, entity: str, order: str, seconds: int, aggs: dict[str, Column]) -> DataFrame:
     """Add aggregates over the entity's rows with time in [t - seconds, t] for each row at time t.
 
-    Rows are bucketed by day; rows in the last ``seconds`` of a day are copied as
-    context into the next day's bucket, so each bucket sees everything its rows'
-    windows need.  ``seconds`` may be at most one day.
+    Rows are bucketed by day; a row in the last ``seconds`` of its day is also
+    copied, as context only, into the next day's bucket, so each bucket sees
+    everything its rows' windows need.  ``seconds`` may be at most one day.
     """
     if not 0 <= seconds <= 86400:
         raise ValueError("trailing windows longer than a day are not supported")
     ts = F.col(order)
     day = day_bucket(ts)
-    native = df.withColumns({_BUCKET: day, "_native": F.lit(True)})
     next_day = F.date_add(day, 1)
     late = ts >= next_day.cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))
-    context = df.where(late).withColumns({_BUCKET: next_day, "_native": F.lit(False)})
-    both = native.unionByName(context).withColumn("_us", epoch_micros(ts))
+    buckets = F.when(late, F.array(day, next_day)).otherwise(F.array(day))
+    both = df.withColumn(_BUCKET, F.explode(buckets)).withColumns(
+        {"_native": F.col(_BUCKET) == day, "_us": epoch_micros(ts)})
     w = Window.partitionBy(entity, _BUCKET).orderBy("_us").rangeBetween(-seconds * 1_000_000, 0)
     return (
         both.withColumns({name: agg.over(w) for name, agg in aggs.items()})
@@ -96,16 +82,36 @@ def runs(df: DataFrame, entity: str, order: str, flag: Column, bucket: Column |
 
     Returns ``entity, start, end, length`` per run.  A row starts a run when it is
     flagged and its predecessor is not (or it has none); every flagged row belongs
-    to the run of the latest start at or before it.
+    to the run of the latest start at or before it.  One windowed pass per
+    (entity, bucket) finds the starts inside each bucket; a small table with one
+    row per (entity, bucket) decides whether each bucket's first row starts a run
+    and which earlier start carries into the bucket.
     """
-    flagged = df.select(entity, order, F.coalesce(flag, F.lit(False)).alias("_flag"))
-    with_prev = previous_in_sequence(flagged, entity, order, ["_flag"], bucket)
-    marked = with_prev.withColumn(
-        "_start", F.when(F.col("_flag") & ~F.coalesce(F.col("prev__flag"), F.lit(False)), F.col(order)))
-    tagged = carried_max(marked, entity, order, "_start", "_run", bucket)
+    d = df.select(entity, order, F.coalesce(flag, F.lit(False)).alias("_flag")).withColumn(
+        _BUCKET, bucket if bucket is not None else day_bucket(F.col(order)))
+    w = Window.partitionBy(entity, _BUCKET).orderBy(order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = (
+        d.withColumns({"_pos": F.row_number().over(w), "_prev": F.lag("_flag").over(w)})
+        .withColumn("_lstart", F.when(F.col("_flag") & (F.col("_pos") > 1) & ~F.col("_prev"), F.col(order)))
+        .withColumn("_lrun", F.max("_lstart").over(upto))
+    )
+    summary = local.groupBy(entity, _BUCKET).agg(
+        F.min_by("_flag", F.col(order)).alias("_first_flag"), F.max_by("_flag", F.col(order)).alias("_last_flag"),
+        F.min(order).alias("_first_ts"), F.max("_lstart").alias("_max_lstart"))
+    by_bucket = Window.partitionBy(entity).orderBy(_BUCKET)
+    first_start = F.when(F.col("_first_flag") & ~F.coalesce(F.lag("_last_flag").over(by_bucket), F.lit(False)),
+                         F.col("_first_ts"))
+    carry = (
+        summary.withColumn("_fstart", first_start)
+        .withColumn("_best", F.greatest("_fstart", "_max_lstart"))
+        .withColumn("_carry", F.max("_best").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+        .select(entity, _BUCKET, "_fstart", "_carry")
+    )
+    tagged = local.join(carry, [entity, _BUCKET], "left").withColumn(
+        "_run", F.greatest("_lrun", "_fstart", "_carry"))
     return (
         tagged.where(F.col("_flag")).groupBy(entity, "_run")
         .agg(F.max(order).alias("end"), F.count(F.lit(1)).alias("length"))
-        .withColumnRenamed("_run", "start")
-        .select(entity, "start", "end", "length")
+        .select(entity, F.col("_run").alias("start"), "end", "length")
     )
