@@ -118,8 +118,7 @@ def latest_n(df: DataFrame, order: Sequence[Column], n: int, partition_by: Seque
     """
     if partition_by:
         return top_n_per_group(df, partition_by, order, n, name or "rank")
-    out = df.orderBy(*order).limit(n)
-    return out
+    return df.orderBy(*order).limit(n)
 
 
 def repeated_keys(df: DataFrame, key: str, min_count: int = 2, name: str = "rows") -> DataFrame:

@@ -72,14 +72,13 @@ def crash_injury_model(f_crash: DataFrame, d_date: DataFrame) -> DataFrame:
     train = features.where(F.col("label").isNotNull() & ~F.col("holdout"))
     model = injury_pipeline().fit(train)
     scored = model.transform(features)
-    out = scored.select(
+    return scored.select(
         "crash_record_id",
         F.col("label").cast("int").alias("injured"),
         vector_to_array("probability")[1].alias("injury_probability"),
         F.col("prediction").cast("int").alias("predicted"),
         "holdout",
     )
-    return out
 
 
 def holdout_auc(scored: DataFrame) -> float:

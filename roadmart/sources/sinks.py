@@ -71,3 +71,9 @@ class JdbcSink:
 
     def read(self, spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
         return spark.read.jdbc(self.url, table, properties=self.properties)
+
+    def read_where(self, spark: SparkSession, table: str, columns: list[str], where: str) -> DataFrame:
+        """Some columns of the rows matching a SQL condition; the database does the filtering."""
+        query = f"SELECT {', '.join(columns)} FROM {table} WHERE {where}"
+        return (spark.read.format("jdbc").option("url", self.url).option("query", query)
+                .options(**self.properties).load())

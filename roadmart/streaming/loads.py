@@ -93,6 +93,37 @@ def load_congestion(stream: DataFrame, target: str, quarantine: str, checkpoint:
     return start(stream, _dedup_handler(table, rejects, ["record_id"], None), checkpoint, **trigger)
 
 
+def load_congestion_jdbc(stream: DataFrame, sink, table: str, quarantine: str, checkpoint: str,
+                         **trigger) -> StreamingQuery:
+    """Append each new reading of the topic once to a database table keyed by record id.
+
+    ``sink`` is a ``JdbcSink``.  Each micro-batch keeps the first copy of every
+    record id in topic order, reads back from the database only the ids already
+    stored for the days the batch touches, and appends the rest.  If a batch is
+    run again after a partial or complete insert, the ids it already stored are
+    skipped, so no id is loaded twice.
+    """
+    rejects = BatchTable(quarantine, REJECTS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = live_rows(batch).persist()
+        try:
+            rejects.write(congestion_rejects(rows), batch_id)
+            first = first_in_topic(rows.where(F.col("record_id").isNotNull()), ["record_id"]).select(
+                *F_CONGESTION.columns).persist()
+            days = [r[0] for r in first.select("date_key").distinct().collect()]
+            if days:
+                stored = sink.read_where(spark, table, ["record_id"],
+                                         f"date_key IN ({', '.join(str(int(d)) for d in days)})")
+                sink.write(insert_only(first, stored, ["record_id"]), table, mode="append")
+            first.unpersist()
+        finally:
+            rows.unpersist()
+
+    return start(stream, handle, checkpoint, **trigger)
+
+
 def dedup_readings(stream: DataFrame, target: str, checkpoint: str, lateness_seconds: int = LATENESS_SECONDS,
                    **trigger) -> StreamingQuery:
     """Keep each (segment, time) reading of the feed once, the first in topic order.

@@ -119,3 +119,31 @@ def test_streaming_producer_matches_batch_rule(spark, tmp_path):
     got = spark.read.parquet(out)
     want = feed.incremental_readings(polls).select("segmentid", "last_updt", "first_poll_id", "_traffic")
     assert canonical(got.collect()) == canonical(want.collect())
+
+
+class ParquetStandIn:
+    """Answers the two calls the database append makes, backed by a Parquet folder (test only)."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def read_where(self, spark, table, columns, where):
+        if not os.path.exists(self.path):
+            return spark.createDataFrame([], F_CONGESTION.schema).select(*columns)
+        return spark.read.parquet(self.path).where(F.expr(where)).select(*columns)
+
+    def write(self, df, table, mode="append"):
+        df.write.mode(mode).parquet(self.path)
+
+
+def test_database_append_is_replay_safe(spark, tmp_path):
+    messages, parts = _split_topic(spark, str(tmp_path / "parts"), 3)
+    landing = _landing(tmp_path, "topic")
+    _move_parts(parts, landing, range(3))
+    sink = ParquetStandIn(str(tmp_path / "table"))
+    for run in ("first", "replayed from scratch"):
+        q = loads.load_congestion_jdbc(message_stream(spark, landing, max_files_per_trigger=1), sink, "f_congestion",
+                                       str(tmp_path / f"rejects-{run}"), str(tmp_path / f"checkpoint-{run}"))
+        loads.finish(q)
+        loaded = spark.read.parquet(sink.path)
+        assert canonical(loaded.collect()) == _expected_load(messages), run
