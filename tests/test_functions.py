@@ -133,14 +133,14 @@ def test_feed_decode_flags_non_objects(spark, value, corrupt):
 
 
 def test_keys_do_not_depend_on_session_zone(spark):
-    # 02:30 on 2024-03-10 does not exist in Chicago and 01:30 on 2024-11-03 happens twice there;
+    # 02:30 on 2024-03-10 does not exist in New York and 01:30 on 2024-11-03 happens twice there;
     # zone-less times must keep their wall-clock fields whatever the session zone is.
     rows = [("03/10/2024 02:30:00 AM", 7, 10), ("11/03/2024 01:30:00 AM", 7, 10)]
     hist = spark.createDataFrame(rows, "time string, segment_id bigint, speed int").withColumns(
         {"bus_count": F.lit(None).cast("int"), "message_count": F.lit(None).cast("int")})
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         got = [(r.record_id, r.timestamp, r.date_key, r.hour_key) for r in congestion_fact(hist).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
