@@ -32,12 +32,13 @@ def decode_feed(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ())
     """Flatten each message value into the fourteen feed fields plus ``is_corrupt``.
 
     ``is_corrupt`` is true when the value is not UTF-8 text of one JSON object
-    (truncated, plain text, empty or NULL); all fields are then NULL.
+    (invalid bytes, truncated, plain text, empty or NULL); all fields are then NULL.
     """
     text = df.select(*keep, F.col(value).cast("string").alias("_text"))
     parsed = text.select(*keep, json_record(F.col("_text")).alias("_rec"), "_text")
     ok = (
-        F.col("_rec").isNotNull()
+        F.is_valid_utf8(F.col("_text"))
+        & F.col("_rec").isNotNull()
         & F.col(f"_rec.{CORRUPT}").isNull()
         & F.ltrim(F.col("_text")).startswith("{")
         & F.rtrim(F.col("_text")).endswith("}")
