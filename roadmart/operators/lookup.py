@@ -99,4 +99,6 @@ def _theta_lookup(df: DataFrame, probe: Column, candidates: DataFrame, key: str,
         matched = matched.groupBy(text).agg(F.min(key).alias(key))
     elif pick is not None:
         raise ValueError(f"unknown pick {pick!r}")
-    return rows.join(matched, text, "left").drop(text)
+    # One row per distinct probe (per match without a pick): broadcasting it keeps the
+    # rows from being shuffled by name, where one popular name could hold a large share.
+    return rows.join(bounded_broadcast(matched), text, "left").drop(text)

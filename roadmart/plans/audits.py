@@ -64,7 +64,7 @@ def audit_ambiguous_crash_matches(crashes: DataFrame, matches: DataFrame) -> Dat
     """
     hits = matches.where(F.col("street_key").isNotNull())
     names = crashes.select("crash_record_id", "street_name").distinct()
-    pairs = names.join(hits, "street_name").select("crash_record_id", "street_key").distinct()
+    pairs = names.join(bounded_broadcast(hits), "street_name").select("crash_record_id", "street_key").distinct()
     return audit_ambiguous(pairs, "crash_record_id", "street_key").select("crash_record_id", "street_key", "matches")
 
 
