@@ -101,4 +101,4 @@ def _theta_lookup(df: DataFrame, probe: Column, candidates: DataFrame, key: str,
         raise ValueError(f"unknown pick {pick!r}")
     # One row per distinct probe (per match without a pick): broadcasting it keeps the
     # rows from being shuffled by name, where one popular name could hold a large share.
-    return rows.join(bounded_broadcast(matched), text, "left").drop(text)
+    return rows.join(bounded_broadcast(matched, materialize=True), text, "left").drop(text)

@@ -143,17 +143,26 @@ def staged_sql(spark: SparkSession, query: str, **frames: DataFrame) -> DataFram
     return spark.sql(query, **frames)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows_at_most: int | None = None) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows_at_most: int | None = None,
+                      materialize: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is proven small.
 
     ``rows_at_most`` is a bound the caller knows by construction (a generated
     calendar, a table with one row per partition); otherwise the rows are counted
-    once, stopping just past the bound.  Above the bound the frame is returned
-    unhinted and the join falls back to a shuffle join (which adaptive execution
-    may still turn into a broadcast if the runtime size allows it).
+    once, stopping just past the bound.  With ``materialize`` the frame is first
+    checkpointed, so a small table derived from large inputs is computed once and
+    both the count and the join read the stored rows.  Above the bound the frame
+    is returned unhinted and the join falls back to a shuffle join (which
+    adaptive execution may still turn into a broadcast if the runtime size
+    allows it).
     """
     if rows_at_most is not None and rows_at_most <= max_rows:
         return F.broadcast(df)
+    if materialize:
+        from roadmart.session import checkpoint_dir
+
+        checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -64,7 +64,8 @@ def audit_ambiguous_crash_matches(crashes: DataFrame, matches: DataFrame) -> Dat
     """
     hits = matches.where(F.col("street_key").isNotNull())
     names = crashes.select("crash_record_id", "street_name").distinct()
-    pairs = names.join(bounded_broadcast(hits), "street_name").select("crash_record_id", "street_key").distinct()
+    pairs = names.join(bounded_broadcast(hits, materialize=True), "street_name").select(
+        "crash_record_id", "street_key").distinct()
     return audit_ambiguous(pairs, "crash_record_id", "street_key").select("crash_record_id", "street_key", "matches")
 
 
@@ -85,7 +86,7 @@ def orphan_fact_keys(f_violation: DataFrame, d_camera: DataFrame, f_congestion:
     """Fact rows whose dimension key is NULL or has no dimension row, counted per key value."""
     def orphans(fact: DataFrame, fk: str, dim: DataFrame, label: str) -> DataFrame:
         counted = fact.groupBy(fk).agg(F.count(F.lit(1)).alias("rows"))
-        lost = audit_unmatched(counted, fk, bounded_broadcast(dim.select(fk)), fk)
+        lost = audit_unmatched(counted, fk, bounded_broadcast(dim.select(fk), materialize=True), fk)
         return lost.select(F.lit(label).alias("fact"), F.col(fk).cast("string").alias("key_value"), "rows")
 
     return orphans(f_violation, "camera_id", d_camera, "f_violation").unionByName(

@@ -79,7 +79,8 @@ def violations_by_street(f_violation: DataFrame, d_camera: DataFrame, d_street:
     camera dimension.
     """
     per_camera = f_violation.groupBy("camera_id").agg(F.sum("violations").alias("violations"))
-    cams = per_camera.join(bounded_broadcast(d_camera.select("camera_id", "street_key")), "camera_id")
+    cams = per_camera.join(bounded_broadcast(d_camera.select("camera_id", "street_key"), materialize=True),
+                           "camera_id")
     names = bounded_broadcast(d_street.select("street_key", "full_street_name"))
     return (
         cams.join(names, "street_key", "left")
@@ -163,14 +164,16 @@ def street_risk_scorecard(d_street: DataFrame, f_crash: DataFrame, f_violation:
     per_camera = f_violation.groupBy("camera_id").agg(
         F.count(F.lit(1)).alias("_vrows"), F.sum("violations").alias("_vsum"))
     violations = (
-        per_camera.join(bounded_broadcast(d_camera.select("camera_id", "street_key")), "camera_id")
+        per_camera.join(bounded_broadcast(d_camera.select("camera_id", "street_key"), materialize=True),
+                        "camera_id")
         .where(F.col("street_key").isNotNull())
         .groupBy("street_key").agg(F.sum("_vrows").alias("_vrows"), F.sum("_vsum").alias("_vsum"))
     )
     per_segment = f_congestion.groupBy("segment_id").agg(
         F.count(F.lit(1)).alias("_readings"), F.sum("speed").alias("_speed_sum"))
     readings = (
-        per_segment.join(bounded_broadcast(d_segment.select("segment_id", "street_key")), "segment_id")
+        per_segment.join(bounded_broadcast(d_segment.select("segment_id", "street_key"), materialize=True),
+                         "segment_id")
         .groupBy("street_key").agg(F.sum("_readings").alias("_readings"), F.sum("_speed_sum").alias("_speed_sum"))
     )
     zero = F.lit(0).cast("bigint")
