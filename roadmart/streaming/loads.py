@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadmart.functions.messages import decode_envelope
 from roadmart.schemas import F_CONGESTION, struct
 from roadmart.streaming.congestion import congestion_rejects, first_in_topic, live_rows
-from roadmart.streaming.sinks import BatchTable, insert_only, day_of
+from roadmart.streaming.sinks import BatchTable, day_of, insert_only
 
 REJECTS = struct("partition int, offset bigint, value string")
 READINGS = struct(
