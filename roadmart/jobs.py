@@ -420,3 +420,7 @@ def segment_speed_forecast(spark: SparkSession, root: str) -> DataFrame:
         ~F.col("is_corrupt") & F.col("segment_id").isNotNull() & F.col("timestamp").isNotNull())
     live = congestion.first_in_topic(rows, ["segment_id", "timestamp"]).select("segment_id", "timestamp", "speed")
     return models.segment_speed_forecast(congestion_fact_deduplicated(spark, root), live)
+
+
+def violation_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.violation_monthly_trend(_violations(spark, root))

@@ -299,3 +299,23 @@ def street_network_components(history: DataFrame) -> DataFrame:
     labels = connected_components(edges.unionByName(self_loops).distinct())
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(F.col("node").alias("street"), "component", "component_size")
+
+
+def violation_monthly_trend(f_violation: DataFrame) -> DataFrame:
+    """Monthly violations and reporting cameras per camera type, against the same month a year earlier.
+
+    ``change`` is the relative difference to the previous year's month; it is NULL
+    when that month has no row or no violations.
+    """
+    monthly = (
+        f_violation.where(F.col("violation_date_key").isNotNull())
+        .groupBy("violation_type", month_of("violation_date_key").alias("month"))
+        .agg(F.coalesce(F.sum("violations"), F.lit(0)).cast("bigint").alias("violations"),
+             F.count_distinct("camera_id").alias("cameras"))
+    )
+    earlier = monthly.select("violation_type", (F.col("month") + 100).alias("month"),
+                             F.col("violations").alias("prev_year_violations"))
+    prev = F.col("prev_year_violations")
+    return monthly.join(earlier, ["violation_type", "month"], "left").select(
+        "violation_type", "month", "violations", "cameras", "prev_year_violations",
+        F.when(prev > 0, (F.col("violations") - prev) / prev).alias("change"))
