@@ -13,6 +13,7 @@ from roadmart.functions.text import (
 from roadmart.plans.dimensions import date_dimension, hour_dimension
 from roadmart.plans.facts import congestion_fact
 
+# Camera addresses made up for the test: one per rewrite rule, plus anchoring cases.
 ADDRESSES = [
     ("100 n Pulaski Avenue", "100 N PULASKI RD", "100 N PULASKI RD"),
     ("100 N PULASKI", "100 N PULASKI RD", "100 N PULASKI RD"),

@@ -25,6 +25,7 @@ def test_surrogate_key_is_gapless_and_ordered(spark):
         assert ordered == expect
 
 
+# Street names made up for the test, including literal % and _ characters.
 STREETS = [(1, "N OAK AVE"), (2, "N OAK ST"), (3, "S OAK ST"), (4, "N OAKLEY AVE"), (5, "W 5% RD"),
            (6, "E A_B ST"), (7, None)]
 
