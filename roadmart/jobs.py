@@ -34,61 +34,75 @@ def _src(spark: SparkSession, root: str, name: str) -> DataFrame:
 # Dimensions and facts ---------------------------------------------------------------
 
 def street_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Street dimension: every street numbered in raw order, parts trimmed, blank suffix set to ST."""
     return dims.street_dimension(_src(spark, root, "streets"))
 
 
 def address_standardize(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct camera address with its standardised spelling."""
     return dims.standardized_addresses(_src(spark, root, "redlight_cam"), _src(spark, root, "speed_cam"))
 
 
 def camera_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct camera rows of both feeds with standardised, split addresses."""
     return dims.camera_staging(_src(spark, root, "redlight_cam"), _src(spark, root, "speed_cam"))
 
 
 def camera_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Camera dimension: one row per camera with the street found by address prefix."""
     return dims.camera_dimension(camera_staging(spark, root), street_dimension(spark, root))
 
 
 def segment_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Segment dimension: road segments with their street; unmatched segments are dropped."""
     return dims.segment_dimension(_src(spark, root, "traffic_hist"), street_dimension(spark, root))
 
 
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Date dimension: every day of 2000-2099 with calendar attributes."""
     return dims.date_dimension(spark)
 
 
 def hour_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Hour dimension: the 24 hours with 12-hour clock, AM/PM and day or night."""
     return dims.hour_dimension(spark)
 
 
 def violation_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Violation fact: both camera feeds tagged by type, deduplicated, with a date key."""
     return facts.violation_fact(_src(spark, root, "redlight_cam"), _src(spark, root, "speed_cam"))
 
 
 def congestion_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Batch congestion fact: readings with a speed, record id and local date and hour keys."""
     return facts.congestion_fact(_src(spark, root, "traffic_hist"))
 
 
 def congestion_fact_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """The congestion fact as loaded: one row per record id."""
     return facts.dedup_congestion(congestion_fact(spark, root))
 
 
 def crash_source_conform(spark: SparkSession, root: str) -> DataFrame:
+    """The crash extract bound by name to its 29 declared columns."""
     return facts.crash_source(read_table(spark, root, "crashes"))
 
 
 def crash_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Crash fact: one row per crash with time keys and the street found by substring."""
     return facts.crash_fact(read_table(spark, root, "crashes"), street_dimension(spark, root))
 
 
 # Reports ----------------------------------------------------------------------------
 
 def segment_speed_by_daypart(spark: SparkSession, root: str) -> DataFrame:
+    """Average speed per segment by weekday/weekend and day/night."""
     return reports.segment_speed_by_daypart(
         congestion_fact_deduplicated(spark, root), dims.date_dimension(spark), dims.hour_dimension(spark))
 
 
 def hourly_speed_profile(spark: SparkSession, root: str) -> DataFrame:
+    """City-wide readings, segments and average speed per hour of day."""
     return reports.hourly_speed_profile(congestion_fact_deduplicated(spark, root))
 
 
@@ -97,44 +111,54 @@ def _violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_violations_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Violations, rows and cameras per day and camera type."""
     return reports.daily_violations_by_type(_violations(spark, root))
 
 
 def top_cameras_by_violations(spark: SparkSession, root: str) -> DataFrame:
+    """The ten cameras with the most violations of each type."""
     return reports.top_cameras_by_violations(_violations(spark, root))
 
 
 def monthly_camera_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Violations and reporting days per camera, type and month."""
     return reports.monthly_camera_violations(_violations(spark, root))
 
 
 def violations_by_street(spark: SparkSession, root: str) -> DataFrame:
+    """Violations and cameras per resolved street."""
     d_street = street_dimension(spark, root)
     d_camera = dims.camera_dimension(camera_staging(spark, root), d_street)
     return reports.violations_by_street(_violations(spark, root), d_camera, d_street)
 
 
 def crash_counts_by_street(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes, injured crashes, injuries and fatalities per street."""
     return reports.crash_counts_by_street(crash_fact(spark, root))
 
 
 def crash_hour_weekday_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Crash counts by weekday and hour of day."""
     return reports.crash_hour_weekday_matrix(crash_fact(spark, root), dims.date_dimension(spark))
 
 
 def crash_injuries_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    """Share of crashes with injuries by weather and lighting."""
     return reports.crash_injuries_by_condition(crash_fact(spark, root))
 
 
 def crash_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly crashes and injuries against the same month a year earlier."""
     return reports.crash_monthly_trend(crash_fact(spark, root))
 
 
 def camera_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per camera: first and last reporting day and the days missing between."""
     return reports.camera_reporting_gaps(_violations(spark, root))
 
 
 def street_risk_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per street: crashes, camera violations, congestion readings and mean speed."""
     d_street = street_dimension(spark, root)
     history = _src(spark, root, "traffic_hist")
     return reports.street_risk_scorecard(
@@ -148,80 +172,98 @@ def street_risk_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_speed_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Readings whose speed fell to half or less of the segment's previous reading."""
     return reports.segment_speed_changes(congestion_fact_deduplicated(spark, root))
 
 
 def segment_rolling_hour_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading with its segment's reading count and mean speed over the last hour."""
     return reports.segment_rolling_hour_speed(congestion_fact_deduplicated(spark, root))
 
 
 def slow_speed_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive slow readings (below 10) per segment."""
     return reports.slow_speed_episodes(congestion_fact_deduplicated(spark, root))
 
 
 def crash_fact_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most recent crashes in a repeatable order."""
     return reports.crash_fact_preview(crash_fact(spark, root))
 
 
 def approx_distinct_segments_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and distinct reporting segments per day."""
     return reports.approx_distinct_segments_daily(congestion_fact_deduplicated(spark, root))
 
 
 def approx_segment_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based median and 90th-percentile speed per segment."""
     return reports.approx_segment_speed_quantiles(congestion_fact_deduplicated(spark, root))
 
 
 def approx_top_crash_streets(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty street names with the most crashes."""
     return reports.top_crash_streets(facts.crash_source(read_table(spark, root, "crashes")))
 
 
 def street_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Street names grouped into connected networks through segment links."""
     return reports.street_network_components(_src(spark, root, "traffic_hist"))
 
 
 # Audits -----------------------------------------------------------------------------
 
 def blank_suffix_streets(spark: SparkSession, root: str) -> DataFrame:
+    """Raw street rows whose suffix is exactly empty."""
     return audits.blank_suffix_streets(_src(spark, root, "streets"))
 
 
 def street_pattern_search(spark: SparkSession, root: str) -> DataFrame:
+    """Raw street rows whose full name matches %SHORE% (case-sensitive)."""
     return audits.street_pattern_search(_src(spark, root, "streets"))
 
 
 def streets_with_several_suffixes(spark: SparkSession, root: str) -> DataFrame:
+    """Direction and name pairs with two or more suffixes."""
     return audits.streets_with_several_suffixes(street_dimension(spark, root))
 
 
 def camera_street_prefix_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Every street each staged camera address matches by prefix."""
     return audits.camera_street_prefix_matches(camera_staging(spark, root), street_dimension(spark, root))
 
 
 def crash_street_contains_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Every street each crash street name matches by substring."""
     return audits.crash_street_contains_matches(
         facts.crash_source(read_table(spark, root, "crashes")), street_dimension(spark, root))
 
 
 def audit_ambiguous_camera_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Cameras whose prefix lookup found several streets, with each candidate."""
     return audits.audit_ambiguous_camera_matches(camera_street_prefix_matches(spark, root))
 
 
 def audit_ambiguous_crash_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes whose substring lookup found several streets, with each candidate."""
     crashes = facts.crash_source(read_table(spark, root, "crashes"))
     matches = audits.crash_street_contains_matches(crashes, street_dimension(spark, root))
     return audits.audit_ambiguous_crash_matches(crashes, matches)
 
 
 def audit_unmatched_cameras(spark: SparkSession, root: str) -> DataFrame:
+    """Cameras whose street could not be resolved."""
     return audits.audit_unmatched_cameras(camera_dimension(spark, root))
 
 
 def audit_unmatched_crashes(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes whose street name matched no street."""
     crashes = facts.crash_source(read_table(spark, root, "crashes"))
     return audits.audit_unmatched_crashes(facts.crash_fact(crashes, street_dimension(spark, root)), crashes)
 
 
 def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose camera or segment is missing from its dimension."""
     d_street = street_dimension(spark, root)
     history = _src(spark, root, "traffic_hist")
     return audits.orphan_fact_keys(
@@ -233,14 +275,17 @@ def orphan_fact_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def camera_address_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Address spellings of cameras recorded with several."""
     return audits.camera_address_variants(_src(spark, root, "redlight_cam"), _src(spark, root, "speed_cam"))
 
 
 def segment_attribute_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Street texts of segments whose readings disagree."""
     return audits.segment_attribute_variants(_src(spark, root, "traffic_hist"))
 
 
 def mart_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, NULL keys and duplicate keys of each keyed mart table."""
     d_street = street_dimension(spark, root)
     history = _src(spark, root, "traffic_hist")
     return audits.mart_key_audit({
@@ -255,22 +300,27 @@ def mart_key_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def congestion_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
+    """Record ids held by several congestion rows."""
     return audits.congestion_duplicate_records(congestion_fact(spark, root))
 
 
 def cameras_in_both_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Camera ids present in both feeds, with their row counts."""
     return audits.cameras_in_both_feeds(_src(spark, root, "redlight_cam"), _src(spark, root, "speed_cam"))
 
 
 def violation_date_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Camera rows whose day text is not a valid MM/dd/yyyy date."""
     return audits.violation_date_rejects(_src(spark, root, "redlight_cam"), _src(spark, root, "speed_cam"))
 
 
 def distinct_camera_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct camera ids over both feeds."""
     return audits.distinct_camera_count(_src(spark, root, "redlight_cam"), _src(spark, root, "speed_cam"))
 
 
 def repeated_camera_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Camera ids with several staged rows."""
     return audits.repeated_camera_keys(camera_staging(spark, root))
 
 
@@ -285,22 +335,27 @@ def _message_path(root: str) -> str:
 
 
 def feed_envelope_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Topic messages with key and value decoded as text."""
     return decode_envelope(_messages(spark, root)).select("partition", "offset", "timestamp", "key", "value")
 
 
 def feed_json_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Topic messages flattened into the feed's fields, flagging values that are not JSON objects."""
     return decode_feed(_messages(spark, root), keep=("partition", "offset"))
 
 
 def live_congestion_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Congestion rows of the live feed (no speed filter, NULL counts)."""
     return congestion.live_congestion_fact(_messages(spark, root))
 
 
 def congestion_reject_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Feed messages that cannot become a loadable congestion row."""
     return congestion.congestion_rejects(congestion.live_rows(_messages(spark, root)))
 
 
 def stream_congestion_load(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic into the congestion fact, each record id once, replay-safe."""
     work = work_dir(spark, "congestion-load")
     query = loads.load_congestion(message_stream(spark, _message_path(root)), f"{work}/f_congestion",
                                   f"{work}/rejects", f"{work}/checkpoint")
@@ -309,6 +364,7 @@ def stream_congestion_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def congestion_upsert_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Insert-only merge of the live rows into the loaded congestion fact."""
     work = work_dir(spark, "congestion-upsert")
     target = BatchTable(f"{work}/f_congestion", F_CONGESTION.schema, month_of())
     target.write(congestion_fact_deduplicated(spark, root), 0)
@@ -320,6 +376,7 @@ def congestion_upsert_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed keeping each (segment, time) reading once."""
     work = work_dir(spark, "feed-dedup")
     query = loads.dedup_readings(message_stream(spark, _message_path(root)), f"{work}/readings",
                                  f"{work}/checkpoint")
@@ -328,6 +385,7 @@ def stream_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_windowed_segment_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Stream ten-minute speed windows per segment with a one-hour lateness bound."""
     work = work_dir(spark, "windowed-speed")
     query = loads.windowed_speed(message_stream(spark, _message_path(root)), f"{work}/readings",
                                  f"{work}/windows", f"{work}/checkpoint")
@@ -336,6 +394,7 @@ def stream_windowed_segment_speed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_current_segment_state(spark: SparkSession, root: str) -> DataFrame:
+    """Stream an upserted table of each segment's latest reading."""
     work = work_dir(spark, "segment-state")
     query = loads.segment_state(message_stream(spark, _message_path(root)), f"{work}/state", f"{work}/checkpoint")
     loads.finish(query)
@@ -343,6 +402,7 @@ def stream_current_segment_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_message_tap(spark: SparkSession, root: str) -> DataFrame:
+    """Stream raw topic messages as text."""
     work = work_dir(spark, "message-tap")
     query = loads.tap(message_stream(spark, _message_path(root)), f"{work}/checkpoint", sink="parquet",
                       path=f"{work}/messages")
@@ -351,6 +411,7 @@ def raw_message_tap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_latest_batch_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed, overwriting one CSV file with the latest micro-batch's rows."""
     work = work_dir(spark, "latest-batch")
     query = loads.latest_batch_csv(message_stream(spark, _message_path(root)), f"{work}/latest.csv",
                                    f"{work}/checkpoint")
@@ -363,25 +424,30 @@ def _polls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_records_after_cursor(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows newer than the cursor 2024-12-30 12:00:00."""
     return feed.records_after_cursor(_polls(spark, root), "2024-12-30 12:00:00").select(
         "poll_id", "segmentid", "_last_updt", "_traffic")
 
 
 def latest_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    """The newest 10,000 rows of each poll."""
     return feed.latest_per_poll(_polls(spark, root), 10_000).select(
         "poll_id", "rank", "segmentid", "_last_updt", "_traffic")
 
 
 def feed_incremental_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Each new reading once, at its first poll, dropping readings over an hour late."""
     return feed.incremental_readings(_polls(spark, root)).select(
         "segmentid", "last_updt", "first_poll_id", F.col("_traffic").alias("traffic"))
 
 
 def feed_poll_publish(spark: SparkSession, root: str) -> DataFrame:
+    """The feed producer's published messages: new readings as JSON objects."""
     return feed.published_messages(feed.incremental_readings(_polls(spark, root)))
 
 
 def feed_segment_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """How stale each segment's estimate is at the last poll."""
     return feed.segment_freshness(_polls(spark, root))
 
 
@@ -392,30 +458,36 @@ def _mart(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def load_raw_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Load the five landed sources with their declared schemas and register them."""
     return mart.source_summary(load_sources(spark, root))
 
 
 def batch_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build, audit and fully refresh the eight mart tables; row counts read back."""
     sink = ParquetSink(work_dir(spark, "mart"))
     return mart.refresh(spark, _mart(spark, root), sink)
 
 
 def mart_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the eight mart tables as headerless CSV; row counts read back."""
     sink = CsvSink(work_dir(spark, "mart-csv"))
     return mart.refresh(spark, _mart(spark, root), sink, audit=False)
 
 
 def mart_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Constraint violations of every mart table against its declared definition."""
     return mart.audit_mart(mart.materialize(_mart(spark, root)))
 
 
 # Learning jobs ------------------------------------------------------------------------
 
 def crash_injury_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the crash injury model and score every crash."""
     return models.crash_injury_model(crash_fact(spark, root), dims.date_dimension(spark))
 
 
 def segment_speed_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast each segment's speed for the next hours from history and the live feed."""
     rows = congestion.live_rows(_messages(spark, root)).where(
         ~F.col("is_corrupt") & F.col("segment_id").isNotNull() & F.col("timestamp").isNotNull())
     live = congestion.first_in_topic(rows, ["segment_id", "timestamp"]).select("segment_id", "timestamp", "speed")
@@ -423,4 +495,5 @@ def segment_speed_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def violation_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly violations per camera type against the same month a year earlier."""
     return reports.violation_monthly_trend(_violations(spark, root))
