@@ -1,6 +1,7 @@
 """Jobs whose result has no exact SQL statement: approximate sketches, graph grouping,
 learning jobs and mart writes, each checked against a brute-force or round-trip version."""
 
+import datetime as dt
 import math
 import random
 
@@ -147,3 +148,26 @@ def test_refresh_refuses_duplicate_keys(spark, tmp_path):
     hours = jobs.hour_dimension(spark, data_dir(FOLDER))
     with pytest.raises(mart.MartLoadError):
         mart.refresh(spark, {"d_hour": hours.unionByName(hours)}, ParquetSink(str(tmp_path / "bad")))
+
+
+def test_speed_profile_beats_flat_mean_on_a_held_out_week(spark):
+    # Readings made up for the test: rush hours (7-9, 16-18) are slow, nights are fast, plus noise.
+    rng = random.Random(23)
+    rows = []
+    start = dt.datetime(2024, 1, 1)
+    for day in range(35):
+        for hour in range(24):
+            base = 15 if hour in (7, 8, 16, 17) else (45 if hour < 6 else 30)
+            for seg in (1, 2):
+                t = start + dt.timedelta(days=day, hours=hour, minutes=rng.randint(0, 59))
+                rows.append((seg, t, max(0, base + rng.randint(-5, 5))))
+    df = spark.createDataFrame(rows, "segment_id bigint, timestamp timestamp_ntz, speed int")
+    cutoff = dt.datetime(2024, 1, 29)
+    train, held = df.where(F.col("timestamp") < cutoff), df.where(F.col("timestamp") >= cutoff)
+    profile = models.speed_profile(train)
+    scored = held.withColumns({"day_of_week": F.dayofweek("timestamp"), "hour": F.hour("timestamp")}).join(
+        profile, ["segment_id", "day_of_week", "hour"], "left")
+    flat = train.agg(F.avg("speed")).first()[0]
+    errors = scored.agg(F.avg(F.abs(F.col("speed") - F.col("baseline_speed"))).alias("profile"),
+                        F.avg(F.abs(F.col("speed") - F.lit(flat))).alias("flat")).first()
+    assert errors.profile < 0.5 * errors.flat
