@@ -67,14 +67,13 @@ def audit_variants(df: DataFrame, key: str, attr: str, min_variants: int = 2, na
 def key_audit(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: total rows, rows with a NULL key part, and distinct full keys held by several rows."""
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    per_key = (
+    duplicated = (
         df.where(~any_null).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.count_if(F.col("_n") > 1).alias("duplicate_keys"))
+        .agg(F.count_if(F.col("_n") > 1)).scalar()
     )
-    totals = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(any_null).alias("null_keys"))
-    return totals.crossJoin(per_key).select(
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(any_null).alias("null_keys")).select(
         F.col("rows").cast("bigint"), F.col("null_keys").cast("bigint"),
-        F.coalesce(F.col("duplicate_keys"), F.lit(0)).cast("bigint").alias("duplicate_keys"),
+        F.coalesce(duplicated, F.lit(0)).cast("bigint").alias("duplicate_keys"),
     )
 
 

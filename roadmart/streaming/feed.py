@@ -87,9 +87,9 @@ def published_messages(readings: DataFrame) -> DataFrame:
 
 def segment_freshness(polls: DataFrame) -> DataFrame:
     """Per segment: polls containing it, its newest update time and how stale that is at the last poll."""
-    last_poll = polls.agg(F.max("polled_at").alias("_last_poll"))
+    last_poll = polls.agg(F.max("polled_at")).scalar()
     per_segment = polls.groupBy("segmentid").agg(
         F.count_distinct("poll_id").alias("polls"), F.max(update_time()).alias("last_updt"))
-    micros = epoch_micros(F.col("_last_poll")) - epoch_micros(F.col("last_updt"))
-    return per_segment.crossJoin(F.broadcast(last_poll)).select(
+    micros = epoch_micros(last_poll) - epoch_micros(F.col("last_updt"))
+    return per_segment.select(
         "segmentid", "polls", "last_updt", F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("staleness_seconds"))

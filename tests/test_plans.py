@@ -11,7 +11,7 @@ BATCH_JOBS = [
     "street_risk_scorecard", "segment_speed_changes", "segment_rolling_hour_speed", "slow_speed_episodes",
     "camera_street_prefix_matches", "crash_street_contains_matches", "audit_ambiguous_crash_matches",
     "orphan_fact_keys", "live_congestion_fact", "congestion_reject_rows", "feed_incremental_readings",
-    "latest_feed_records", "approx_top_crash_streets",
+    "latest_feed_records", "approx_top_crash_streets", "feed_segment_freshness", "mart_key_audit",
 ]
 
 
