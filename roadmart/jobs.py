@@ -336,7 +336,8 @@ def _message_path(root: str) -> str:
 
 def feed_envelope_decode(spark: SparkSession, root: str) -> DataFrame:
     """Topic messages with key and value decoded as text."""
-    return decode_envelope(_messages(spark, root)).select("partition", "offset", "timestamp", "key", "value")
+    return decode_envelope(_messages(spark, root)).select(
+        "partition", "offset", F.col("timestamp").cast("timestamp").alias("timestamp"), "key", "value")
 
 
 def feed_json_decode(spark: SparkSession, root: str) -> DataFrame:
