@@ -1,13 +1,12 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Each node starts labelled with the smallest node among itself and its
-neighbours.  Every round then (1) takes the smallest label among a node's own
-and its neighbours' labels and (2) jumps each label to its own label's label.
-Labels only ever decrease and always name a node of the same component, so the
-process ends with every node labelled by its component's smallest node; the
-pointer jump makes long chains converge in a logarithmic number of rounds.
-Each round's labels are checkpointed to the shared checkpoint folder, which cuts
-the lineage and survives lost executors.
+Two star steps alternate.  The large-star step links every neighbour that is
+larger than a node to the smallest node of the neighbourhood; the small-star step
+does the same for the smaller neighbours.  Each keeps the components as they are
+and shortens the paths in them, so that also a chain with shuffled names ends as
+stars around its smallest node within a number of rounds that is logarithmic in
+its length.  Every round's edges are stored in the shared checkpoint folder, which
+cuts the lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -15,43 +14,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.session import checkpoint_dir
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """``node, component`` for every node of the edges; the component is its smallest node."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    both = (
-        edges.select(F.col(src).alias("node"), F.col(dst).alias("other"))
-        .unionByName(edges.select(F.col(dst).alias("node"), F.col(src).alias("other")))
-        .where(F.col("node").isNotNull() & F.col("other").isNotNull())
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = (
-        both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("label"))
-        .checkpoint(eager=True)
-    )
-    for _ in range(max_rounds):
-        spread = (
-            both.join(labels.withColumnRenamed("node", "other").withColumnRenamed("label", "other_label"), "other")
-            .groupBy("node").agg(F.min("other_label").alias("nbr"))
-        )
-        merged = labels.join(spread, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nbr"), F.col("label"))).alias("label"))
-        jumped = (
-            merged.alias("a")
-            .join(merged.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"),
-                    F.coalesce(F.col("b.label"), F.col("a.label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+from roadmart.session import stored
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, component`` for every node of the edges; the component is its smallest node.
+
+    Edges with a NULL end are ignored; a node that is only linked to itself is its
+    own component.
+    """
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    pairs = stored(ends.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges")
+    alone = pairs.where("u = v").select(F.col("u").alias("node"), F.col("u").alias("component"))
+    links, before = pairs.where("u <> v"), None
+    while (now := _digest(links)) != before:
+        before = now
+        links = stored(_small_star(_large_star(links)), "edges")
+    stars = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    centres = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    found = stars.unionByName(centres)
+    return found.unionByName(alone.join(found, "node", "left_anti"))
+
+
+def _digest(links: DataFrame) -> tuple:
+    """The number of links and an order-free hash of them: equal for equal link sets."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every neighbour larger than a node, linked to the smallest of the node and its neighbours."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """A node and its smaller neighbours, linked to the smallest of these neighbours."""
+    smallest = links.groupBy("u").agg(F.min("v").alias("m"))
+    rest = links.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return smallest.select("u", F.col("m").alias("v")).unionByName(rest).distinct()

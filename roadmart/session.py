@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -53,10 +53,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
         )
-    path = tempfile.mkdtemp(prefix="roadmart-checkpoints-")
-    spark.conf.set(CHECKPOINT_KEY, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadmart-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder and read back.
+
+    Cuts the lineage like a checkpoint, but compressed and column-wise: later
+    reads fetch only the columns they use and survive lost executors.
+    """
+    path = f"{work_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
