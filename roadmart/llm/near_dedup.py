@@ -7,11 +7,12 @@ which lowers the variance against independent hashes, and a signature is complet
 every slot is held by a lower rank than the next: one or two passes for a long text.
 
 Documents whose signatures agree on a whole band are candidates.  Equal sets are one class
-from the start, so copies meet only once.  In each bucket every class is compared with the
-bucket's two outermost classes; the verified links give groups, and only classes of a bucket
-that are then still in different groups are compared with each other.  Every comparison is of
-the full shingle sets.  A candidate pair is thus either compared or already in one group, with
-no pairs made inside a group.
+from the start, so copies meet only once.  In each bucket every class is compared with one
+centre, the class that shares buckets with the most others: among altered copies of a text, that
+is the text itself.  The verified links give groups, and only classes of a bucket that are then
+still in different groups are compared with each other.  Every comparison is of the full shingle
+sets, or rules a link out by the shingles that few sets hold.  A candidate pair is thus
+compared, ruled out or already in one group, and no pairs are made inside a group.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from roadmart.session import stored
 
 SLOTS = 97  # a prime, so that start + rank * step visits every slot once
 BANDS, ROWS = 24, 4
+RARE = 64
 
 
 def super_min_hash(elements: np.ndarray) -> np.ndarray:
@@ -93,18 +95,59 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "set_key long, shingles array<long>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of classes whose full sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    one_each = classes.join(wanted, "set_key").select(F.col("first_id").alias("id"))
+def _sets_of(keys: DataFrame, docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+    """``set_key, shingles`` of the classes with these keys, from the text of one document each."""
+    one_each = classes.join(keys.distinct(), "set_key").select(F.col("first_id").alias("id"))
     texts = docs.join(one_each, docs.id.eqNullSafe(one_each.id), "left_semi")
-    sets = stored(_full_sets(texts, size), "shingle-sets")
+    return stored(_full_sets(texts, size), "shingle-sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of classes whose full sets are similar enough."""
     both = (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
             .withColumn("common", F.size(F.array_intersect("of_a", "of_b"))))
     return both.where(100 * F.col("common") >= percent * (F.size("of_a") + F.size("of_b") - F.col("common"))
                       ).select("a", "b").distinct()
 
 
+def _may_link(common, n_a: str, n_b: str, percent: int):
+    """Whether sets of these sizes with at most so much in common can be similar enough."""
+    return 100 * common >= percent * (F.col(n_a) + F.col(n_b) - common)
+
+
+def _possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different groups in one bucket that their rare shingles still allow to be links.
+
+    A shingle is rare if at most ``RARE`` of the sets hold it.  Pairs that share rare shingles meet in a join on
+    these.  All others have only frequent shingles in common, at most the smaller number of them.  If
+    that allows a link, it also allows one between one of the two and an equal of it, so one side of the
+    join on buckets has only such sets.
+    """
+    held = sets.select("set_key", F.explode("shingles").alias("shingle")).distinct()
+    rare = stored(held.join(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") <= RARE), "shingle"),
+                  "rare-shingles")
+    own = rare.groupBy("set_key").agg(F.count(F.lit(1)).alias("own"))
+    sizes = sets.select("set_key", F.size("shingles").alias("n")).distinct().join(own, "set_key", "left").select(
+        "set_key", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("frequent"))
+    sized = stored(members.join(sizes, "set_key").select("band", "set_key", "component", "n", "frequent"), "open-buckets")
+
+    def side(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.select(key, *[F.col(c).alias(f"{c}_{name}") for c in ("set_key", "component", "n", "frequent")])
+
+    both_frequent = F.least("frequent_a", "frequent_b")
+    apart = F.col("component_a") != F.col("component_b")
+    able = side(sized, "band", "a").where(_may_link(F.col("frequent_a"), "n_a", "n_a", percent))
+    met = able.join(side(sized, "band", "b"), "band").where(apart & _may_link(both_frequent, "n_a", "n_b", percent))
+    known = rare.where("sets > 1").join(sized.drop("band").distinct(), "set_key")
+    sharing = (side(known, "shingle", "a").join(side(known, "shingle", "b"), "shingle")
+               .where(apart & (F.col("set_key_a") < F.col("set_key_b")))
+               .groupBy("set_key_a", "set_key_b", "n_a", "n_b", "frequent_a", "frequent_b")
+               .agg(F.count(F.lit(1)).alias("together"))
+               .where(_may_link(F.col("together") + both_frequent, "n_a", "n_b", percent)))
+    return (met.select("set_key_a", "set_key_b").union(sharing.select("set_key_a", "set_key_b"))
+            .select(F.least("set_key_a", "set_key_b").alias("a"), F.greatest("set_key_a", "set_key_b").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                     percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
@@ -121,27 +164,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stored(_sketches(docs, shingle_words), "sketches")
     classes = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first_id"))
-    members = sketches.where("set_key is not null").select("set_key", F.explode("bands").alias("band"))
-
-    ends = members.groupBy("band").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
-    outer = members.join(ends, "band").select("set_key", F.explode(F.array("low", "high")).alias("end"))
-    pairs = stored(outer.where("set_key <> end").select(F.least("set_key", "end").alias("a"),
-                                                        F.greatest("set_key", "end").alias("b")).distinct(), "pairs")
-    links = stored(_verified(pairs, docs, classes, shingle_words, percent), "links")
+    members = sketches.where("set_key is not null").select("set_key", F.explode("bands").alias("band")).distinct()
+
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    together = members.join(shared, "band")
+    company = together.groupBy("set_key").agg(F.sum("size").alias("company"))
+    together = stored(together.select("band", "set_key").join(company, "set_key"), "buckets")
+    centres = together.groupBy("band").agg(F.max(F.struct("company", "set_key"))["set_key"].alias("centre"))
+    pairs = stored(together.join(centres, "band").where("set_key <> centre").select(
+        F.least("set_key", "centre").alias("a"), F.greatest("set_key", "centre").alias("b")).distinct(), "pairs")
+    compared = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b"))
+    links = stored(_verified(pairs, _sets_of(compared, docs, classes, shingle_words), percent), "links")
     groups = stored(connected_components(links, "a", "b"), "groups")
 
     # Classes of one bucket that are still apart, and have not been compared yet.
-    grouped = members.join(groups, members.set_key == groups.node, "left").select(
+    grouped = together.join(groups, together.set_key == groups.node, "left").select(
         "band", "set_key", F.coalesce("component", "set_key").alias("component"))
     apart = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")
                                         ).where("low < high").select("band")
-    open_members = stored(grouped.join(apart, "band").distinct(), "open-buckets")
-    left, right = (open_members.toDF("band", k, f"{k}_in") for k in "ab")
-    rest = left.join(right, "band").where("a < b and a_in <> b_in").select("a", "b").distinct()
-    rest = stored(rest.join(pairs, ["a", "b"], "left_anti"), "pairs")
+    open_members = stored(grouped.join(apart, "band"), "open-buckets")
+    sets = _sets_of(open_members.select("set_key"), docs, classes, shingle_words)
+    rest = stored(_possible_pairs(open_members, sets, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        more = _verified(rest, docs, classes, shingle_words, percent)
-        groups = stored(connected_components(links.union(more), "a", "b"), "groups")
+        groups = stored(connected_components(links.union(_verified(rest, sets, percent)), "a", "b"), "groups")
 
     named = classes.join(groups, classes.set_key == groups.node, "left").select(
         "set_key", "first_id", F.coalesce("component", "set_key").alias("component"))
