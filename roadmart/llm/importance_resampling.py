@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.llm.cuts import weighted_cuts
@@ -38,8 +38,11 @@ def ngrams(text: str | None) -> np.ndarray:
     return (np.concatenate([tokens, mix(pairs)]) >> np.uint64(46)).astype(np.int64)
 
 
-def _counts(docs: DataFrame) -> DataFrame:
-    """``lang, kind, bucket, times`` over all documents; bucket -1 counts the documents."""
+def _counts(docs: DataFrame, least: int = 10) -> DataFrame:
+    """``lang, kind, bucket, times`` over all documents; bucket -1 counts the documents.
+
+    N-grams that occur fewer than ``least`` times in a language are left out; they would tell nothing.
+    """
     def run(batches):
         seen: dict[tuple, np.ndarray] = {}
         for batch in batches:
@@ -56,8 +59,10 @@ def _counts(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"lang": lang, "kind": kind, "bucket": np.where(found == BUCKETS, -1, found),
                                 "times": counts[found]})
 
-    return docs.mapInPandas(run, "lang string, kind string, bucket int, times long").groupBy(
+    counts = docs.mapInPandas(run, "lang string, kind string, bucket int, times long").groupBy(
         "lang", "kind", "bucket").agg(F.sum("times").alias("times"))
+    all_kinds = F.sum("times").over(Window.partitionBy("lang", "bucket"))
+    return counts.withColumn("all", all_kinds).where((F.col("all") >= least) | (F.col("bucket") < 0)).drop("all")
 
 
 def log_ratios(counts: pd.DataFrame, target: str, prior: float = 3.0) -> dict[str, tuple[np.ndarray, np.ndarray, int]]:
@@ -68,12 +73,12 @@ def log_ratios(counts: pd.DataFrame, target: str, prior: float = 3.0) -> dict[st
     expected are added, so that rare n-grams say nothing.
     """
     models = {}
-    for lang, own in counts[counts["kind"] != ""].groupby("lang"):
+    for lang, own in counts.groupby("lang", observed=True):
         kinds = sorted(own["kind"].unique())
         if target not in kinds:
             continue
         table = np.zeros((len(kinds), BUCKETS + 1))
-        table[own["kind"].map(kinds.index), own["bucket"]] = own["times"]
+        table[own["kind"].map(kinds.index).astype(int), own["bucket"]] = own["times"]
         docs, table = table[:, -1], table[:, :-1]
         raw = table.sum(axis=0)
         expected = table.sum(axis=1, keepdims=True) * raw / max(raw.sum(), 1)
@@ -90,7 +95,8 @@ def importance(docs: DataFrame, labels: DataFrame, kind: Column, target: str) ->
     lang = F.coalesce("lang", F.lit(""))
     kinds = labels.select("doc_id", kind.alias("kind")).where("kind is not null").dropDuplicates(["doc_id"])
     known = docs.select("doc_id", "text", lang.alias("lang")).join(kinds, "doc_id")
-    models = docs.sparkSession.sparkContext.broadcast(log_ratios(_counts(known.select("lang", "kind", "text")).toPandas(), target))
+    counts = _counts(known.select("lang", "kind", "text")).toArrow().to_pandas(strings_to_categorical=True)
+    models = docs.sparkSession.sparkContext.broadcast(log_ratios(counts, target))
 
     def weight(lang: str | None, text: str | None) -> float:
         if (lang or "") not in models.value or not text:

@@ -104,7 +104,7 @@ def fit(texts: DataFrame, max_rows: int = 6_000) -> LanguageModel:
     for bucket, count in texts.mapInPandas(frequencies, "bucket int, docs long").groupBy("bucket").sum("docs").collect():
         docs[bucket] = count
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1, max_rows / max(docs[-1], 1)))
-    sample = texts.where(draw).toPandas()
+    sample = texts.where(draw).toArrow().to_pandas()
     languages = sorted(sample["lang"].unique())
     model = LanguageModel(languages, np.log((1 + docs[-1]) / (1 + docs[:-1])) + 1, np.zeros((BUCKETS, len(languages))))
     rows = [(b, model.features(b, c)) for b, c in map(ngram_counts, sample["text"])]

@@ -108,7 +108,7 @@ def best_threshold(scored: DataFrame) -> float:
     ``scored`` has ``path_length`` and ``quality``; lengths are told apart to a hundredth.
     """
     step = F.floor(F.col("path_length") * 100).alias("step")
-    bins = scored.groupBy(step).agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("poor")).toPandas()
+    bins = scored.groupBy(step).agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("poor")).toArrow().to_pandas()
     bins = bins.sort_values("step")
     gained = (bins["poor"] - bins["good"]).cumsum()  # by a cut just above each step
     if bins.empty or gained.max() <= 0:
@@ -132,7 +132,7 @@ def flag_anomalies(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000,
         labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id")
     good = known.where("quality = 1")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, max_rows / max(good.count(), 1)))
-    sample = good.where(draw).orderBy("doc_id", *RULES).toPandas()
+    sample = good.where(draw).orderBy("doc_id", *RULES).toArrow().to_pandas()
     if sample.empty:
         return counts.select("*", F.lit(None).cast("double").alias("path_length"), (~F.col("base_failed")).alias("kept"))
     forest = docs.sparkSession.sparkContext.broadcast(IsolationForest().fit(shares(sample)))

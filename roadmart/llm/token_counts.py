@@ -82,7 +82,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     counted = stored(_with_tokens(_unit_frequencies(docs.select("text")), name), "units")
     common = (counted.where(F.length("unit") <= _SHORT).orderBy(F.desc("times"), "unit").limit(COMMON_UNITS)
-              .select("unit", "tokens").toPandas())
+              .select("unit", "tokens").toArrow().to_pandas())
     tokens = docs.sparkSession.sparkContext.broadcast(dict(zip(common["unit"], common["tokens"].tolist())))
 
     def run(batches):
