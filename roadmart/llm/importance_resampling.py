@@ -78,7 +78,7 @@ def log_ratios(counts: pd.DataFrame, target: str, prior: float = 3.0) -> dict[st
         if target not in kinds:
             continue
         table = np.zeros((len(kinds), BUCKETS + 1))
-        table[own["kind"].map(kinds.index).astype(int), own["bucket"]] = own["times"]
+        table[pd.Index(kinds).get_indexer(own["kind"].astype(str)), own["bucket"]] = own["times"]
         docs, table = table[:, -1], table[:, :-1]
         raw = table.sum(axis=0)
         expected = table.sum(axis=1, keepdims=True) * raw / max(raw.sum(), 1)

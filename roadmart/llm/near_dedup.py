@@ -39,7 +39,7 @@ def super_min_hash(elements: np.ndarray) -> np.ndarray:
     step = (mix(elements ^ np.uint64(0x5A5A)) % np.uint64(SLOTS - 1)).astype(np.int64) + 1
     best = np.full(SLOTS, np.iinfo(np.uint64).max, np.uint64)
     for rank in range(SLOTS):
-        drawn = mix(elements + np.uint64(rank + 1) * np.uint64(0xD1342543DE82EF95)) >> np.uint64(8)
+        drawn = mix(elements + np.uint64((rank + 1) * 0xD1342543DE82EF95 % 2 ** 64)) >> np.uint64(8)
         np.minimum.at(best, (start + rank * step) % SLOTS, drawn | np.uint64(rank << 56))
         if best.max() < (rank + 1) << 56:
             break
