@@ -1,11 +1,10 @@
-"""Byte-level BPE by a lazily determinised finite-state transducer, and its streaming inverse.
+"""Byte-level BPE by a lazily built finite-state transducer, and its streaming inverse.
 
 A token sequence is what BPE gives for its bytes exactly if each two neighbouring tokens are
-what BPE gives for theirs.  So the merges compile into a transducer that guesses token ends:
-it reads bytes along the vocabulary's prefixes and may close a token that fits the one before.
-Determinised, a state is the set of guesses still open.  Tokens on which all guesses agree are
-emitted at once, so the lookahead is bounded by the longest token.  States and steps are
-built when a text first needs them.
+what BPE gives for theirs.  So the merges compile into a transducer whose state is the last token,
+with an arc for each token that may follow it.  Any text has one path through it.  An arc is
+worked out when a text first needs it and remembered.  Longer arcs are tried first, and one that
+leads nowhere is given up after a lookahead of a few tokens.
 """
 
 from __future__ import annotations
@@ -34,31 +33,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-_ONE = [bytes([value]) for value in range(256)]
-
-
-class _State:
-    """The token before the open guesses, the guesses (tokens not yet emitted, bytes of the next), and known steps."""
-
-    __slots__ = ("last", "guesses", "steps")
-
-    def __init__(self, last: bytes | None, guesses: tuple):
-        self.last, self.guesses, self.steps = last, guesses, {}
-
-
 class Transducer:
     """Encodes the bytes of one pre-token; a token's id is its merge rank."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 500_000):
-        self.ranks, self.max_states = ranks, max_states
-        self.prefixes = {token[:k] for token in ranks for k in range(1, len(token) + 1)}
+    def __init__(self, ranks: dict[bytes, int], max_arcs: int = 400_000):
+        self.ranks, self.max_arcs = ranks, max_arcs
+        self.longest = max(map(len, ranks))
         self.sides: dict[bytes, tuple | None] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        self.fits: dict[tuple[bytes, bytes], bool] = {}
-        self.start = _State(None, (((), b""),))
-        self.states = {(None, self.start.guesses): self.start}
+        self.arcs: dict[tuple[bytes | None, bytes], bool] = {}
 
     def _halves(self, token: bytes) -> list[bytes]:
         """The two parts that BPE merges last to make the token; another number if it never makes it."""
@@ -88,47 +70,39 @@ class Transducer:
     def may_follow(self, before: bytes | None, token: bytes) -> bool:
         """Whether BPE keeps both tokens whole and apart: no two parts that meet at the border are merged
         before one of them is absorbed.  Of equal ranks the left pair goes first."""
-        if before is None:
-            return self._edges(token) is not None
-        found = self.fits.get((before, token))
-        if found is None:
-            lefts, rights = self._edges(before), self._edges(token)
-            found = rights is not None and not any(
-                self.ranks.get(left + right, len(self.ranks)) < min(left_until, right_until + 1)
-                for left, left_until in lefts[1] for right, right_until in rights[0])
-            self.fits[before, token] = found
-        return found
-
-    def _step(self, state: _State, byte: int) -> tuple[_State, tuple[bytes, ...]]:
-        """The state after one more byte, and the tokens that are then certain."""
-        after = []
-        for pending, part in state.guesses:
-            part += _ONE[byte]
-            if part in self.prefixes:
-                after.append((pending, part))
-                if part in self.ranks and self.may_follow(pending[-1] if pending else state.last, part):
-                    after.append((pending + (part,), b""))
-        first, sure = after[0][0], 0
-        if len(after) == 1:
-            sure = len(first)
-        elif first:
-            while sure < len(first) and all(pending[sure:sure + 1] == first[sure:sure + 1] for pending, _ in after[1:]):
-                sure += 1
-        last = first[sure - 1] if sure else state.last
-        guesses = tuple((pending[sure:], part) for pending, part in after)
-        return self.states.setdefault((last, guesses), _State(last, guesses)), tuple(self.ranks[t] for t in first[:sure])
+        rights = self._edges(token)
+        if before is None or rights is None:
+            return rights is not None
+        return not any(self.ranks.get(left + right, len(self.ranks)) < min(left_until, right_until + 1)
+                       for left, left_until in self._edges(before)[1] for right, right_until in rights[0])
 
     def encode(self, data: bytes) -> list[int]:
-        if len(self.states) > self.max_states:
-            self._forget()
-        state, out = self.start, []
-        for byte in data:
-            step = state.steps.get(byte)
-            if step is None:
-                step = state.steps[byte] = self._step(state, byte)
-            state = step[0]
-            out += step[1]
-        return out + [self.ranks[token] for pending, part in state.guesses if not part for token in pending]
+        ranks, arcs = self.ranks, self.arcs
+        if len(arcs) > self.max_arcs:
+            arcs.clear()
+        path, last, at, end = [], None, 0, len(data)
+        size, dead = min(self.longest, end), set()
+        while at < end:
+            while size:
+                token = data[at:at + size]
+                if token in ranks and at + size not in dead:
+                    fits = arcs.get((last, token))
+                    if fits is None:
+                        fits = arcs[last, token] = self.may_follow(last, token)
+                    if fits:
+                        break
+                size -= 1
+            if size:
+                path.append(token)
+                last, at = token, at + size
+                size = min(self.longest, end - at)
+            else:  # no arc leads on from here: give up the last token for a shorter one
+                dead.add(at)
+                size = len(path.pop())
+                at -= size
+                size -= 1
+                last = path[-1] if path else None
+        return [ranks[token] for token in path]
 
 
 @functools.lru_cache(maxsize=2)
@@ -137,7 +111,7 @@ def _encoder(path: str) -> Memo:
     transducer, split = Transducer(read_ranks(path)), regex.compile(SPLIT)
 
     def encode(new: list[str]) -> list[bytes]:
-        gc.disable()  # the states are many and stay: looking for garbage among them takes half of the time
+        gc.disable()  # the arcs are many and stay: looking for garbage among them takes much of the time
         try:
             return [array("i", [t for piece in split.findall(unit) for t in transducer.encode(piece.encode())]).tobytes()
                     for unit in new]

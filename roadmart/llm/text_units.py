@@ -27,7 +27,7 @@ class Memo:
     ``compute`` takes a list of new units and returns their results in order.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], size: int = 300_000):
+    def __init__(self, compute: Callable[[list], Iterable], size: int = 150_000):
         self.compute, self.size = compute, size
         self.recent: dict = {}
         self.older: dict = {}
