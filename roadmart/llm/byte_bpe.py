@@ -14,6 +14,7 @@ import codecs
 import functools
 import gc
 from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -107,14 +108,16 @@ class Transducer:
 
 @functools.lru_cache(maxsize=2)
 def _encoder(path: str) -> Memo:
-    """Units with their space -> ids as bytes; one for each file in a worker process."""
+    """Units -> ids as bytes; one for each file in a worker process.  A text's first unit, which has no
+    space before it, is the key ``(unit,)``."""
     transducer, split = Transducer(read_ranks(path)), regex.compile(SPLIT)
 
-    def encode(new: list[str]) -> list[bytes]:
+    def encode(new: list[str | tuple[str]]) -> list[bytes]:
         gc.disable()  # the arcs are many and stay: looking for garbage among them takes much of the time
         try:
-            return [array("i", [t for piece in split.findall(unit) for t in transducer.encode(piece.encode())]).tobytes()
-                    for unit in new]
+            return [array("i", [t
+                                for piece in split.findall(unit[0] if isinstance(unit, tuple) else " " + unit)
+                                for t in transducer.encode(piece.encode())]).tobytes() for unit in new]
         finally:
             gc.enable()
 
@@ -144,8 +147,9 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: st
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
                 cut = [units(text) if text else [] for text in batch.column(text_col).to_pylist()]
-                cut = [parts[:1] + [" " + part for part in parts[1:]] for parts in cut]
-                known = memo.fill(part for parts in cut for part in parts)
+                for parts in cut:
+                    parts[:1] = [(first,) for first in parts[:1]]
+                known = memo.fill(chain.from_iterable(cut))
                 ids = [b"".join(map(known.__getitem__, parts)) for parts in cut]
                 ends = np.cumsum([0] + [len(x) // 4 for x in ids], dtype=np.int32)
                 flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
