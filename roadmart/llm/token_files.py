@@ -99,6 +99,7 @@ def write_sequences(docs: DataFrame, tokenizer_path: str, folder: str, end_id: i
             waiting, open_ids = [flat[size:].tobytes()], len(flat) - size
             starts, doc_ids = [int(p) - size for p in places[done:]], doc_ids[done:]
 
+        store.create_dir(root, recursive=True)
         with store.open_output_stream(draft) as sink, pa.ipc.new_file(sink, _schema(width)) as writer:
             for whole in batches:
                 for row in range(0, whole.num_rows, 1000):
