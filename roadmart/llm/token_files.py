@@ -168,4 +168,4 @@ def read_token_documents(files: DataFrame, folder: str) -> DataFrame:
                 found = pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
                 yield found.astype({"doc_id": "Int64"})
 
-    return placed.repartition("path").mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return placed.repartition(max(1, files.count())).mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
