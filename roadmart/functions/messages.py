@@ -25,7 +25,9 @@ def json_record(text: Column, schema: T.StructType = FEED_RECORD) -> Column:
     struct or a filled ``_corrupt_record`` field.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    return F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(text, with_corrupt, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def decode_feed(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -40,8 +42,7 @@ def decode_feed(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ())
         F.is_valid_utf8(F.col("_text"))
         & F.col("_rec").isNotNull()
         & F.col(f"_rec.{CORRUPT}").isNull()
-        & F.ltrim(F.col("_text")).startswith("{")
-        & F.rtrim(F.col("_text")).endswith("}")
+        & F.col("_text").rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*\z")
     )
     fields = [F.when(ok, F.col(f"_rec.{name}")).alias(name) for name in FEED_FIELDS]
     return parsed.select(*keep, *fields, (~ok | ok.isNull()).alias("is_corrupt"))

@@ -150,3 +150,13 @@ def test_keys_do_not_depend_on_session_zone(spark):
         ("0007-202403100730", dt.datetime(2024, 3, 10, 2, 30), 20240310, 2),
         ("0007-202411030630", dt.datetime(2024, 11, 3, 1, 30), 20241103, 1),
     ]
+
+
+def test_feed_message_is_one_strict_json_object(spark):
+    """White space around the object is fine; single quotes and NaN are not JSON (made-up messages)."""
+    from roadmart.functions.messages import decode_feed
+
+    texts = ['\n {"segmentid": "7"} \r\n', "{'segmentid': '7'}", '{"segmentid": NaN}', '{"segmentid": "7"', ""]
+    rows = spark.createDataFrame([(k, bytearray(t.encode())) for k, t in enumerate(texts)], "n int, value binary")
+    got = {r.n: (r.segmentid, r.is_corrupt) for r in decode_feed(rows, keep=("n",)).collect()}
+    assert got == {0: ("7", False), **{k: (None, True) for k in range(1, 5)}}

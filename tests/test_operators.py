@@ -142,3 +142,11 @@ def test_constraint_audit_counts_planted_violations(spark):
     assert got[("max_length", "meridiem_suffix")] == 1
     assert got[("max_length", "day_night")] == 1
     assert got[("primary_key", "hour_key")] == 2
+
+
+def test_connected_components_of_a_shuffled_chain(spark):
+    """A chain named 1, n, n-1, ..., 2, along which the smallest name could only creep."""
+    names = [1, *range(120, 1, -1)]
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "src int, dst int")
+    got = connected_components(edges).collect()
+    assert len(got) == 120 and {r.component for r in got} == {1}
