@@ -43,6 +43,8 @@ def decode_feed(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ())
         & F.col("_rec").isNotNull()
         & F.col(f"_rec.{CORRUPT}").isNull()
         & F.col("_text").rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*\z")
+        # from_json stops after the first object; as an array, text with more than one has another length or none.
+        & (F.json_array_length(F.concat(F.lit("["), "_text", F.lit("]"))) == 1)
     )
     fields = [F.when(ok, F.col(f"_rec.{name}")).alias(name) for name in FEED_FIELDS]
     return parsed.select(*keep, *fields, (~ok | ok.isNull()).alias("is_corrupt"))

@@ -123,6 +123,8 @@ def test_hour_dimension(spark):
     (b"[]", True),
     (b"123", True),
     (b'{"segmentid": "1"} trailing', True),
+    (b'{"segmentid": "1"} {"segmentid": "2"}', True),
+    (b'{"segmentid": "1"}, {"segmentid": "2"}', True),
     (b'{"segmentid": "\xff1"}', True),      # not valid UTF-8, made up for the test
     (None, True),
 ])
