@@ -97,13 +97,30 @@ def speed_profile(f_congestion: DataFrame) -> DataFrame:
     )
 
 
+def with_baseline(rows: DataFrame, profile: DataFrame) -> DataFrame:
+    """``rows`` with the ``baseline_speed`` of their ``segment_id, day_of_week, hour`` and its ``history_readings``.
+
+    Without readings at that weekday and hour, the baseline is the segment's mean at that hour, then its
+    mean at all hours, then the mean of all segments.
+    """
+    mean = F.sum(F.col("baseline_speed") * F.col("history_readings")) / F.sum("history_readings")
+    by_hour = profile.groupBy("segment_id", "hour").agg(mean.alias("_at_hour"))
+    by_segment = profile.groupBy("segment_id").agg(mean.alias("_of_segment"))
+    return (rows.join(profile, ["segment_id", "day_of_week", "hour"], "left")
+            .join(by_hour, ["segment_id", "hour"], "left").join(by_segment, "segment_id", "left")
+            .withColumns({
+                "baseline_speed": F.coalesce("baseline_speed", "_at_hour", "_of_segment", profile.select(mean).scalar()),
+                "history_readings": F.coalesce("history_readings", F.lit(0))})
+            .drop("_at_hour", "_of_segment"))
+
+
 def segment_speed_forecast(f_congestion: DataFrame, live: DataFrame, horizon_hours: int = 6,
                            recent: int = 6, decay: float = 0.5) -> DataFrame:
     """Forecast each segment's speed for the hours after its latest live reading.
 
     ``live`` holds deduplicated live readings (``segment_id, timestamp, speed``).
-    The forecast for hour ``h`` ahead is the seasonal baseline of that weekday and
-    hour plus the mean deviation of the segment's last ``recent`` valid live
+    The forecast for hour ``h`` ahead is the baseline of that weekday and hour
+    (see ``with_baseline``) plus the mean deviation of the segment's last ``recent`` valid live
     readings from their own baselines, shrunk by ``decay**h``.  Segments without
     live readings are forecast from their baseline after the latest history reading.
     """
@@ -111,8 +128,7 @@ def segment_speed_forecast(f_congestion: DataFrame, live: DataFrame, horizon_hou
     valid = live.where((F.col("speed") >= 0) & F.col("timestamp").isNotNull()).select(
         "segment_id", "timestamp", "speed",
         F.dayofweek("timestamp").alias("day_of_week"), F.hour("timestamp").alias("hour"))
-    scored_live = valid.join(profile, ["segment_id", "day_of_week", "hour"], "left")
-    ranked = scored_live.withColumn(
+    ranked = with_baseline(valid, profile).withColumn(
         "_n", F.row_number().over(Window.partitionBy("segment_id").orderBy(F.col("timestamp").desc())))
     residual = ranked.where(F.col("_n") <= recent).groupBy("segment_id").agg(
         F.avg(F.col("speed") - F.col("baseline_speed")).alias("residual"),
@@ -122,13 +138,13 @@ def segment_speed_forecast(f_congestion: DataFrame, live: DataFrame, horizon_hou
         "segment_id", F.greatest("as_of", "history_end").alias("as_of"),
         F.coalesce("residual", F.lit(0.0)).alias("residual"))
     steps = anchors.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("horizon"))
-    hour_start = F.date_trunc("hour", F.col("as_of")) + F.make_dt_interval(F.lit(0), F.col("horizon"))
-    ahead = steps.withColumn("forecast_hour", hour_start.cast("timestamp_ntz")).withColumns({
-        "day_of_week": F.dayofweek("forecast_hour"), "hour": F.hour("forecast_hour")})
-    out = ahead.join(profile, ["segment_id", "day_of_week", "hour"], "left")
-    return out.select(
+    past_the_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute("as_of"), F.extract(F.lit("SECOND"), "as_of"))
+    ahead = steps.withColumn(
+        "forecast_hour", F.col("as_of") - past_the_hour + F.make_dt_interval(F.lit(0), F.col("horizon"))).withColumns({
+            "day_of_week": F.dayofweek("forecast_hour"), "hour": F.hour("forecast_hour")})
+    return with_baseline(ahead, profile).select(
         "segment_id", "as_of", "forecast_hour", F.col("horizon").cast("int"),
         "baseline_speed",
         (F.col("baseline_speed") + F.col("residual") * F.pow(F.lit(decay), F.col("horizon"))).alias("forecast_speed"),
-        F.coalesce("history_readings", F.lit(0)).alias("history_readings"),
+        "history_readings",
     )

@@ -27,9 +27,12 @@ class CsvSink:
 
     Files are written in parallel (any number of part files); ``single_file``
     asks for one part, which funnels the table through one task and is meant only
-    for small extracts.
+    for small extracts.  Text reads back as it was: outer spaces stay, a quote is
+    doubled, and values may hold newlines and backslashes.
     """
 
+    EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
     def __init__(self, root: str, header: bool = False, single_file: bool = False):
         self.root = root.rstrip("/")
         self.header = header
@@ -40,10 +43,11 @@ class CsvSink:
 
     def write(self, df: DataFrame, table: str) -> None:
         out = df.coalesce(1) if self.single_file else df
-        out.write.mode("overwrite").option("header", self.header).csv(self.path(table))
+        out.write.mode("overwrite").options(header=self.header, **self.EXACT_TEXT).csv(self.path(table))
 
     def read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-        return spark.read.schema(schema).option("header", self.header).csv(self.path(table))
+        return (spark.read.schema(schema).options(header=self.header, multiLine=True, lineSep="\n", **self.EXACT_TEXT)
+                .csv(self.path(table)))
 
 
 class JdbcSink:

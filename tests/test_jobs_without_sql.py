@@ -116,12 +116,37 @@ def test_speed_forecast_uses_profile_and_live_level(spark):
         .withColumn("timestamp", F.to_timestamp_ntz("t"))
     out = {r.horizon: r for r in models.segment_speed_forecast(fact, live, horizon_hours=2).collect()}
     # Monday 10:00 baseline is 25; the live reading at 10:30 is 10 above it; latest history is 11:05.
-    assert out[1].forecast_hour.hour == 12 and out[1].baseline_speed is None
-    assert out[2].forecast_hour.hour == 13
+    # No reading is from 12:00 or 13:00, so the baseline is the segment's mean of 30.
+    assert out[1].forecast_hour == dt.datetime(2024, 1, 8, 12) and out[2].forecast_hour.hour == 13
+    assert [(out[h].baseline_speed, out[h].forecast_speed, out[h].history_readings) for h in (1, 2)] == [
+        (30, 35, 0), (30, 32.5, 0)]
     profile = {(r.day_of_week, r.hour): r.baseline_speed for r in models.speed_profile(fact).collect()}
     assert profile[(2, 10)] == 25 and profile[(2, 11)] == 40
 
 
+def test_baseline_falls_back_from_weekday_to_hour_to_segment_to_all(spark):
+    profile = spark.createDataFrame(
+        [(1, 2, 10, 20.0, 1), (1, 3, 10, 30.0, 3), (1, 3, 11, 50.0, 4), (2, 2, 10, 10.0, 8)],
+        "segment_id bigint, day_of_week int, hour int, baseline_speed double, history_readings bigint")
+    rows = spark.createDataFrame([(1, 2, 10), (1, 4, 10), (1, 2, 5), (9, 2, 10)], "segment_id bigint, day_of_week int, hour int")
+    got = {(r.segment_id, r.day_of_week, r.hour): (r.baseline_speed, r.history_readings)
+           for r in models.with_baseline(rows, profile).collect()}
+    assert got == {(1, 2, 10): (20, 1), (1, 4, 10): (27.5, 0), (1, 2, 5): (38.75, 0), (9, 2, 10): (24.375, 0)}
+
+
+def test_every_segment_with_history_has_a_forecast(spark):
+    forecast = jobs.segment_speed_forecast(spark, data_dir(FOLDER))
+    assert forecast.count() > 0 and forecast.where("forecast_speed is null").count() == 0
+
+
+def test_csv_text_reads_back_exactly(spark, tmp_path):
+    texts = [" 100 N OAK ST ", "two\nlines", "old\r\nlines", 'a "quoted" word', '"', "back\\slash", 'end\\"', "a,b", "\\", "\t", None, "#1", "é"]
+    rows = spark.createDataFrame([(k, text, text) for k, text in enumerate(texts)], "n int, first string, last string")
+    sink = CsvSink(str(tmp_path / "csv"))
+    sink.write(rows.repartition(2), "texts")
+    assert canonical(sink.read(spark, "texts", rows.schema).collect()) == canonical(rows.collect())
+
+
 def test_mart_refresh_is_repeatable_and_csv_round_trips(spark, tmp_path):
     tables = mart.build_mart(spark, load_sources(spark, data_dir("odd")))
     sink = ParquetSink(str(tmp_path / "mart"))
