@@ -82,11 +82,27 @@ def follow_the_regularised_leader(model: LanguageModel, rows: list, labels: np.n
     model.weights = weights(z, n)
 
 
+def training_sample(texts: DataFrame, max_rows: int, least: int = 20) -> pd.DataFrame:
+    """About ``max_rows`` distinct texts with their ``lang``, in random order, chosen by a hash of the text.
+
+    Half of them are dealt equally to the languages and half by each one's number of distinct texts.  So that
+    every language is learned, each gives ``least`` texts or all it has, even if their sum exceeds ``max_rows``.
+    """
+    sizes = texts.select("lang", F.xxhash64("text").alias("key")).distinct().groupBy("lang").count().collect()
+    total = sum(size for _, size in sizes)
+    limits = [(lang, int(2 ** 40 * min(1, max(least, max_rows / 2 / len(sizes) + max_rows / 2 * size / total) / size)))
+              for lang, size in sizes]
+    limits = texts.sparkSession.createDataFrame(limits, "lang string, limit long")
+    drawn = texts.join(F.broadcast(limits), "lang").where(F.pmod(F.xxhash64("text"), F.lit(2 ** 40)) < F.col("limit"))
+    sample = drawn.select("text", "lang").distinct().toArrow().to_pandas()
+    return sample.sort_values(["lang", "text"]).sample(frac=1, random_state=7, ignore_index=True)
+
+
 def fit(texts: DataFrame, max_rows: int = 6_000) -> LanguageModel:
     """A model from ``text`` and ``lang``; rows without either are ignored.
 
     Document frequencies come from all rows.  The weights are learned on a sample of about
-    ``max_rows`` texts, chosen by a hash of the text; a fifth of them sets the temperature.
+    ``max_rows`` texts of all languages; a fifth of each language's sets the temperature.
     """
     texts = texts.select("text", "lang").where("text is not null and lang is not null")
 
@@ -103,14 +119,13 @@ def fit(texts: DataFrame, max_rows: int = 6_000) -> LanguageModel:
     docs = np.zeros(BUCKETS + 1)  # the last place has the number of texts
     for bucket, count in texts.mapInPandas(frequencies, "bucket int, docs long").groupBy("bucket").sum("docs").collect():
         docs[bucket] = count
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1, max_rows / max(docs[-1], 1)))
-    sample = texts.where(draw).toArrow().to_pandas()
+    sample = training_sample(texts, max_rows)
     languages = sorted(sample["lang"].unique())
     model = LanguageModel(languages, np.log((1 + docs[-1]) / (1 + docs[:-1])) + 1, np.zeros((BUCKETS, len(languages))))
     rows = [(b, model.features(b, c)) for b, c in map(ngram_counts, sample["text"])]
     labels = sample["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy()
-    order = np.random.default_rng(7).permutation(len(rows))
-    kept_out, learned = order[: len(rows) // 5], order[len(rows) // 5:]
+    fifth = sample.groupby("lang").cumcount().to_numpy() % 5 == 4
+    kept_out, learned = np.flatnonzero(fifth), np.flatnonzero(~fifth)
     follow_the_regularised_leader(model, [rows[k] for k in learned], labels[learned])
     if len(kept_out):
         scores = np.stack([rows[k][1] @ model.weights[rows[k][0]] for k in kept_out])

@@ -39,6 +39,16 @@ def test_language_of_texts_kept_out(docs):
     assert [(got[k].lang_pred, got[k].score) for k in (900, 901, 902)] == [("und", 0.0)] * 3
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark, docs):
+    rare = [(k, " ".join(["kvo", "zji", "plu"][(k + j) % 3] + "xq" * (j % 2) for j in range(20 + k)), "xx", None) for k in range(9)]
+    copies = docs.where("doc_id = 1").crossJoin(spark.range(5000).select("id")).drop("id")
+    every = docs.union(spark.createDataFrame(rare, docs.schema)).union(copies).where("text is not null and lang is not null")
+    assert 60 <= len(language_id.training_sample(every, 100)) <= 160
+    model = language_id.fit(every, max_rows=100)
+    assert model.languages == ["de", "en", "xx"]
+    assert model.predict("zji pluxq kvo zjixq plu kvoxq zji pluxq")[0] == "xx"
+
+
 def test_nothing_to_learn_languages_from(docs):
     model = language_id.fit(docs.limit(0))
     assert {r.lang_pred for r in language_id.identify(docs, model).collect()} == {"und"}
