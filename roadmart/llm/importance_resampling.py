@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.llm.cuts import weighted_cuts
@@ -19,6 +21,8 @@ from roadmart.llm.words import mix, span_hashes
 from roadmart.session import stored
 
 BUCKETS = 1 << 18
+RANGE = 1 << 12
+UNLABELLED = ""
 _KIND = np.full(256, 3, np.uint8)  # of a byte: 0 white space, 1 letter, 2 digit, 3 mark
 _KIND[[9, 10, 11, 12, 13, 32]] = 0
 _KIND[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
@@ -38,51 +42,96 @@ def ngrams(text: str | None) -> np.ndarray:
     return (np.concatenate([tokens, mix(pairs)]) >> np.uint64(46)).astype(np.int64)
 
 
-def _counts(docs: DataFrame, least: int = 10) -> DataFrame:
-    """``lang, kind, bucket, times`` over all documents; bucket -1 counts the documents.
+def _counts(docs: DataFrame) -> DataFrame:
+    """``lang, kind, part, grams``: how often each n-gram occurs, and in how many documents.
 
-    N-grams that occur fewer than ``least`` times in a language are left out; they would tell nothing.
+    ``grams`` packs both counts of ``RANGE`` buckets into one array, so that few rows are dealt out and reach the
+    driver.  Part -1 has the number of documents.
     """
+    def tables(seen):
+        for (lang, kind), (size, counts) in seen.items():
+            parts = [part.tobytes() for part in counts.reshape(2, -1, RANGE).swapaxes(0, 1)]
+            yield pd.DataFrame({"lang": lang, "kind": kind, "part": range(-1, len(parts)), "grams": [size.tobytes(), *parts]})
+
     def run(batches):
-        seen: dict[tuple, np.ndarray] = {}
+        seen: dict[tuple, tuple] = {}
         for batch in batches:
             for lang, kind, text in zip(batch["lang"], batch["kind"], batch["text"]):
-                counts = seen.setdefault((lang, kind), np.zeros(BUCKETS + 1, np.int64))
-                grams = ngrams(text)
-                if len(grams) < 2000:
-                    np.add.at(counts, grams, 1)
-                else:
-                    counts[:-1] += np.bincount(grams, minlength=BUCKETS)
-                counts[-1] += 1
-        for (lang, kind), counts in seen.items():
-            found = np.flatnonzero(counts)
-            yield pd.DataFrame({"lang": lang, "kind": kind, "bucket": np.where(found == BUCKETS, -1, found),
-                                "times": counts[found]})
-
-    counts = docs.mapInPandas(run, "lang string, kind string, bucket int, times long").groupBy(
-        "lang", "kind", "bucket").agg(F.sum("times").alias("times"))
-    all_kinds = F.sum("times").over(Window.partitionBy("lang", "bucket"))
-    return counts.withColumn("all", all_kinds).where((F.col("all") >= least) | (F.col("bucket") < 0)).drop("all")
-
-
-def log_ratios(counts: pd.DataFrame, target: str, prior: float = 3.0) -> dict[str, tuple[np.ndarray, np.ndarray, int]]:
-    """By language: the log share of each labelled kind, its log-likelihood ratios to the raw text, and the target's place.
-
-    ``counts`` has ``lang, kind, bucket, times``.  A kind's frequency of an n-gram is the corpus frequency
-    times what its labelled texts have over what they would have by chance, where ``prior`` occurrences as
-    expected are added, so that rare n-grams say nothing.
+                if (lang, kind) not in seen:
+                    if len(seen) == 50:  # 4 MB each
+                        yield from tables(seen)
+                        seen = {}
+                    seen[lang, kind] = np.zeros(1, np.int64), np.zeros((2, BUCKETS), np.int64)
+                size, counts = seen[lang, kind]
+                found, times = np.unique(ngrams(text), return_counts=True)
+                counts[0, found] += times
+                counts[1, found] += 1
+                size += 1
+        yield from tables(seen)
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(grams, np.int64) for grams in rows["grams"])
+        return rows.head(1).assign(grams=[total.tobytes()])
+
+    schema = "lang string, kind string, part int, grams binary"
+    return docs.mapInPandas(run, schema).groupBy("lang", "kind", "part").applyInPandas(add, schema)
+
+
+def _by_kind(counts: pa.Table) -> dict[str, tuple[int, np.ndarray]]:
+    """For each kind of one language's ``counts``: its documents; each n-gram's occurrences and the documents that hold it."""
+    sizes, tables = {}, {}
+    for kind, part, grams in zip(counts["kind"].to_pylist(), counts["part"].to_pylist(), counts["grams"]):
+        numbers = np.frombuffer(grams.as_py(), np.int64)
+        if part < 0:
+            sizes[kind] = int(numbers[0])
+        else:
+            tables.setdefault(kind, np.zeros((2, BUCKETS)))[:, part * RANGE:(part + 1) * RANGE] = numbers.reshape(2, RANGE)
+    return {kind: (sizes[kind], table) for kind, table in tables.items()}
+
+
+def _surplus(unlabelled: np.ndarray, labelled: np.ndarray, of_docs: float, prior: float, doubt: float = 7.0) -> np.ndarray:
+    """Log-ratios of the n-grams in unlabelled text to those in labelled text, from the numbers of documents that hold them.
+
+    Both are mostly the same sorts of text, and chance differences would add up over a long text.  So each ratio
+    is multiplied by the probability that the frequencies differ by more than a factor of 2, whose log-odds are
+    ``-doubt`` before anything is counted.  A text that is judged holds its n-grams itself, which proves nothing,
+    so one unlabelled document less is counted.  The share of unlabelled text lies between that of the documents,
+    ``of_docs``, which holds for frequent n-grams, and that of all n-grams in them, which holds for rare ones.
+    """
+    unlabelled = np.maximum(unlabelled - 1, 0)
+    both = unlabelled + labelled
+    low, high = sorted((of_docs, unlabelled.sum() / max(both.sum(), 1)))
+    found = unlabelled / np.maximum(both, 1)
+    share, alike = np.clip(found, low, high), np.clip(found, low / (2 - low), 2 * high / (1 + high))
+    ratio, log_odds = np.zeros(len(both)), -doubt - np.log(both + 1) / 2
+    for held, by_chance, if_alike, sign in ((unlabelled, share, alike, 1), (labelled, 1 - share, 1 - alike, -1)):
+        ratio += sign * np.log((held + prior) / (both * by_chance + prior))
+        log_odds += held * np.log(np.maximum(held, 1) / np.where(held > 0, both * if_alike, 1))
+    return ratio / (1 + np.exp(-np.clip(log_odds, -50, 50)))
+
+
+def log_ratios(counts: pa.Table, target: str, prior: float = 3.0) -> dict[str, tuple[np.ndarray, np.ndarray, int]]:
+    """By language: the log share of each kind of text in the corpus, its log-likelihood ratios, and the target's place.
+
+    The ratios are to labelled text as a whole.  For a labelled kind they are what it has of an n-gram over what it
+    would have by chance, where ``prior`` occurrences as expected are added to damp rare n-grams.  Unlabelled
+    text is a kind of its own, so that what is frequent in the corpus but was never labelled is no target text.
     """
     models = {}
-    for lang, own in counts.groupby("lang", observed=True):
-        kinds = sorted(own["kind"].unique())
-        if target not in kinds:
+    for lang in counts["lang"].unique():
+        own = _by_kind(counts.filter(pc.equal(counts["lang"], lang)))
+        if target not in own:
             continue
-        table = np.zeros((len(kinds), BUCKETS + 1))
-        table[pd.Index(kinds).get_indexer(own["kind"].astype(str)), own["bucket"]] = own["times"]
-        docs, table = table[:, -1], table[:, :-1]
-        raw = table.sum(axis=0)
-        expected = table.sum(axis=1, keepdims=True) * raw / max(raw.sum(), 1)
-        models[lang] = np.log(docs / docs.sum()), np.log((table + prior) / (expected + prior)).astype(np.float32), kinds.index(target)
+        others, unlabelled = own.pop(UNLABELLED, (0, np.zeros((2, BUCKETS))))
+        kinds = sorted(own)
+        docs = np.array([own[kind][0] for kind in kinds] + [others])
+        table = np.stack([own[kind][1][0] for kind in kinds])
+        table[:, table.sum(axis=0) < 10] = 0
+        expected = table.sum(axis=1, keepdims=True) * table.sum(axis=0) / max(table.sum(), 1)
+        rest = _surplus(unlabelled[1], sum(own[kind][1][1] for kind in kinds), others / docs.sum(), prior)
+        ratios = np.vstack([np.log((table + prior) / (expected + prior)), rest])
+        shares = np.log(np.maximum(docs, 1e-300) / docs.sum())
+        models[lang.as_py()] = shares, ratios.astype(np.float32), kinds.index(target)
     return models
 
 
@@ -94,9 +143,9 @@ def importance(docs: DataFrame, labels: DataFrame, kind: Column, target: str) ->
     """
     lang = F.coalesce("lang", F.lit(""))
     kinds = labels.select("doc_id", kind.alias("kind")).where("kind is not null").dropDuplicates(["doc_id"])
-    known = docs.select("doc_id", "text", lang.alias("lang")).join(kinds, "doc_id")
-    counts = _counts(known.select("lang", "kind", "text")).toArrow().to_pandas(strings_to_categorical=True)
-    models = docs.sparkSession.sparkContext.broadcast(log_ratios(counts, target))
+    corpus = docs.select("doc_id", "text", lang.alias("lang")).join(kinds, "doc_id", "left")
+    counts = _counts(corpus.select("lang", F.coalesce("kind", F.lit(UNLABELLED)).alias("kind"), "text"))
+    models = docs.sparkSession.sparkContext.broadcast(log_ratios(counts.toArrow(), target))
 
     def weight(lang: str | None, text: str | None) -> float:
         if (lang or "") not in models.value or not text:
@@ -129,15 +178,17 @@ def resample(weighted: DataFrame, size: int, id_col: str = "doc_id", noise: floa
     return weighted.withColumn("kept", kept)
 
 
-def select_like_target(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def select_like_target(docs: DataFrame, labels: DataFrame, *others: str) -> DataFrame:
     """``doc_id, log_weight, kept`` for every row of ``docs``; kept documents read like good, harmless ones.
 
+    The columns of ``docs`` that ``others`` names come along.
+
     ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (each 0, 1 or NULL).  As many documents are drawn as are
     likelier target text than not.  Documents without text, and those in a language without labelled target
     text, have weight 1 and are kept.  Repeated rows give equal results.
     """
     kind = F.concat(F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor"),
                     F.when(F.coalesce("toxic", F.lit(0)) == 1, " toxic").otherwise(""))
-    weighted = stored(importance(docs.select("doc_id", "text", "lang"), labels, kind, "good").drop("text", "lang"), "weights")
+    weighted = stored(importance(docs.select("doc_id", "text", "lang", *others), labels, kind, "good").drop("text", "lang"), "weights")
     likely = weighted.where("log_weight >= -0.5").count()
     return resample(weighted, likely)

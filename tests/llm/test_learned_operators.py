@@ -61,6 +61,15 @@ def test_selection_keeps_good_documents_only(docs, labels):
     assert importance_resampling.select_like_target(docs.limit(0), labels).count() == 0
 
 
+def test_selection_drops_frequent_text_that_nobody_labelled(spark, docs, labels):
+    rng = random.Random(5)
+    junk = [(1000 + k, " ".join(f"zq{rng.randint(1, 40)}x" for _ in range(80)), "en", None) for k in range(40)]
+    both = docs.union(spark.createDataFrame(junk, docs.schema))
+    got = {r.doc_id: r.kept for r in importance_resampling.select_like_target(both, labels).collect()}
+    assert not any(got[k] for k in range(1000, 1040))
+    assert all(got[k] == (k % 5 > 0) for k in range(300))
+
+
 def test_rules_flag_anomalous_documents(docs, labels):
     got = {r.doc_id: r.kept for r in quality_rules.flag_anomalies(docs, labels).collect()}
     assert not any(got[k] for k in (*range(0, 300, 5), 900, 901, 902))
