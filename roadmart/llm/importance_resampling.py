@@ -126,7 +126,6 @@ def log_ratios(counts: pa.Table, target: str, prior: float = 3.0) -> dict[str, t
         kinds = sorted(own)
         docs = np.array([own[kind][0] for kind in kinds] + [others])
         table = np.stack([own[kind][1][0] for kind in kinds])
-        table[:, table.sum(axis=0) < 10] = 0
         expected = table.sum(axis=1, keepdims=True) * table.sum(axis=0) / max(table.sum(), 1)
         rest = _surplus(unlabelled[1], sum(own[kind][1][1] for kind in kinds), others / docs.sum(), prior)
         ratios = np.vstack([np.log((table + prior) / (expected + prior)), rest])

@@ -70,6 +70,16 @@ def test_selection_drops_frequent_text_that_nobody_labelled(spark, docs, labels)
     assert all(got[k] == (k % 5 > 0) for k in range(300))
 
 
+def test_selection_learns_from_rare_words(spark, rows, docs, labels):
+    """Six words that occur in five toxic documents, which else read like good ones, and in one without a label."""
+    marks = " ".join(f"vex{k}" for k in range(6))
+    more = [(2000 + k, f"{rows[10 * k + 1][1]} {marks}", "en", None) for k in range(6)]
+    both = docs.union(spark.createDataFrame(more, docs.schema))
+    known = labels.union(spark.createDataFrame([(2000 + k, 1, 1) for k in range(5)], labels.schema))
+    got = {r.doc_id: r.kept for r in importance_resampling.select_like_target(both, known).collect()}
+    assert not any(got[k] for k in range(2000, 2006))
+
+
 def test_rules_flag_anomalous_documents(docs, labels):
     got = {r.doc_id: r.kept for r in quality_rules.flag_anomalies(docs, labels).collect()}
     assert not any(got[k] for k in (*range(0, 300, 5), 900, 901, 902))
