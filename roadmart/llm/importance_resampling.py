@@ -161,7 +161,7 @@ def importance(docs: DataFrame, labels: DataFrame, kind: Column, target: str) ->
     return docs.mapInPandas(run, docs.withColumn("log_weight", F.lit(0.0)).schema)
 
 
-def resample(weighted: DataFrame, size: int, id_col: str = "doc_id", noise: float = 0.1, seed: int = 17) -> DataFrame:
+def resample(weighted: DataFrame, size: int, id_col: str = "doc_id", noise: float = 1.0, seed: int = 17) -> DataFrame:
     """``weighted`` with ``kept``: true for the ``size`` rows with the largest ``log_weight`` plus Gumbel noise.
 
     ``noise`` scales the Gumbel variable: 1 samples in proportion to the weights, less prefers the
@@ -184,10 +184,11 @@ def select_like_target(docs: DataFrame, labels: DataFrame, *others: str) -> Data
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (each 0, 1 or NULL).  As many documents are drawn as are
     likelier target text than not.  Documents without text, and those in a language without labelled target
-    text, have weight 1 and are kept.  Repeated rows give equal results.
+    text, have weight 1 and are kept.  Repeated rows give equal results.  The draw has a tenth of the noise of one
+    in proportion to the weights, which would trade clean documents for poor ones near the limit.
     """
     kind = F.concat(F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor"),
                     F.when(F.coalesce("toxic", F.lit(0)) == 1, " toxic").otherwise(""))
     weighted = stored(importance(docs.select("doc_id", "text", "lang", *others), labels, kind, "good").drop("text", "lang"), "weights")
     likely = weighted.where("log_weight >= -0.5").count()
-    return resample(weighted, likely)
+    return resample(weighted, likely, noise=0.1)

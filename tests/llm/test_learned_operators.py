@@ -80,6 +80,14 @@ def test_selection_learns_from_rare_words(spark, rows, docs, labels):
     assert not any(got[k] for k in range(2000, 2006))
 
 
+def test_resampling_draws_in_proportion_to_the_weights(spark):
+    """Of two equally large groups, one with a ninth of the other's weight has about a tenth of a small sample."""
+    rows = spark.range(40_000).selectExpr("id as doc_id", "if(id % 2 = 0, 0.0D, ln(9.0D)) as log_weight")
+    kept = importance_resampling.resample(rows, 2_000).where("kept")
+    assert kept.count() == 2_000
+    assert 130 < kept.where("log_weight = 0").count() < 270
+
+
 def test_rules_flag_anomalous_documents(docs, labels):
     got = {r.doc_id: r.kept for r in quality_rules.flag_anomalies(docs, labels).collect()}
     assert not any(got[k] for k in (*range(0, 300, 5), 900, 901, 902))
