@@ -20,14 +20,20 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, a hash that tells rows apart that share an id or have none."""
+    return docs.withColumn("row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text", "lang"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ones; documents without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose ``row`` is not among the rejected ones."""
+    return docs.join(rejected.select("row").distinct(), "row", "left_anti").drop("row")
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that read like good, harmless ones."""
-    chosen = importance_resampling.select_like_target(docs, _table(spark, root, "labels"))
+    docs = _with_row(docs)
+    chosen = importance_resampling.select_like_target(docs, _table(spark, root, "labels"), "row")
     return _without(docs, chosen.where("not kept"))
 
 
@@ -39,15 +45,18 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one of repeated rows."""
-    groups = near_dedup.near_duplicates(docs)
-    return _without(docs, groups.where("not kept")).dropDuplicates(["doc_id", "text"])
+    """Keep one document of each group of near duplicates, that of the smallest id, and one of repeated rows."""
+    docs = _with_row(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "row")
+    groups = near_dedup.near_duplicates(docs.select(order.alias("place"), "text"), "place")
+    return _without(docs, groups.where("not kept").select("doc_id.row")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    hits = decontamination.benchmark_hits(docs, _table(spark, root, "benchmark"))
-    return _without(docs, hits.where("contaminated"))
+    docs = _with_row(docs)
+    hits = decontamination.benchmark_hits(docs, _table(spark, root, "benchmark"), id_col="row")
+    return _without(docs, hits.where("contaminated").select(F.col("doc_id").alias("row")))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

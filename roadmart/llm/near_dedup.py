@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadmart.llm.words import mix, shingle_set
 from roadmart.operators.graph import connected_components
@@ -79,7 +80,8 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                 [batch.column("id"), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()),
                  pa.array(bands, pa.list_(pa.int64()))], ["id", "n_shingles", "set_key", "bands"])
 
-    return docs.mapInArrow(run, "id long, n_shingles long, set_key long, bands array<long>")
+    id_type = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"id {id_type}, n_shingles long, set_key long, bands array<long>")
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -160,8 +162,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     an id takes part in the links; it gets the smallest id of its group, or NULL and ``kept`` if
     no row of the group has one.  A pair of exactly 85 % similarity misses all of the bands with
     a probability of about 2 in 100 million; 80 % of 5-word shingles, about 3 in a million.
+    Ids are whole numbers, or structs, which are ordered by their fields.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    own_id = F.col(id_col)
+    if not isinstance(docs.schema[id_col].dataType, StructType):
+        own_id = own_id.cast("long")
+    docs = docs.select(own_id.alias("id"), F.col(text_col).alias("text"))
     sketches = stored(_sketches(docs, shingle_words), "sketches")
     classes = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first_id"))
     members = sketches.where("set_key is not null").select("set_key", F.explode("bands").alias("band")).distinct()
