@@ -76,7 +76,8 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rank_in_group(df, keys, order, name).where(F.col(name) <= n)
 
 
-def surrogate_key(df: DataFrame, name: str, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+def surrogate_key(df: DataFrame, name: str, order: Sequence[Column], partitions: int | None = None,
+                  key_type: str = "int") -> DataFrame:
     """Number all rows 1..n without gaps in a global order, without a single-task sort.
 
     The rows are range-partitioned on the order, sorted inside each partition and
@@ -104,7 +105,7 @@ def surrogate_key(df: DataFrame, name: str, order: Sequence[Column], partitions:
     position = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
     return (
         numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + position + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + position + 1).cast(key_type))
         .drop("_mid", "_part", "_offset")
     )
 
