@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.llm import (byte_bpe, decontamination, importance_resampling, language_id, line_dedup, near_dedup,
-                          quality_rules, sharding, token_counts, token_files)
+from roadmart.llm import (byte_bpe, decontamination, importance_resampling, language_id, line_dedup, mixing, near_dedup,
+                          phrases, quality_rules, sharding, token_counts, token_files, whitening)
 from roadmart.session import work_dir
 
 
@@ -82,3 +82,29 @@ def packed_token_files(spark: SparkSession, root: str) -> DataFrame:
     folder = work_dir(spark, "sequences")
     files = token_files.write_sequences(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"), folder)
     return token_files.read_token_documents(files, folder)
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, of phrases that occur 100 times or more."""
+    return phrases.collocations(_table(spark, root, "documents"), min_count=100, longest=5, top=2000)
+
+
+def documents_in_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words each document gives to a mix half as large again as the documents, with its sources weighted."""
+    copies = mixing.document_copies(_table(spark, root, "documents"), weights=(5, 2, 1), share=1.5, most=2)
+    return copies.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the eight main components of all, scaled to variance 1: one row per component."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding")).alias("vector"))
+    model = whitening.fit(vectors, components=8)
+    columns = "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(e)) for e in model.explained])
+    return (whitening.whiten(vectors, model)
+            .select(F.col("id").alias("vec_id"), "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("*", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    F.element_at(explained, F.col("at") + 1).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+            .select(*columns))
