@@ -18,12 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.llm.quotient_filter import Filter, keys, sequences
+from roadmart.llm.quotient_filter import Filter, Packing
 from roadmart.operators.relational import bounded_broadcast, surrogate_key, top_n_per_group
 from roadmart.session import stored
 
-_BLOCK = 8 << 20  # bytes of text that share one list of words
-_HELD = 4 << 20  # phrases that a task holds before it hands them on
+_BLOCK = 2 << 20  # bytes of text that share one list of words
+_SLICE = 1 << 18  # words whose phrases are counted at once
+_HELD = 1 << 19  # distinct phrases that a task may hold before it hands them on
 _MAP_BITS = 26  # the bit map of frequent phrases takes 8 MB
 
 _KIND = np.zeros(256, np.uint8)
@@ -33,8 +34,17 @@ _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A"):ord("Z") + 1] += 32
 
 
+def _stored(numbers: np.ndarray) -> bytes:
+    """Small 32-bit numbers as one plane per byte: those of zeros take no space once compressed."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _read(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def _numbered(text: bytes) -> tuple[np.ndarray, pa.Array]:
-    """The words of a text as places in the list of its distinct words, with -1 between pieces, and that list."""
+    """The words of a text as places (from 1) in the list of its distinct words, with 0 between pieces, and that list."""
     data = np.frombuffer(text, np.uint8)
     kind = _KIND[data]
     inside = np.zeros(len(data) + 2, bool)
@@ -47,8 +57,8 @@ def _numbered(text: bytes) -> tuple[np.ndarray, pa.Array]:
     words = words.dictionary_encode()
     piece = np.cumsum(kind == 2)[starts]
     place = np.arange(len(starts)) + np.cumsum(np.diff(piece, prepend=piece[:1]) > 0)
-    out = np.full(place[-1] + 1 if len(place) else 0, -1, np.int32)
-    out[place] = words.indices.to_numpy()
+    out = np.zeros(place[-1] + 1 if len(place) else 0, np.int32)
+    out[place] = words.indices.to_numpy() + 1
     return out, words.dictionary.cast(pa.binary())
 
 
@@ -62,10 +72,11 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal block
         block += 1
         places, words = _numbered(b"\n".join(waiting.pop(lang)))
-        counts = np.bincount(places[places >= 0], minlength=len(words))
+        counts = np.bincount(places, minlength=len(words) + 1)[1:]
         size.pop(lang)
-        return pa.RecordBatch.from_pydict({"block": [block], "lang": [lang], "places": [places.tobytes()],
-                                           "words": pa.array([words], pa.list_(pa.binary())), "counts": [counts]})
+        return pa.RecordBatch.from_pydict({"block": [block], "lang": [lang], "places": [_stored(places)],
+                                           "words": pa.ListArray.from_arrays([0, len(words)], words),
+                                           "counts": pa.ListArray.from_arrays([0, len(words)], counts)})
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -82,15 +93,13 @@ def _to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for places, known in zip(batch.column("places").to_pylist(), batch.column("known")):
-            places = np.frombuffer(places, np.int32)
-            ids = np.zeros(max(places.max(initial=-1), 0) + 2, np.int32)  # the last one is for -1
-            if known.is_valid:
-                at, word_id = known.values.flatten()
-                at = at.to_numpy()
-                ids[at] = word_id.to_numpy()
+            places = _read(places)
+            ids = np.zeros(places.max(initial=0) + 1, np.int32)
+            at, word_id = known.values.flatten()
+            ids[at.to_numpy() + 1] = word_id.to_numpy()
             found = ids[places]
             gap = found == 0
-            out.append(found[~(gap & np.append(False, gap[:-1]))].tobytes())
+            out.append(_stored(found[~(gap & np.append(False, gap[:-1]))]))
         yield pa.RecordBatch.from_pydict({"ids": pa.array(out, pa.binary())})
 
 
@@ -103,54 +112,60 @@ def _word_sequences(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFra
     counted = listed.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     words = stored(surrogate_key(counted.where(F.col("n") >= min_count), "word_id", [F.col("lang"), F.col("word")]), "words")
     totals = blocks.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
-    known = (listed.join(words.select("lang", "word", "word_id"), ["lang", "word"])
-             .groupBy("block").agg(F.collect_list(F.struct("at", "word_id")).alias("known")))
+    pair = F.when(F.col("word_id").isNotNull(), F.struct("at", "word_id"))
+    known = (listed.join(words.select("lang", "word", "word_id"), ["lang", "word"], "left")
+             .groupBy("block").agg(F.collect_list(pair).alias("known")))
     ids = blocks.select("block", "places").join(known, "block").select("places", "known").mapInArrow(_to_ids, "ids binary")
     return stored(ids, "sequences"), words, totals.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
-def _frequent(ids: DataFrame, length: int, min_count: int, bits: int, shorter: np.ndarray | None) -> tuple[DataFrame, np.ndarray]:
-    """Sequences of ``length`` ids that occur ``min_count`` times as ``ids, a``, and the bit map of their keys.
+def _frequent(ids: DataFrame, packing: Packing, min_count: int, bits: int, shorter: np.ndarray | None) -> tuple[DataFrame, np.ndarray]:
+    """Sequences of the packing's length that occur ``min_count`` times as ``ids, a``, and the bit map of their keys.
 
-    ``shorter`` is the bit map of the frequent sequences with one id less.
+    ``bits`` is the size of a quotient, and ``shorter`` the bit map of the frequent sequences with one id less.
     """
+    length, part_packing = packing.length, Packing(packing.length - 1, packing.id_bits)
     known = ids.sparkSession.sparkContext.broadcast(shorter)
 
     def windows(row: np.ndarray) -> Filter:
-        places = np.lib.stride_tricks.sliding_window_view(np.append(row, np.zeros(length, np.int32)), length)
+        """The phrases that begin in the first ``_SLICE`` words of ``row``."""
+        places = np.lib.stride_tricks.sliding_window_view(np.append(row, np.zeros(length, np.int32)), length)[:_SLICE + 1]
         wanted = places.all(axis=1)
         if known.value is not None:
-            mark = (keys(places[:, :-1])[0] >> np.uint64(64 - _MAP_BITS)).astype(np.int64)
+            mark = (part_packing.keys(places[:, :-1])[0] >> np.uint64(part_packing.bits - _MAP_BITS)).astype(np.int64)
             likely = (known.value[mark >> 3] >> (mark & 7).astype(np.uint8) & 1).astype(bool)
             wanted[:-1] &= likely[:-1] & likely[1:]
-        places = places[wanted]
-        return Filter(*keys(places), np.ones(len(places), np.int64))
+        places = places[:_SLICE][wanted[:_SLICE]]
+        return Filter(*packing.keys(places), np.ones(len(places), np.int64))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def hand_on() -> pa.RecordBatch:
-            runs = list(Filter.merged(held).runs(bits))
-            held.clear()
+        def hand_on(counted: Filter) -> pa.RecordBatch:
+            runs = list(counted.runs(packing, bits))
             return pa.RecordBatch.from_arrays([pa.array([q for q, _ in runs], pa.int64()), pa.array([r for _, r in runs], pa.binary())],
                                               ["quotient", "run"])
 
         held: list[Filter] = []
         for batch in batches:
             for row in batch.column(0):
-                held.append(windows(np.frombuffer(row.as_py(), np.int32)))
-                if sum(len(f.key) for f in held) > _HELD:
-                    yield hand_on()
+                row = _read(row.as_py())
+                for start in range(0, len(row), _SLICE):
+                    held.append(windows(row[start:start + _SLICE + length - 1]))
+                    if sum(len(f.key) for f in held) > 2 * _HELD:
+                        held = [Filter.merged(held)]
+                        if len(held[0].key) > _HELD:
+                            yield hand_on(held.pop())
         if held:
-            yield hand_on()
+            yield hand_on(Filter.merged(held))
 
     def merge(key: tuple, runs: pa.Table) -> pa.Table:
         quotient = key[0].as_py()
-        merged = Filter.merged([Filter.of_run(quotient, bits, run.as_py(), length) for run in runs["run"]])
+        merged = Filter.merged([Filter.of_run(run.as_py(), quotient, packing, bits) for run in runs["run"]])
         often = merged.count >= min_count
         found = merged.key[often]
         part = np.zeros(1 << _MAP_BITS - bits, np.uint8)
-        part[(found >> np.uint64(64 - _MAP_BITS) & np.uint64(len(part) - 1)).astype(np.int64)] = 1
+        part[(found >> np.uint64(packing.bits - _MAP_BITS) & np.uint64(len(part) - 1)).astype(np.int64)] = 1
         return pa.table({
-            "ids": pa.array([*sequences(found, merged.others[often]), None], pa.list_(pa.int64())),
+            "ids": pa.array([*packing.sequences(found, merged.others[often]), None], pa.list_(pa.int64())),
             "a": pa.array([*merged.count[often], None], pa.int64()), "quotient": [quotient] * (len(found) + 1),
             "marks": pa.array([None] * len(found) + [np.packbits(part, bitorder="little").tobytes()], pa.binary())})
 
@@ -172,9 +187,10 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int) -> tuple[Dat
     n_all = totals.agg(F.sum("n")).first()[0] or 0
     # Some two million entries a run, so that a run fits into a task.
     bits = min(max((n_all >> 21).bit_length(), 8), _MAP_BITS - 3)
+    id_bits = max(words.count().bit_length(), 1)
     marks, found = None, []
     for length in range(2, longest + 1):
-        phrases, marks = _frequent(ids, length, min_count, bits, marks)
+        phrases, marks = _frequent(ids, Packing(length, id_bits), min_count, bits, marks)
         found.append(phrases)
     spelled = (reduce(DataFrame.unionByName, found).select("a", F.col("ids").alias("key"), F.posexplode("ids").alias("at", "word_id"))
                .join(words.select("word_id", "lang", "word"), "word_id").groupBy("key")

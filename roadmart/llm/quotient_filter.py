@@ -1,50 +1,81 @@
-"""Compact, lossless counters of short number sequences, as counting quotient filters.
+"""Compact, lossless counters of short sequences of word ids, as counting quotient filters.
 
-A sequence of ids becomes a 64-bit key and the ids after its first two.  The key is a permutation
-of the first two ids, chosen by the others, so it is spread evenly and nothing is lost: key and
-others give the sequence back.  The key's top bits are its quotient.  They name the run that holds
-the entry, and only the remainder is stored in it, next to the count.  Filters of several shards merge run by run.
+The first ids of a sequence are packed into one number, with no more bits than the largest id needs,
+and that is permuted within its bits, so that keys are spread evenly and nothing is lost: the key and
+the further ids give the sequence back.  The key's top bits are its quotient.  They name the run that
+holds the entry, and only the remainder is stored in it, next to the count.  Filters of several
+shards merge run by run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
 from roadmart.llm.words import mix
 
 _U = np.uint64
-_MIX_BACK = (pow(0xBF58476D1CE4E5B9, -1, 1 << 64), pow(0x94D049BB133111EB, -1, 1 << 64))
+_FACTORS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
-def _salt(others: np.ndarray) -> np.ndarray:
-    """A number for each row of further ids."""
-    out = np.zeros(len(others), _U)
-    for column in others.T:
-        out = mix(out + column.astype(_U) + _U(1))
-    return out
+@dataclass(frozen=True)
+class Packing:
+    """How sequences of ``length`` ids below ``2 ** id_bits`` become keys of ``bits`` bits."""
 
+    length: int
+    id_bits: int
 
-def keys(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The key and the further ids of each row of ``ids`` (two or more 32-bit numbers)."""
-    others = ids[:, 2:].astype(np.uint32)
-    return mix((ids[:, 0].astype(_U) << _U(32) | ids[:, 1].astype(_U)) ^ _salt(others)), others
+    @property
+    def packed(self) -> int:
+        """How many ids the key holds."""
+        return min(self.length, 64 // self.id_bits)
 
+    @property
+    def bits(self) -> int:
+        return max(32, self.packed * self.id_bits)
 
-def _unmix(x: np.ndarray) -> np.ndarray:
-    """The inverse of ``mix``."""
-    x = x ^ (x >> _U(31)) ^ (x >> _U(62))
-    x = x * _U(_MIX_BACK[1])
-    x = x ^ (x >> _U(27)) ^ (x >> _U(54))
-    x = x * _U(_MIX_BACK[0])
-    return x ^ (x >> _U(30)) ^ (x >> _U(60))
+    def _permute(self, x: np.ndarray, factors: Iterable[int]) -> np.ndarray:
+        """Spread the bits; with the factors' inverses in reverse order, the way back."""
+        half, mask = _U((self.bits + 1) // 2), _U((1 << self.bits) - 1)
+        for factor in factors:
+            x = ((x ^ x >> half) * _U(factor)) & mask
+        return x ^ x >> half
 
+    def _salt(self, others: np.ndarray) -> np.ndarray:
+        """A number for each row of further ids."""
+        out = np.zeros(len(others), _U)
+        for column in others.T:
+            out = mix(out + column.astype(_U) + _U(1))
+        return out & _U((1 << self.bits) - 1)
 
-def sequences(key: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The rows of ids that ``keys`` was given."""
-    first = _unmix(key) ^ _salt(others)
-    return np.column_stack([first >> _U(32), first & _U(0xFFFFFFFF), others]).astype(np.int64)
+    def keys(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The key and the further ids of each row of ``ids``."""
+        head = np.zeros(len(ids), _U)
+        for column in ids[:, :self.packed].T:
+            head = head << _U(self.id_bits) | column.astype(_U)
+        others = ids[:, self.packed:].astype(np.uint32)
+        return self._permute(head ^ self._salt(others), _FACTORS), others
+
+    def sequences(self, key: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The rows of ids that ``keys`` was given."""
+        inverse = [pow(factor, -1, 1 << 64) for factor in _FACTORS[::-1]]
+        head = self._permute(key, inverse) ^ self._salt(others)
+        places = range(self.packed - 1, -1, -1)
+        ids = [head >> _U(self.id_bits * k) & _U((1 << self.id_bits) - 1) for k in places]
+        return np.column_stack([*ids, others]).astype(np.int64)
+
+
+def _bytes(numbers: np.ndarray, width: int) -> np.ndarray:
+    """The lowest ``width`` bytes of each number, as columns."""
+    return np.frombuffer(numbers.astype("<u8").tobytes(), np.uint8).reshape(-1, 8)[:, :width]
+
+
+def _numbers(columns: np.ndarray) -> np.ndarray:
+    whole = np.zeros((len(columns), 8), np.uint8)
+    whole[:, :columns.shape[1]] = columns
+    return whole.view("<u8").ravel()
 
 
 class Filter:
@@ -66,24 +97,23 @@ class Filter:
     def merged(filters: list[Filter]) -> Filter:
         return Filter(*(np.concatenate([getattr(f, name) for f in filters]) for name in ("key", "others", "count")))
 
-    def runs(self, bits: int) -> Iterator[tuple[int, bytes]]:
-        """Each quotient of ``bits`` (8 or more) that occurs, and its run: one plane per byte, so that they compress well."""
-        n = len(self.key)
-        parts = self.key.astype("<u8"), np.ascontiguousarray(self.others.astype("<u4")), self.count.astype("<u8")
-        key, others, count = (np.frombuffer(part.tobytes(), np.uint8).reshape(n, part.nbytes // max(n, 1)) for part in parts)
-        planes = np.concatenate([key[:, :7], others, count], axis=1)
-        quotient = (self.key >> _U(64 - bits)).astype(np.int64)
+    def runs(self, packing: Packing, bits: int) -> Iterator[tuple[int, bytes]]:
+        """Each quotient of ``bits`` bits that occurs, and its run: one plane per byte, so that they compress well."""
+        below = packing.bits - bits
+        planes = np.concatenate([_bytes(self.key & _U((1 << below) - 1), -(-below // 8)),
+                                 *(_bytes(column, -(-packing.id_bits // 8)) for column in self.others.T),
+                                 _bytes(self.count, 8)], axis=1)
+        quotient = (self.key >> _U(below)).astype(np.int64)
         edges = np.append(np.flatnonzero(np.diff(quotient, prepend=-1)), len(quotient))
         for start, end in zip(edges[:-1], edges[1:]):
             yield int(quotient[start]), planes[start:end].T.tobytes()
 
     @staticmethod
-    def of_run(quotient: int, bits: int, run: bytes, length: int) -> Filter:
-        """A run of sequences of ``length`` ids as a filter of its own."""
-        width = 7 + 4 * (length - 2) + 8
-        rows = np.frombuffer(run, np.uint8).reshape(width, -1).T
-        low = np.zeros((len(rows), 8), np.uint8)
-        low[:, :7] = rows[:, :7]
-        key = low.view("<u8").ravel() & _U((1 << 64 - bits) - 1) | _U(quotient << 64 - bits)
-        others = np.ascontiguousarray(rows[:, 7:-8]).view("<u4").reshape(len(rows), length - 2)
-        return Filter(key, others, np.ascontiguousarray(rows[:, -8:]).view("<u8").ravel().astype(np.int64))
+    def of_run(run: bytes, quotient: int, packing: Packing, bits: int) -> Filter:
+        """A run as a filter of its own."""
+        below = packing.bits - bits
+        rest, width, n_others = -(-below // 8), -(-packing.id_bits // 8), packing.length - packing.packed
+        rows = np.frombuffer(run, np.uint8).reshape(rest + width * n_others + 8, -1).T
+        others = [_numbers(rows[:, k:k + width]) for k in range(rest, rest + width * n_others, width)]
+        return Filter(_numbers(rows[:, :rest]) | _U(quotient << below),
+                      np.array(others, np.uint32).reshape(n_others, len(rows)).T, _numbers(rows[:, -8:]).astype(np.int64))

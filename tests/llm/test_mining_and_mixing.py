@@ -54,21 +54,22 @@ def test_collocations_of_one_phrase_in_every_task(spark):
     assert multiset(phrases.collocations(docs, min_count=3).collect()) == multiset(plain_collocations(rows, 3, 5, 2000))
 
 
-@settings(max_examples=50, deadline=None)
-@given(st.lists(st.tuples(*[st.integers(0, 2 ** 31 - 1)] * 2, st.integers(0, 2), st.integers(0, 2)), max_size=60),
-       st.integers(2, 4), st.integers(8, 23))
-def test_quotient_filters_lose_nothing(rows, length, bits):
+@settings(max_examples=80, deadline=None)
+@given(st.lists(st.tuples(*[st.integers(0, 2 ** 31 - 1)] * 2, *[st.integers(0, 2)] * 3), max_size=60),
+       st.integers(2, 5), st.integers(2, 31), st.integers(8, 23))
+def test_quotient_filters_lose_nothing(rows, length, id_bits, bits):
     """Filters of two shards, cut into runs and merged, hold every sequence with its exact count."""
-    rows = [row[:length] for row in rows + rows[:7]]
+    rows = [tuple(k % (1 << id_bits) for k in row[:length]) for row in rows + rows[:7]]
+    packing = quotient_filter.Packing(length, id_bits)
     shards = [np.array(part, np.int64).reshape(-1, length) for part in (rows[::2], rows[1::2])]
     runs = {}
     for shard in shards:
-        for quotient, run in quotient_filter.Filter(*quotient_filter.keys(shard), np.ones(len(shard), np.int64)).runs(bits):
-            runs.setdefault(quotient, []).append(quotient_filter.Filter.of_run(quotient, bits, run, length))
+        for quotient, run in quotient_filter.Filter(*packing.keys(shard), np.ones(len(shard), np.int64)).runs(packing, bits):
+            runs.setdefault(quotient, []).append(quotient_filter.Filter.of_run(run, quotient, packing, bits))
     found = Counter()
     for parts in runs.values():
         merged = quotient_filter.Filter.merged(parts)
-        ids = quotient_filter.sequences(merged.key, merged.others)
+        ids = packing.sequences(merged.key, merged.others)
         assert len({tuple(row) for row in ids.tolist()}) == len(ids)
         found.update(dict(zip(map(tuple, ids.tolist()), merged.count.tolist())))
     assert found == Counter(rows)
