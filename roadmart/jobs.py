@@ -23,7 +23,7 @@ from roadmart.session import work_dir
 from roadmart.sources.landed import load_sources, read_source, read_table, source_path
 from roadmart.sources.sinks import CsvSink, ParquetSink
 from roadmart.sources.topics import message_stream
-from roadmart.streaming import congestion, feed, loads
+from roadmart.streaming import congestion, feed, loads, producer
 from roadmart.streaming.sinks import BatchTable, day_of, insert_only, month_of
 
 
@@ -443,8 +443,29 @@ def feed_incremental_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_poll_publish(spark: SparkSession, root: str) -> DataFrame:
-    """The feed producer's published messages: new readings as JSON objects."""
-    return feed.published_messages(feed.incremental_readings(_polls(spark, root)))
+    """Run the feed producer over all polls: one JSON message for each new reading."""
+    work = work_dir(spark, "producer")
+    producer.land_snapshots(_polls(spark, root), f"{work}/snapshots")
+    loads.finish(producer.publish(spark, f"{work}/snapshots", f"{work}/topic", f"{work}/published"))
+    return producer.published_readings(spark, f"{work}/topic")
+
+
+def live_feed_to_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Poll the feed, publish its new readings, and load them from the topic into the congestion fact."""
+    work = work_dir(spark, "live-feed")
+    producer.land_snapshots(_polls(spark, root), f"{work}/snapshots")
+    loads.finish(producer.publish(spark, f"{work}/snapshots", f"{work}/topic", f"{work}/published"))
+    loads.finish(loads.load_first_published(producer.published_stream(spark, f"{work}/topic"), f"{work}/f_congestion",
+                                            f"{work}/rejects", f"{work}/loaded"))
+    return loads.read_first_published(spark, f"{work}/f_congestion")
+
+
+def stream_congestion_load_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Load the congestion fact from a topic of several partitions; the copy published first wins."""
+    work = work_dir(spark, "partitions-load")
+    topic = message_stream(spark, source_path(root, "feed_partitions"))
+    loads.finish(loads.load_first_published(topic, f"{work}/f_congestion", f"{work}/rejects", f"{work}/checkpoint"))
+    return loads.read_first_published(spark, f"{work}/f_congestion")
 
 
 def feed_segment_freshness(spark: SparkSession, root: str) -> DataFrame:

@@ -54,15 +54,3 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
         "key", "value", "topic", "partition", "offset", "CAST(timestamp AS TIMESTAMP_NTZ) AS timestamp",
         "timestampType AS timestamp_type")
 
-
-def publish_messages(df: DataFrame, target: str, servers: str | None = None, topic: str | None = None) -> None:
-    """Publish rows holding a ``value`` text column as unkeyed messages.
-
-    With ``servers`` and ``topic`` the rows go to the message bus; otherwise they
-    are appended as Parquet files under ``target``.
-    """
-    if servers and topic:
-        df.selectExpr("CAST(value AS BINARY) AS value").write.format("kafka").option(
-            "kafka.bootstrap.servers", servers).option("topic", topic).save()
-    else:
-        df.write.mode("append").parquet(target)

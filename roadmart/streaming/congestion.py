@@ -13,20 +13,20 @@ from roadmart.schemas import F_CONGESTION
 POSITION = ["partition", "offset"]
 
 
-def live_rows(messages: DataFrame) -> DataFrame:
-    """Every message decoded into congestion columns, with its position, text and a corrupt flag.
+def live_rows(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every message decoded into congestion columns, with its position, text, a corrupt flag and the columns to ``keep``.
 
     Fields are read as text and cast leniently: a segment id or speed that is not
     an integer and an unreadable update time become NULL.  No speed filter is
     applied (-1 stays) and the bus and message counts are NULL.  Works on batch
     and streaming DataFrames alike.
     """
-    decoded = decode_feed(messages, keep=("partition", "offset", "value")).withColumn(
+    decoded = decode_feed(messages, keep=("partition", "offset", "value", *keep)).withColumn(
         "_ts", parse_timestamp(F.col("_last_updt"), FEED_TIME))
     none = F.lit(None).cast("int")
     rows = congestion_rows(F.col("segmentid").try_cast("bigint"), F.col("_ts"), F.col("_traffic").try_cast("int"),
                            none, none)
-    return decoded.select(*POSITION, F.col("value").cast("string").alias("value"), "is_corrupt", *rows)
+    return decoded.select(*POSITION, *keep, F.col("value").cast("string").alias("value"), "is_corrupt", *rows)
 
 
 def live_congestion_fact(messages: DataFrame) -> DataFrame:

@@ -7,12 +7,9 @@ event time as its cursor: a reading is published at the first poll that
 contains it unless it is more than the lateness allowance older than the
 newest reading seen in earlier polls.
 
-Two forms are given.  ``incremental_readings`` computes the published readings
-for a whole history of polls at once (exact for any number of polls; the only
-single-task step is a running maximum over one row per poll).
-``incremental_readings_stream`` runs the same rule continuously on a stream of
-polls with an event-time watermark and watermark-bounded deduplication, so the
-cursor lives in the stream's checkpoint and survives restarts.
+``incremental_readings`` computes the published readings for a whole history of
+polls at once (the only single-task step is a running maximum over one row per
+poll).  ``roadmart.streaming.producer`` runs the same rule continuously.
 """
 
 from __future__ import annotations
@@ -20,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadmart.functions.messages import encode_json
 from roadmart.functions.temporal import FEED_TIME, parse_timestamp
 from roadmart.operators.relational import asc_nulls_last, keep_one_per_key, top_n_per_group
 from roadmart.operators.sequence import epoch_micros
@@ -48,16 +44,25 @@ def latest_per_poll(polls: DataFrame, n: int = 10_000) -> DataFrame:
     return top_n_per_group(polls, ["poll_id"], order, n).withColumn("rank", F.col("rank").cast("int"))
 
 
+def poll_cursors(rows: DataFrame) -> DataFrame:
+    """``poll_id, cursor``: the newest ``last_updt`` of all polls before each one, NULL for the first."""
+    newest = rows.groupBy("poll_id").agg(F.max("last_updt").alias("_newest"))
+    earlier = Window.orderBy("poll_id").rowsBetween(Window.unboundedPreceding, -1)
+    return newest.select("poll_id", F.max("_newest").over(earlier).alias("cursor"))
+
+
+def in_time(lateness_seconds: int = LATENESS_SECONDS) -> F.Column:
+    """Whether ``last_updt`` is at most the allowance older than ``cursor``."""
+    allowance = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_seconds))
+    return F.col("cursor").isNull() | (F.col("last_updt") >= F.col("cursor") - allowance)
+
+
 def incremental_readings(polls: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Readings as first published: ``segmentid, last_updt, first_poll_id`` plus the feed fields."""
     rows = polls.withColumn("last_updt", update_time()).where(F.col("last_updt").isNotNull())
     first = rows.groupBy("segmentid", "last_updt").agg(F.min("poll_id").alias("first_poll_id"))
-    newest = rows.groupBy("poll_id").agg(F.max("last_updt").alias("_newest"))
-    earlier = Window.orderBy("poll_id").rowsBetween(Window.unboundedPreceding, -1)
-    cursors = newest.select(F.col("poll_id").alias("first_poll_id"), F.max("_newest").over(earlier).alias("_cursor"))
-    allowance = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_seconds))
-    kept = first.join(cursors, "first_poll_id").where(
-        F.col("_cursor").isNull() | (F.col("last_updt") >= F.col("_cursor") - allowance))
+    cursors = poll_cursors(rows).withColumnRenamed("poll_id", "first_poll_id")
+    kept = first.join(cursors, "first_poll_id").where(in_time(lateness_seconds))
     fields = rows.select(F.col("poll_id").alias("first_poll_id"), "segmentid", "last_updt", *FEED_FIELDS[1:])
     candidates = kept.select("first_poll_id", "segmentid", "last_updt").join(
         fields, ["first_poll_id", "segmentid", "last_updt"])
@@ -67,24 +72,6 @@ def incremental_readings(polls: DataFrame, lateness_seconds: int = LATENESS_SECO
     return chosen.select("segmentid", "last_updt", "first_poll_id", *FEED_FIELDS[1:])
 
 
-def incremental_readings_stream(poll_stream: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """The same rule on a stream of polls (one poll per micro-batch for exact poll order)."""
-    rows = poll_stream.withColumn("last_updt", update_time()).where(F.col("last_updt").isNotNull())
-    return (
-        rows.withColumn("_event", F.col("last_updt").cast("timestamp"))
-        .withWatermark("_event", lateness)
-        .dropDuplicatesWithinWatermark(["segmentid", "last_updt"])
-        .drop("_event")
-        .withColumnRenamed("poll_id", "first_poll_id")
-    )
-
-
-def published_messages(readings: DataFrame) -> DataFrame:
-    """One message per published reading: its fields as one JSON object, NULL fields left out."""
-    return readings.select(
-        "segmentid", "last_updt", F.col("first_poll_id").alias("poll_id"), encode_json(*FEED_FIELDS).alias("value"))
-
-
 def segment_freshness(polls: DataFrame) -> DataFrame:
     """Per segment: polls containing it, its newest update time and how stale that is at the last poll."""
     last_poll = polls.agg(F.max("polled_at")).scalar()

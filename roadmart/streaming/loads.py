@@ -11,9 +11,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadmart.functions.messages import decode_envelope
+from roadmart.operators.relational import asc_nulls_last, keep_one_per_key
 from roadmart.schemas import F_CONGESTION, struct
 from roadmart.streaming.congestion import congestion_rejects, first_in_topic, live_rows
 from roadmart.streaming.sinks import BatchTable, day_of, insert_only
@@ -30,6 +32,7 @@ WINDOW_PARTIALS = struct(
 SEGMENT_STATE = struct(
     "segment_id bigint, timestamp timestamp_ntz, speed int, messages bigint, partition int, offset bigint"
 )
+COPIES = T.StructType([*F_CONGESTION.schema, *struct("partition int, offset bigint, published_at timestamp_ntz")])
 LATENESS_SECONDS = 3600
 
 
@@ -93,6 +96,39 @@ def load_congestion(stream: DataFrame, target: str, quarantine: str, checkpoint:
     return start(stream, _dedup_handler(table, rejects, ["record_id"], None), checkpoint, **trigger)
 
 
+def load_first_published(stream: DataFrame, target: str, quarantine: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Load a topic of several partitions so that the copy of a record that was published first wins.
+
+    Partitions are read ahead of each other, so that copy may arrive after others.  Each batch therefore
+    adds its first copy for every record and partition, and ``read_first_published`` picks the winner among
+    them.  The outcome depends neither on how messages are cut into batches nor on messages read again.
+    Rejected messages go to ``quarantine``.
+    """
+    table, rejects = BatchTable(target, COPIES, day_of()), BatchTable(quarantine, REJECTS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        messages = batch.withColumn("published_at", F.col("timestamp").cast("timestamp_ntz"))
+        rows = live_rows(messages, keep=("published_at",)).persist()
+        try:
+            rejects.write(congestion_rejects(rows), batch_id)
+            table.write(_first_in_partition(rows.where(F.col("record_id").isNotNull())), batch_id)
+        finally:
+            rows.unpersist()
+
+    return start(stream, handle, checkpoint, **trigger)
+
+
+def _first_in_partition(copies: DataFrame) -> DataFrame:
+    """One copy of each record and partition: the lowest offset, then the earliest reading and the lowest speed."""
+    return keep_one_per_key(copies, ["record_id", "partition"], asc_nulls_last("offset", "timestamp", "speed"))
+
+
+def read_first_published(spark: SparkSession, target: str) -> DataFrame:
+    """The loaded congestion fact: of each record the first copies of its partitions, and of these the earliest published."""
+    first = _first_in_partition(BatchTable(target, COPIES, day_of()).read(spark))
+    return keep_one_per_key(first, ["record_id"], asc_nulls_last("published_at", "partition")).select(*F_CONGESTION.columns)
+
+
 def load_congestion_jdbc(stream: DataFrame, sink, table: str, quarantine: str, checkpoint: str,
                          **trigger) -> StreamingQuery:
     """Append each new reading of the topic once to a database table keyed by record id.

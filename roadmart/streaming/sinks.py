@@ -34,6 +34,7 @@ class BatchTable:
     """
 
     PART = "_part"
+    FILES = 32
     NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
     def __init__(self, path: str, schema: T.StructType, partition: Callable[[], Column] | None = None):
@@ -123,11 +124,11 @@ class BatchTable:
         return None
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Replace this batch's folders with ``df`` (one file group per partition value)."""
+        """Replace this batch's folders with ``df``; a partition's rows go to up to ``FILES`` tasks."""
         out = df.select(*self.schema.names)
         if self.partition:
             (out.withColumn(self.PART, self.partition()).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-             .repartition(self.PART)
+             .repartition(self.PART, F.pmod(F.xxhash64(*self.schema.names), F.lit(self.FILES)))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(self.PART, BATCH).parquet(self.path))
         else:

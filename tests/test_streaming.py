@@ -1,12 +1,13 @@
 """Streaming loads: restarts, replays and batch boundaries do not change results."""
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
 
-from roadmart.schemas import F_CONGESTION, FEED_POLLS
-from roadmart.sources.topics import file_stream, message_stream
-from roadmart.streaming import congestion, feed, loads
+from roadmart.schemas import F_CONGESTION, MESSAGE
+from roadmart.sources.topics import message_stream
+from roadmart.streaming import congestion, feed, loads, producer
 from roadmart.streaming.sinks import BatchTable, day_of
 from tests.support import canonical, data_dir
 
@@ -100,25 +101,47 @@ def test_stateful_streams_do_not_depend_on_batch_boundaries(spark, tmp_path):
     assert sum(results["one"][1].values()) > 0
 
 
-def test_streaming_producer_matches_batch_rule(spark, tmp_path):
-    polls = spark.read.parquet(os.path.join(data_dir(FOLDER), "feed_polls.parquet")).where(F.col("poll_id") <= 14)
-    landing = _landing(tmp_path, "polls")
-    for (poll_id,) in sorted(polls.select("poll_id").distinct().collect()):
-        polls.where(F.col("poll_id") == poll_id).coalesce(1).write.parquet(os.path.join(landing, f"p{poll_id:05d}"))
-    files = sorted(os.path.join(root, f) for root, _, names in os.walk(landing) for f in names
-                   if f.endswith(".parquet"))
-    flat = _landing(tmp_path, "flat")
-    for i, f in enumerate(files):
-        os.link(f, os.path.join(flat, f"poll-{i:05d}.parquet"))
-        os.utime(os.path.join(flat, f"poll-{i:05d}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
-    stream = feed.incremental_readings_stream(file_stream(spark, flat, FEED_POLLS, max_files_per_trigger=1))
-    out = str(tmp_path / "published")
-    q = (stream.select("segmentid", "last_updt", "first_poll_id", "_traffic").writeStream.format("parquet")
-         .option("path", out).option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
-    loads.finish(q)
-    got = spark.read.parquet(out)
-    want = feed.incremental_readings(polls).select("segmentid", "last_updt", "first_poll_id", "_traffic")
-    assert canonical(got.collect()) == canonical(want.collect())
+def _live_feed(spark, work, polls, landings, files):
+    """Run both halves of the live feed after each landing, as if they had been stopped in between."""
+    for low, high in landings:
+        producer.land_snapshots(polls.where(F.col("poll_id").between(low, high)), f"{work}/snapshots")
+        loads.finish(producer.publish(spark, f"{work}/snapshots", f"{work}/topic", f"{work}/published", files))
+        if low % 2:  # the consumer misses some rounds
+            continue
+        loads.finish(loads.load_first_published(producer.published_stream(spark, f"{work}/topic", files), f"{work}/fact",
+                                                f"{work}/rejects", f"{work}/loaded"))
+    return (canonical(producer.published_readings(spark, f"{work}/topic").select("segmentid", "last_updt", "poll_id").collect()),
+            canonical(loads.read_first_published(spark, f"{work}/fact").collect()))
+
+
+def test_live_feed_survives_restarts_of_both_halves(spark, tmp_path):
+    polls = spark.read.parquet(os.path.join(data_dir(FOLDER), "feed_polls.parquet")).where("poll_id <= 60").cache()
+    at_once = _live_feed(spark, str(tmp_path / "once"), polls, [(0, 60)], None)
+    cut = _live_feed(spark, str(tmp_path / "cut"), polls, [(0, 1), (2, 20), (21, 22), (23, 40), (42, 60)], 1)
+    late = polls.where("poll_id = 41")
+    assert late.count() and cut != at_once  # the second run has skipped a poll
+    whole = _live_feed(spark, str(tmp_path / "whole"), polls, [(0, 1), (2, 20), (21, 41), (42, 60)], 2)
+    assert whole == at_once
+    want = feed.incremental_readings(polls).select("segmentid", "last_updt", "first_poll_id")
+    assert at_once[0] == canonical(want.collect()) and sum(at_once[1].values()) > 50
+
+
+def test_a_copy_published_earlier_replaces_the_loaded_one(spark, tmp_path):
+    """Made-up messages: the winner arrives last, from a partition that was read late."""
+    def message(partition, offset, minute, speed, at="10:20:30.0"):
+        value = '{"segmentid":"7","_last_updt":"2024-12-30 %s","_traffic":"%d"}' % (at, speed)
+        return (None, value.encode(), "t", partition, offset, datetime.datetime(2024, 12, 30, 10, minute), 0)
+
+    first = [message(0, 5, 30, 1), message(0, 9, 20, 2)]  # offset decides within a partition, not the time
+    second = [message(1, 0, 25, 3), message(1, 1, 21, 4), message(2, 0, 25, 5, "10:20:59.5")]
+    orders = [[first, second], [second, first], [first + second], [second, first, first]]
+    for k, batches in enumerate(orders):
+        work = str(tmp_path / str(k))
+        for rows in batches:
+            spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(f"{work}/topic")
+            loads.finish(loads.load_first_published(message_stream(spark, f"{work}/topic"), f"{work}/fact", f"{work}/rejects",
+                                                    f"{work}/checkpoint"))
+        assert [r.speed for r in loads.read_first_published(spark, f"{work}/fact").collect()] == [3], k
 
 
 class ParquetStandIn:
