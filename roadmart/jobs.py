@@ -18,10 +18,11 @@ from roadmart.plans import facts
 from roadmart.plans import mart
 from roadmart.plans import models
 from roadmart.plans import reports
-from roadmart.schemas import F_CONGESTION
+from roadmart.plans.mart_store import MartStore
+from roadmart.schemas import F_CONGESTION, MART_TABLES
 from roadmart.session import work_dir
 from roadmart.sources.landed import load_sources, read_source, read_table, source_path
-from roadmart.sources.sinks import CsvSink, ParquetSink
+from roadmart.sources.sinks import CsvSink
 from roadmart.sources.topics import message_stream
 from roadmart.streaming import congestion, feed, loads, producer
 from roadmart.streaming.sinks import BatchTable, day_of, insert_only, month_of
@@ -485,15 +486,19 @@ def load_raw_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Build, audit and fully refresh the eight mart tables; row counts read back."""
-    sink = ParquetSink(work_dir(spark, "mart"))
-    return mart.refresh(spark, _mart(spark, root), sink)
+    """Build the eight mart tables, bring the stored mart up to date, and count the rows it then has."""
+    store = MartStore(spark)
+    store.refresh(_mart(spark, root))
+    return mart.row_counts({name: store.read(name) for name in MART_TABLES})
 
 
 def mart_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """Export the eight mart tables as headerless CSV; row counts read back."""
-    sink = CsvSink(work_dir(spark, "mart-csv"))
-    return mart.refresh(spark, _mart(spark, root), sink, audit=False)
+    """Bring the stored mart up to date and export its tables as headerless CSV; row counts read back."""
+    store, sink = MartStore(spark), CsvSink(work_dir(spark, "mart-csv"))
+    store.refresh(_mart(spark, root))
+    for name in MART_TABLES:
+        sink.write(store.read(name), name)
+    return mart.row_counts({name: sink.read(spark, name, table.schema) for name, table in MART_TABLES.items()})
 
 
 def mart_constraint_audit(spark: SparkSession, root: str) -> DataFrame:

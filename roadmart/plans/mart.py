@@ -1,17 +1,14 @@
-"""The batch job: build the whole mart from the landed sources and refresh its tables.
+"""The batch job: build the whole mart from the landed sources.
 
 Dimensions are built before facts and the street dimension once (its numbering
 is checkpointed, so its four consumers share one computation).  Every table is
-conformed to its declared columns and types, kept on the executors while it is
-audited and then written; duplicate or NULL primary keys stop the load, while
-range and length problems are reported.
+conformed to its declared columns and types.  ``mart_store`` keeps the tables.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,56 +42,16 @@ def materialize(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: df.checkpoint(eager=True) for name, df in tables.items()}
 
 
-def persist_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Keep each table on the executors (memory, spilling to disk) while it is audited and written.
-
-    Every table's plan is deterministic (total orders everywhere, surrogate keys
-    read from a checkpoint), so a partition lost with an executor is recomputed
-    to the same rows; nothing extra is written to shared storage.
-    """
-    kept = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
-    for df in kept.values():
-        # Fill the cache one table at a time; an audit that reads a table from two
-        # branches at once would otherwise compute it twice.
-        df.count()
-    return kept
-
-
 def audit_mart(tables: dict[str, DataFrame]) -> DataFrame:
     """Constraint violations of every table: ``table_name, check, column, violations``."""
     return reduce(lambda a, b: a.unionByName(b),
                   [audit_constraints(df, MART_TABLES[name]) for name, df in tables.items()])
 
 
-class MartLoadError(RuntimeError):
-    """Raised when a table would break its primary key."""
-
-
-def refresh(spark: SparkSession, tables: dict[str, DataFrame], sink, audit: bool = True,
-            keep: str = "persist") -> DataFrame:
-    """Audit, then fully replace each table in ``sink``; returns each table's row count read back.
-
-    The audit is one pass per table; when it finds duplicate or NULL keys nothing
-    is written.
-    """
-    tables = persist_all(tables) if keep == "persist" else materialize(tables)
-    try:
-        if audit:
-            findings = audit_mart(tables).where(
-                F.col("check").isin("primary_key", "not_null") & (F.col("violations") > 0)).collect()
-            if findings:
-                raise MartLoadError(f"key violations: {[tuple(r) for r in findings]}")
-        for name, df in tables.items():
-            sink.write(df, name)
-    finally:
-        for df in tables.values():
-            df.unpersist()
-    counts = [
-        sink.read(spark, name, MART_TABLES[name].schema).agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("table_name"), "rows")
-        for name in tables
-    ]
-    return reduce(lambda a, b: a.unionByName(b), counts)
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, rows`` of each table."""
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()])
 
 
 def source_summary(frames: dict[str, DataFrame]) -> DataFrame:

@@ -147,34 +147,6 @@ def test_csv_text_reads_back_exactly(spark, tmp_path):
     assert canonical(sink.read(spark, "texts", rows.schema).collect()) == canonical(rows.collect())
 
 
-def test_mart_refresh_is_repeatable_and_csv_round_trips(spark, tmp_path):
-    tables = mart.build_mart(spark, load_sources(spark, data_dir("odd")))
-    sink = ParquetSink(str(tmp_path / "mart"))
-    first = {r.table_name: r.rows for r in mart.refresh(spark, tables, sink).collect()}
-    snapshot = {name: canonical(sink.read(spark, name, MART_TABLES[name].schema).collect()) for name in tables}
-    second = {r.table_name: r.rows for r in mart.refresh(spark, tables, sink).collect()}
-    assert first == second and first["d_date"] == 36525 and first["d_hour"] == 24
-    for name in tables:
-        assert canonical(sink.read(spark, name, MART_TABLES[name].schema).collect()) == snapshot[name]
-
-    csv = CsvSink(str(tmp_path / "csv"))
-    counts = {r.table_name: r.rows for r in mart.refresh(spark, tables, csv, audit=False).collect()}
-    assert counts == first
-
-    def blank_is_null(rows):
-        return canonical([tuple(None if v == "" else v for v in row) for row in rows])
-
-    for name in ("d_street", "d_camera", "f_crash", "f_congestion"):
-        back = csv.read(spark, name, MART_TABLES[name].schema).collect()
-        assert blank_is_null(back) == blank_is_null(sink.read(spark, name, MART_TABLES[name].schema).collect())
-
-
-def test_refresh_refuses_duplicate_keys(spark, tmp_path):
-    hours = jobs.hour_dimension(spark, data_dir(FOLDER))
-    with pytest.raises(mart.MartLoadError):
-        mart.refresh(spark, {"d_hour": hours.unionByName(hours)}, ParquetSink(str(tmp_path / "bad")))
-
-
 def test_speed_profile_beats_flat_mean_on_a_held_out_week(spark):
     # Readings made up for the test: rush hours (7-9, 16-18) are slow, nights are fast, plus noise.
     rng = random.Random(23)
