@@ -10,7 +10,8 @@ Values that do not fit their declared type become NULL; no row is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadmart.operators.quality import conform_to_contract
@@ -26,19 +27,24 @@ def source_path(root: str, name: str, fmt: str = "parquet") -> str:
     raise ValueError(f"unknown source format {fmt!r}")
 
 
+#: Text comes back as it was written: outer spaces stay, a quote is doubled, and a quoted value may hold
+#: line breaks.  Files with such values can't be split, so large extracts should come as folders of files.
+EXACT_TEXT = {"escape": '"', "multiLine": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Headered CSV bound to ``schema`` by position; bad fields become NULL."""
-    return spark.read.csv(path, schema=schema, header=True, mode="PERMISSIVE", enforceSchema=True)
+    return spark.read.csv(path, schema=schema, header=True, mode="PERMISSIVE", enforceSchema=True, **EXACT_TEXT)
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV with names from the header and types inferred from the data (an extra pass)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.csv(path, header=True, inferSchema=True, **EXACT_TEXT)
 
 
 def csv_scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV with every column read as text, for binding by name afterwards."""
-    return spark.read.csv(path, header=True, inferSchema=False)
+    return spark.read.csv(path, header=True, inferSchema=False, **EXACT_TEXT)
 
 
 def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -64,6 +70,28 @@ def load_sources(spark: SparkSession, root: str, fmt: str = "parquet",
     return frames
 
 
+def ingest(spark: SparkSession, root: str, target: str, fmt: str = "csv", names: tuple[str, ...] = tuple(SOURCE_SCHEMAS)) -> DataFrame:
+    """Store each named extract as a typed Parquet table under ``target``, and profile what was read.
+
+    One row per source and column: ``rows`` read, ``filled`` values (neither NULL nor empty) and, for text,
+    the number of characters in ``chars``.  Compared with the same figures of the sender, they show that
+    nothing was lost.  They are counted while the table is written, so each extract is read once.
+    """
+    profile = []
+    for name in names:
+        df, seen = read_source(spark, root, name, fmt), Observation()
+        texts = {f.name for f in df.schema if isinstance(f.dataType, T.StringType)}
+        counts = [F.count(F.lit(1)).alias("rows")]
+        for column in df.columns:
+            filled = F.col(column).isNotNull() & (F.col(column) != "" if column in texts else F.lit(True))
+            counts.append(F.count_if(filled).alias(f"filled_{column}"))
+            if column in texts:
+                counts.append(F.coalesce(F.sum(F.length(column)), F.lit(0)).alias(f"chars_{column}"))
+        df.observe(seen, *counts).write.parquet(source_path(target, name))
+        profile += [(name, column, seen.get["rows"], seen.get[f"filled_{column}"], seen.get.get(f"chars_{column}")) for column in df.columns]
+    return spark.createDataFrame(profile, "source string, column string, rows bigint, filled bigint, chars bigint")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A Parquet table ``<root>/<name>.parquet`` as it is (message topics, feed snapshots)."""
     return spark.read.parquet(source_path(root, name, "parquet"))
