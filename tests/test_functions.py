@@ -162,3 +162,22 @@ def test_feed_message_is_one_strict_json_object(spark):
     rows = spark.createDataFrame([(k, bytearray(t.encode())) for k, t in enumerate(texts)], "n int, value binary")
     got = {r.n: (r.segmentid, r.is_corrupt) for r in decode_feed(rows, keep=("n",)).collect()}
     assert got == {0: ("7", False), **{k: (None, True) for k in range(1, 5)}}
+
+
+def test_json_values_stay_as_written(spark):
+    """Made-up messages: numbers and literals keep their text, and text around the one object is an error."""
+    good = {
+        '{"segmentid":1.50,"street":1e2,"_traffic":-12345678901234567890.123,"_length":true,"_comments":null}':
+            ("1.50", "1e2", "-12345678901234567890.123", "true", None),
+        ' { "segmentid" : 0 , "street" : "1.50, \\"2\\": 3 ,\\\\" , "_traffic":"a\\u0041","x":[1,{"y":2}]}\n':
+            ("0", '1.50, "2": 3 ,\\', "aA", None, None),
+        '{"segmentid":"7","street":{"a":1.50,"b":[true,"c"]},"long":"%s"}' % ('ä\\"' * 20000): ("7", '{"a":1.50,"b":[true,"c"]}', None, None, None),
+    }
+    bad = ['{"segmentid":1}],[{"segmentid":2}', '{"segmentid":1},"end":1}', '{"segmentid":1},{"segmentid":2}', '{"segmentid":01}',
+           '{"segmentid":1.}', '{"segmentid":tru}', '{1:2}', '{"segmentid":1}}', '[{"segmentid":1}]', '{"segmentid":"\x01"}', "{'segmentid':1}"]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "value string")
+    got = {r.value: r for r in decode_feed(rows, keep=("value",)).collect()}
+    for text, want in good.items():
+        r = got[text]
+        assert (r.segmentid, r.street, r._traffic, r._length, r._comments) == want and not r.is_corrupt
+    assert all(got[text].is_corrupt and got[text].segmentid is None for text in bad), [t for t in bad if not got[t].is_corrupt]
