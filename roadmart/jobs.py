@@ -383,14 +383,13 @@ def stream_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
     query = loads.dedup_readings(message_stream(spark, _message_path(root)), f"{work}/readings",
                                  f"{work}/checkpoint")
     loads.finish(query)
-    return BatchTable(f"{work}/readings", loads.READINGS, day_of()).read(spark)
+    return loads.read_readings(spark, f"{work}/readings")
 
 
 def stream_windowed_segment_speed(spark: SparkSession, root: str) -> DataFrame:
     """Stream ten-minute speed windows per segment with a one-hour lateness bound."""
     work = work_dir(spark, "windowed-speed")
-    query = loads.windowed_speed(message_stream(spark, _message_path(root)), f"{work}/readings",
-                                 f"{work}/windows", f"{work}/checkpoint")
+    query = loads.windowed_speed(message_stream(spark, _message_path(root)), f"{work}/windows", f"{work}/checkpoint")
     loads.finish(query)
     return loads.read_windowed_speed(spark, f"{work}/windows")
 
@@ -501,6 +500,11 @@ def mart_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return mart.row_counts({name: sink.read(spark, name, table.schema) for name, table in MART_TABLES.items()})
 
 
+def mart_load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Account for every source row of the three facts."""
+    return audits.load_reconciliation(*[_src(spark, root, name) for name in ("redlight_cam", "speed_cam", "traffic_hist", "crashes")])
+
+
 def mart_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
     """Constraint violations of every mart table against its declared definition."""
     return mart.audit_mart(mart.materialize(_mart(spark, root)))

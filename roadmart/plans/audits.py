@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.functions.temporal import parse_date
 from roadmart.operators.lookup import prefix_candidates, substring_candidates, theta_matches
 from roadmart.operators.quality import audit_ambiguous, audit_unmatched, audit_variants, key_audit
 from roadmart.operators.relational import bounded_broadcast, repeated_keys, tag_and_pad
+from roadmart.plans.facts import congestion_fact
 
 
 def blank_suffix_streets(streets: DataFrame) -> DataFrame:
@@ -144,3 +145,31 @@ def distinct_camera_count(redlight: DataFrame, speed: DataFrame) -> DataFrame:
 def repeated_camera_keys(staged: DataFrame) -> DataFrame:
     """Camera ids with two or more staged rows."""
     return repeated_keys(staged, "camera_id")
+
+
+def load_account(source: DataFrame, name: str, key: list[str], left_out: Column | None = None) -> DataFrame:
+    """What became of a source's rows on the way into a fact: ``source, outcome, rows``.
+
+    ``left_out`` names why a row can't be loaded, and is NULL for one that can.  Of these, one per ``key``
+    (NULL equals NULL) is ``loaded`` and the others are ``duplicate``.
+    """
+    reason = F.lit(None).cast("string") if left_out is None else left_out
+    rows = source.select(reason.alias("reason"), *key)
+    # Rows that were left out need no key, so they are counted before they move.
+    per_key = rows.groupBy("reason", *[F.when(F.col("reason").isNull(), F.col(k)).alias(k) for k in key]).agg(
+        F.count(F.lit(1)).alias("n"))
+    counts = per_key.groupBy("reason").agg(F.count(F.lit(1)).alias("keys"), F.sum("n").alias("n"))
+    outcomes = F.when(F.col("reason").isNotNull(), F.array(F.struct(F.col("reason").alias("outcome"), F.col("n").alias("rows")))).otherwise(
+        F.array(F.struct(F.lit("loaded").alias("outcome"), F.col("keys").alias("rows")),
+                F.struct(F.lit("duplicate").alias("outcome"), (F.col("n") - F.col("keys")).alias("rows"))))
+    return counts.select(F.lit(name).alias("source"), F.inline(outcomes)).where("rows > 0")
+
+
+def load_reconciliation(redlight: DataFrame, speed: DataFrame, history: DataFrame, crashes: DataFrame) -> DataFrame:
+    """Every row of the facts' sources accounted for: loaded, a duplicate, or left out and why."""
+    readings = congestion_fact(history, drop_missing=False)
+    no_speed = F.when(F.coalesce(F.col("speed") <= -1, F.lit(True)), "no_speed").when(F.col("record_id").isNull(), "no_record_id")
+    violation = ["camera_id", "violation_date_mmddyyyy", "violations"]
+    return reduce(DataFrame.unionByName, [
+        load_account(readings, "traffic_hist", ["record_id"], no_speed), load_account(redlight, "redlight_cam", violation),
+        load_account(speed, "speed_cam", violation), load_account(crashes, "crashes", ["crash_record_id"])])

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadmart.functions.messages import decode_envelope
 from roadmart.operators.relational import asc_nulls_last, keep_one_per_key
+from roadmart.operators.sequence import epoch_micros
 from roadmart.schemas import F_CONGESTION, struct
 from roadmart.streaming.congestion import congestion_rejects, first_in_topic, live_rows
 from roadmart.streaming.sinks import BatchTable, day_of, insert_only
@@ -25,21 +26,23 @@ READINGS = struct(
     "record_id string, segment_id bigint, timestamp timestamp_ntz, gmtts_str string, speed int, "
     "date_key int, hour_key int"
 )
-WINDOW_PARTIALS = struct(
+FIRST_COPIES = T.StructType([*READINGS, *struct("partition int, offset bigint")])
+WINDOWS = struct(
     "segment_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, readings bigint, valid bigint, "
-    "speed_sum bigint, day int"
+    "speed_sum bigint, messages bigint, day int"
 )
 SEGMENT_STATE = struct(
     "segment_id bigint, timestamp timestamp_ntz, speed int, messages bigint, partition int, offset bigint"
 )
 COPIES = T.StructType([*F_CONGESTION.schema, *struct("partition int, offset bigint, published_at timestamp_ntz")])
-LATENESS_SECONDS = 3600
+LATENESS = "1 hour"
 
 
 def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-          available_now: bool = True, processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+          available_now: bool = True, processing_time: str | None = None, name: str | None = None,
+          output_mode: str = "append") -> StreamingQuery:
     """Start a ``foreachBatch`` query with a checkpoint; by default it processes what is available and stops."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handler).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if processing_time:
@@ -56,44 +59,25 @@ def finish(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _dedup_handler(target: BatchTable, quarantine: BatchTable | None, key: list[str],
-                   lateness_seconds: int | None) -> Callable[[DataFrame, int], list]:
-    """Insert each new keyed reading once: first in topic order within the batch, and
-    only if no earlier batch loaded its key.  With a lateness bound, readings older
-    than the greatest time of earlier batches minus the bound are dropped."""
+def load_congestion(stream: DataFrame, target: str, quarantine: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Load each new reading of the topic once into the congestion fact, keyed by record id.
+
+    Of several copies the first in topic order counts, unless an earlier batch loaded its record.
+    Rejected messages go to ``quarantine``; the fact is partitioned by day key.
+    """
+    table, rejects = BatchTable(target, F_CONGESTION.schema, day_of()), BatchTable(quarantine, REJECTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = live_rows(batch).persist()
         try:
-            if quarantine is not None:
-                quarantine.write(congestion_rejects(rows), batch_id)
-            good = rows.where(F.col("record_id").isNotNull() & F.col("segment_id").isNotNull()
-                              & F.col("timestamp").isNotNull())
-            if lateness_seconds is not None:
-                seen = target.max_before(spark, batch_id, "timestamp")
-                if seen is not None:
-                    limit = F.lit(seen) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_seconds))
-                    good = good.where(F.col("timestamp") >= limit)
-            first = first_in_topic(good, key)
-            parts = target.parts_of(first)
-            fresh = insert_only(first, target.before(spark, batch_id, parts), key)
-            target.write(fresh, batch_id)
-            return parts
+            rejects.write(congestion_rejects(rows), batch_id)
+            first = first_in_topic(rows.where(F.col("record_id").isNotNull()), ["record_id"])
+            loaded = table.before(batch.sparkSession, batch_id, table.parts_of(first))
+            table.write(insert_only(first, loaded, ["record_id"]), batch_id)
         finally:
             rows.unpersist()
 
-    return handle
-
-
-def load_congestion(stream: DataFrame, target: str, quarantine: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Load each new reading of the topic once into the congestion fact, keyed by record id.
-
-    Rejected messages go to ``quarantine``; the fact is partitioned by day key.
-    """
-    table = BatchTable(target, F_CONGESTION.schema, day_of())
-    rejects = BatchTable(quarantine, REJECTS)
-    return start(stream, _dedup_handler(table, rejects, ["record_id"], None), checkpoint, **trigger)
+    return start(stream, handle, checkpoint, **trigger)
 
 
 def load_first_published(stream: DataFrame, target: str, quarantine: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -160,55 +144,62 @@ def load_congestion_jdbc(stream: DataFrame, sink, table: str, quarantine: str, c
     return start(stream, handle, checkpoint, **trigger)
 
 
-def dedup_readings(stream: DataFrame, target: str, checkpoint: str, lateness_seconds: int = LATENESS_SECONDS,
-                   **trigger) -> StreamingQuery:
-    """Keep each (segment, time) reading of the feed once, the first in topic order.
+def _timed_rows(stream: DataFrame, lateness: str) -> DataFrame:
+    """The stream's usable rows with ``event``, their time as Spark's watermark needs it."""
+    rows = live_rows(stream).where(F.col("segment_id").isNotNull() & F.col("timestamp").isNotNull())
+    return rows.withColumn("event", F.timestamp_micros(epoch_micros(F.col("timestamp")))).withWatermark("event", lateness)
 
-    Copies more than ``lateness_seconds`` behind the greatest time already loaded
-    are dropped, as an event-time watermark would.
-    """
-    table = BatchTable(target, READINGS, day_of())
-    return start(stream, _dedup_handler(table, None, ["segment_id", "timestamp"], lateness_seconds),
-                 checkpoint, **trigger)
 
+def _zone_less(event: Column) -> Column:
+    """The way back from an ``event`` (whole seconds) to a zone-less time."""
+    return F.timestamp_add("SECOND", F.unix_seconds(event), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
-def windowed_speed(stream: DataFrame, readings: str, partials: str, checkpoint: str, minutes: int = 10,
-                   lateness_seconds: int = LATENESS_SECONDS, **trigger) -> StreamingQuery:
-    """Per segment and ``minutes``-long window aligned to the hour: readings, valid readings and speed sum.
 
-    Each batch first deduplicates its readings against earlier batches (with the
-    lateness bound), then writes per-window partial sums of the new readings only;
-    a window's value is the sum of its partials (see ``read_windowed_speed``).
+def dedup_readings(stream: DataFrame, target: str, checkpoint: str, lateness: str = LATENESS, **trigger) -> StreamingQuery:
+    """Keep each (segment, time) reading of the feed once, the first in topic order.
+
+    The stream remembers a reading's first copy until the watermark passes it, and drops copies that are
+    later than that.  A batch writes the readings that it met; ``read_readings`` takes each one's first copy.
     """
-    reading_table = BatchTable(readings, READINGS, day_of())
-    partial_table = BatchTable(partials, WINDOW_PARTIALS, day_of("day"))
-    dedup = _dedup_handler(reading_table, None, ["segment_id", "timestamp"], lateness_seconds)
+    table, position = BatchTable(target, FIRST_COPIES, day_of()), F.struct("partition", "offset")
+    first = _timed_rows(stream, lateness).groupBy("segment_id", "timestamp", "event").agg(
+        F.min_by(F.struct("record_id", "gmtts_str", "speed", "date_key", "hour_key", "partition", "offset"), position).alias("first"))
+    return start(first.select("segment_id", "timestamp", "first.*"), table.write, checkpoint, output_mode="update", **trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parts = dedup(batch, batch_id)
-        new = reading_table.batch(batch.sparkSession, batch_id, parts)
-        w = F.window("timestamp", f"{minutes} minutes")
-        parts = new.groupBy("segment_id", w.alias("w")).agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.count_if(F.col("speed") >= 0).alias("valid"),
-            F.sum(F.when(F.col("speed") >= 0, F.col("speed"))).cast("bigint").alias("speed_sum"),
-        ).select("segment_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                 "readings", "valid", "speed_sum",
-                 (F.year("w.start") * 10000 + F.month("w.start") * 100 + F.dayofmonth("w.start")).alias("day"))
-        partial_table.write(parts, batch_id)
 
-    return start(stream, handle, checkpoint, **trigger)
+def read_readings(spark: SparkSession, target: str) -> DataFrame:
+    """The readings so far, each once."""
+    copies = BatchTable(target, FIRST_COPIES, day_of()).read(spark)
+    return first_in_topic(copies, ["segment_id", "timestamp"]).select(*READINGS.names)
 
 
-def read_windowed_speed(spark: SparkSession, partials: str) -> DataFrame:
-    """The windowed speeds so far: partial sums added up per segment and window."""
-    table = BatchTable(partials, WINDOW_PARTIALS, day_of("day"))
-    return (
-        table.read(spark).groupBy("segment_id", "window_start", "window_end")
-        .agg(F.sum("readings").alias("readings"), F.sum("valid").alias("valid"), F.sum("speed_sum").alias("s"))
-        .select("segment_id", "window_start", "window_end", "readings", "valid",
-                (F.col("s") / F.when(F.col("valid") > 0, F.col("valid"))).alias("avg_speed"))
-    )
+def windowed_speed(stream: DataFrame, target: str, checkpoint: str, minutes: int = 10, lateness: str = LATENESS,
+                   **trigger) -> StreamingQuery:
+    """Per segment and ``minutes``-long window aligned to the hour: readings, valid readings and speed sum.
+
+    The stream keeps the messages of each open window, so that a reading sent again counts once, with its
+    first copy.  A batch writes the windows that it changed; ``read_windowed_speed`` takes each one's last state.
+    """
+    table = BatchTable(target, WINDOWS, day_of("day"))
+    message = F.struct("timestamp", "partition", "offset", "speed")
+    windows = _timed_rows(stream, lateness).groupBy("segment_id", F.window("event", f"{minutes} minutes").alias("w")).agg(
+        F.array_sort(F.collect_set(message)).alias("sent"))
+    new = F.filter("sent", lambda m, k: (k == 0) | (F.get("sent", k - 1)["timestamp"] != m["timestamp"]))
+    speeds = F.filter(F.transform(new, lambda m: m["speed"]), lambda speed: speed >= 0)
+    begin, end = _zone_less(F.col("w.start")), _zone_less(F.col("w.end"))
+    states = windows.select(
+        "segment_id", begin.alias("window_start"), end.alias("window_end"), F.size(new).cast("bigint").alias("readings"),
+        F.size(speeds).cast("bigint").alias("valid"), F.aggregate(speeds, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("speed_sum"),
+        F.size("sent").cast("bigint").alias("messages"), F.date_format(begin, "yyyyMMdd").cast("int").alias("day"))
+    return start(states, table.write, checkpoint, output_mode="update", **trigger)
+
+
+def read_windowed_speed(spark: SparkSession, target: str) -> DataFrame:
+    """The windowed speeds so far: of each window the state after its last message."""
+    states = BatchTable(target, WINDOWS, day_of("day")).read(spark)
+    last = keep_one_per_key(states, ["segment_id", "window_start"], [F.desc("messages")])
+    return last.select("segment_id", "window_start", "window_end", "readings", "valid",
+                       (F.col("speed_sum") / F.when(F.col("valid") > 0, F.col("valid"))).alias("avg_speed"))
 
 
 def segment_state(stream: DataFrame, state: str, checkpoint: str, **trigger) -> StreamingQuery:

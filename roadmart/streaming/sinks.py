@@ -113,16 +113,6 @@ class BatchTable:
             df = self._read(spark, [f"{self.path}/{BATCH}={batch_id}"])
         return df.where(F.col(BATCH) == batch_id).select(*self.schema.names)
 
-    def max_before(self, spark: SparkSession, batch_id: int, column: str):
-        """Greatest ``column`` over earlier batches, reading the newest partitions first."""
-        if not self.partition:
-            return self.before(spark, batch_id).agg(F.max(column)).first()[0]
-        for part in sorted((p for p in self.existing_parts(spark) if p is not None), reverse=True):
-            value = self.before(spark, batch_id, [part]).agg(F.max(column)).first()[0]
-            if value is not None:
-                return value
-        return None
-
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Replace this batch's folders with ``df``; a partition's rows go to up to ``FILES`` tasks."""
         out = df.select(*self.schema.names)

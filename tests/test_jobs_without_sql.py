@@ -168,3 +168,11 @@ def test_speed_profile_beats_flat_mean_on_a_held_out_week(spark):
     errors = scored.agg(F.avg(F.abs(F.col("speed") - F.col("baseline_speed"))).alias("profile"),
                         F.avg(F.abs(F.col("speed") - F.lit(flat))).alias("flat")).first()
     assert errors.profile < 0.5 * errors.flat
+
+
+def test_load_outcomes_agree_with_the_facts(spark):
+    root = data_dir(FOLDER)
+    got = {(r.source, r.outcome): r.rows for r in jobs.mart_load_reconciliation(spark, root).collect()}
+    assert got["crashes", "loaded"] == jobs.crash_fact(spark, root).count()
+    assert got["traffic_hist", "loaded"] == jobs.congestion_fact_deduplicated(spark, root).count()
+    assert got["redlight_cam", "loaded"] + got["speed_cam", "loaded"] == jobs.violation_fact(spark, root).count()

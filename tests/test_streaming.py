@@ -65,13 +65,14 @@ def test_congestion_load_survives_restart_and_replay(spark, tmp_path):
     assert canonical(loaded.collect()) == _expected_load(messages)
     assert loaded.count() == loaded.select("record_id").distinct().count()
 
-    # Replaying the last micro-batch rewrites its folder with the same rows.
-    last = spark.read.parquet(f"{work}/fact").agg(F.max("batch_id")).first()[0]
+    # A stream that has lost the commit of its last batch runs it again, with the same rows.
     before = canonical(table.read(spark).collect())
-    handler = loads._dedup_handler(table, BatchTable(f"{work}/rejects", loads.REJECTS), ["record_id"], None)
-    batch = spark.read.parquet(parts[3])
-    handler(batch, last)
-    handler(batch, last)
+    last = max(int(name) for name in os.listdir(f"{work}/checkpoint/commits") if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.rename(f"{work}/checkpoint/commits/{name}", f"{work}/lost-{name}")
+    loads.finish(loads.load_congestion(message_stream(spark, landing, max_files_per_trigger=1), f"{work}/fact",
+                                       f"{work}/rejects", f"{work}/checkpoint"))
+    assert os.path.exists(f"{work}/checkpoint/commits/{last}")
     assert canonical(table.read(spark).collect()) == before
 
     rejects = BatchTable(f"{work}/rejects", loads.REJECTS).read(spark)
@@ -86,8 +87,8 @@ def test_stateful_streams_do_not_depend_on_batch_boundaries(spark, tmp_path):
         landing = _landing(tmp_path, f"topic-{label}")
         _move_parts(parts, landing, range(4))
         work = str(tmp_path / f"work-{label}")
-        loads.finish(loads.windowed_speed(message_stream(spark, landing, per_trigger), f"{work}/readings",
-                                          f"{work}/windows", f"{work}/c1"))
+        loads.finish(loads.windowed_speed(message_stream(spark, landing, per_trigger), f"{work}/windows",
+                                          f"{work}/c1"))
         loads.finish(loads.segment_state(message_stream(spark, landing, per_trigger), f"{work}/state",
                                          f"{work}/c2"))
         loads.finish(loads.dedup_readings(message_stream(spark, landing, per_trigger), f"{work}/dedup",
@@ -95,7 +96,7 @@ def test_stateful_streams_do_not_depend_on_batch_boundaries(spark, tmp_path):
         results[label] = (
             canonical(loads.read_windowed_speed(spark, f"{work}/windows").collect()),
             canonical(loads.read_segment_state(spark, f"{work}/state").collect()),
-            canonical(BatchTable(f"{work}/dedup", loads.READINGS, day_of()).read(spark).collect()),
+            canonical(loads.read_readings(spark, f"{work}/dedup").collect()),
         )
     assert results["one"] == results["many"]
     assert sum(results["one"][1].values()) > 0
