@@ -14,7 +14,6 @@ import codecs
 import functools
 import gc
 from array import array
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.llm.text_units import Memo, units
+from roadmart.llm.text_units import Memo, looked_up, text_parts
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -108,15 +107,14 @@ class Transducer:
 
 @functools.lru_cache(maxsize=2)
 def _encoder(path: str) -> Memo:
-    """Units -> ids as bytes; one for each file in a worker process.  A text's first unit, which has no
-    space before it, is the key ``(unit,)``."""
+    """Units of a text -> ids as bytes; one for each file in a worker process."""
     transducer, split = Transducer(read_ranks(path)), regex.compile(SPLIT)
 
-    def encode(new: list[str | tuple[str]]) -> list[bytes]:
+    def encode(new: list[bytes]) -> list[bytes]:
         gc.disable()  # the arcs are many and stay: looking for garbage among them takes much of the time
         try:
             return [array("i", [t
-                                for piece in split.findall(unit[0] if isinstance(unit, tuple) else " " + unit)
+                                for piece in split.findall(unit.decode())
                                 for t in transducer.encode(piece.encode())]).tobytes() for unit in new]
         finally:
             gc.enable()
@@ -146,13 +144,10 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: st
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                cut = [units(text) if text else [] for text in batch.column(text_col).to_pylist()]
-                for parts in cut:
-                    parts[:1] = [(first,) for first in parts[:1]]
-                known = memo.fill(chain.from_iterable(cut))
-                ids = [b"".join(map(known.__getitem__, parts)) for parts in cut]
-                ends = np.cumsum([0] + [len(x) // 4 for x in ids], dtype=np.int32)
-                flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
+                parts, firsts = text_parts(batch.column(text_col))
+                ids, places = looked_up(parts, memo)
+                ends = (places[firsts] // 4).astype(np.int32)
+                flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([batch.column(c) for c in rest] + [pa.ListArray.from_arrays(ends, flat)],
                                                  rest + [ids_col])
 

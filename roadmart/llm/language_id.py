@@ -8,18 +8,18 @@ texts kept out of the learning makes the probabilities honest.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.llm.words import mix
 
 BUCKETS = 1 << 16
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:

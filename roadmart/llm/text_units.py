@@ -9,6 +9,12 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from roadmart.llm.words import IS_SPACE
+
 # Characters that are no white space in any Unicode version.  "<" is left out: it may begin a
 # special string, before which white space is a piece of its own.
 _VISIBLE = "!-;=-~¡-¬®-˿Α-ΡА-я一-鿿"
@@ -41,3 +47,51 @@ class Memo:
         new = [key for key in missing if key not in self.older]
         self.recent.update(zip(new, self.compute(new)))
         return self.recent
+
+
+#: First bytes of characters before which a space begins a new piece: as above, but by blocks without white space.
+_OPENS = np.zeros(256, bool)
+_OPENS[[*range(0x21, 0x3C), *range(0x3D, 0x7F), *range(0xC3, 0xE0), *range(0xE4, 0xEE), *range(0xF0, 0xF5)]] = True
+
+
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts back to back, and where each begins and the last one ends; NULL is empty."""
+    texts = pc.fill_null(texts, "").cast(pa.large_binary())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return data, offsets - offsets[0]
+
+
+def _parts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+
+
+def text_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The units of all texts with their spaces, and the place of each text's first one (and of the end)."""
+    data, offsets = _bytes_of(texts)
+    opens = np.append(_OPENS[data], False)
+    opens[offsets] = False  # the next text doesn't belong to a space at the end of this one
+    cuts = np.flatnonzero((data == 0x20) & opens[1:])
+    firsts = np.searchsorted(cuts, offsets) + np.arange(len(offsets))
+    return _parts(data, np.sort(np.concatenate([offsets, cuts]))), firsts
+
+
+def text_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all texts between ASCII white space, and the place of each text's first one (and of the end)."""
+    data, offsets = _bytes_of(texts)
+    inside = ~IS_SPACE[data]
+    begins = inside & ~np.append(False, inside[:-1])[:len(inside)]
+    starts = offsets[offsets < len(data)]
+    begins[starts] = inside[starts]
+    places = np.flatnonzero(begins)
+    before = np.cumsum(inside) - inside
+    return _parts(data[inside], np.append(before[places], inside.sum())), np.searchsorted(places, offsets)
+
+
+def looked_up(parts: pa.Array, memo: Memo) -> tuple[memoryview, np.ndarray]:
+    """The memo's bytes for all parts back to back, and where those of each part begin; each distinct part is looked up once."""
+    coded = parts.dictionary_encode()
+    distinct = coded.dictionary.to_pylist()
+    known = memo.fill(distinct)
+    found = pa.array([known[part] for part in distinct], pa.large_binary()).take(coded.indices)
+    return memoryview(found.buffers()[2] or b""), np.frombuffer(found.buffers()[1], np.int64)[:len(found) + 1]

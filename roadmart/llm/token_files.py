@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadmart.llm.text_units import Memo
+from roadmart.llm.text_units import Memo, looked_up, text_words
 from roadmart.session import stored
 
 LENGTH = 2048
@@ -104,15 +104,15 @@ def write_sequences(docs: DataFrame, tokenizer_path: str, folder: str, end_id: i
             for whole in batches:
                 for row in range(0, whole.num_rows, 1000):
                     batch = whole.slice(row, 1000)
-                    parts = [(text or "").encode().split() for text in batch.column("text").to_pylist()]
-                    known = memo.fill(part for words in parts for part in words)
-                    for doc_id, words in zip(batch.column("doc_id").to_pylist(), parts):
-                        ids = b"".join(map(known.__getitem__, words)) + end
+                    words, firsts = text_words(batch.column("text"))
+                    ids, places = looked_up(words, memo)
+                    edges = places[firsts].tolist()
+                    for doc_id, begin, to in zip(batch.column("doc_id").to_pylist(), edges, edges[1:]):
                         starts.append(open_ids)
                         doc_ids.append(doc_id)
-                        waiting.append(ids)
-                        open_ids += len(ids) // 4
-                        total += len(ids) // 4
+                        waiting += ids[begin:to], end
+                        open_ids += (to - begin) // 4 + 1
+                        total += (to - begin) // 4 + 1
                     if open_ids >= LENGTH * _ROWS:
                         flush(last=False)
             flush(last=True)
