@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadmart.llm.cuts import weighted_cuts
 from roadmart.llm.words import mix, span_hashes
+from roadmart.operators.relational import bounded_broadcast
 from roadmart.session import stored
 
 BUCKETS = 1 << 18
@@ -46,42 +47,57 @@ def _counts(docs: DataFrame) -> DataFrame:
     """``lang, kind, part, grams``: how often each n-gram occurs, and in how many documents.
 
     ``grams`` packs both counts of ``RANGE`` buckets into one array, so that few rows are dealt out and reach the
-    driver.  Part -1 has the number of documents.
+    driver.  Part -1 has the number of documents.  Tasks hand on only the n-grams that they met.
     """
     def tables(seen):
-        for (lang, kind), (size, counts) in seen.items():
-            parts = [part.tobytes() for part in counts.reshape(2, -1, RANGE).swapaxes(0, 1)]
-            yield pd.DataFrame({"lang": lang, "kind": kind, "part": range(-1, len(parts)), "grams": [size.tobytes(), *parts]})
+        while seen:
+            (lang, kind), (size, counts) = seen.popitem()
+            parts = [_packed(np.array([[size], [size]]))]
+            parts += [_packed(counts[:, at:at + RANGE]) for at in range(0, BUCKETS, RANGE)]
+            yield pd.DataFrame({"lang": lang, "kind": kind, "part": range(-1, len(parts) - 1), "grams": parts})
 
     def run(batches):
         seen: dict[tuple, tuple] = {}
         for batch in batches:
             for lang, kind, text in zip(batch["lang"], batch["kind"], batch["text"]):
                 if (lang, kind) not in seen:
-                    if len(seen) == 50:  # 4 MB each
+                    if len(seen) == 50:  # 2 MB each
                         yield from tables(seen)
-                        seen = {}
-                    seen[lang, kind] = np.zeros(1, np.int64), np.zeros((2, BUCKETS), np.int64)
-                size, counts = seen[lang, kind]
+                    seen[lang, kind] = [0, np.zeros((2, BUCKETS), np.uint32)]
+                own = seen[lang, kind]
                 found, times = np.unique(ngrams(text), return_counts=True)
-                counts[0, found] += times
-                counts[1, found] += 1
-                size += 1
+                own[1][0, found] += times.astype(np.uint32)
+                own[1][1, found] += 1
+                own[0] += 1
         yield from tables(seen)
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(grams, np.int64) for grams in rows["grams"])
-        return rows.head(1).assign(grams=[total.tobytes()])
+        total = np.zeros((2, RANGE if rows["part"].iloc[0] >= 0 else 1))
+        for grams in rows["grams"]:
+            places, counts = _unpacked(grams)
+            total[:, places] += counts
+        return rows.head(1).assign(grams=[total.astype(np.float32).tobytes()])
 
     schema = "lang string, kind string, part int, grams binary"
     return docs.mapInPandas(run, schema).groupBy("lang", "kind", "part").applyInPandas(add, schema)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """The places where something was counted, and the counts there."""
+    places = np.flatnonzero(counts[0])
+    return places.astype(np.uint16).tobytes() + counts[:, places].astype(np.uint32).tobytes()
+
+
+def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    n = len(packed) // 10
+    return np.frombuffer(packed, np.uint16, n), np.frombuffer(packed[2 * n:], np.uint32).reshape(2, n)
+
+
 def _by_kind(counts: pa.Table) -> dict[str, tuple[int, np.ndarray]]:
     """For each kind of one language's ``counts``: its documents; each n-gram's occurrences and the documents that hold it."""
     sizes, tables = {}, {}
     for kind, part, grams in zip(counts["kind"].to_pylist(), counts["part"].to_pylist(), counts["grams"]):
-        numbers = np.frombuffer(grams.as_py(), np.int64)
+        numbers = np.frombuffer(grams.as_py(), np.float32)
         if part < 0:
             sizes[kind] = int(numbers[0])
         else:
@@ -142,7 +158,7 @@ def importance(docs: DataFrame, labels: DataFrame, kind: Column, target: str) ->
     """
     lang = F.coalesce("lang", F.lit(""))
     kinds = labels.select("doc_id", kind.alias("kind")).where("kind is not null").dropDuplicates(["doc_id"])
-    corpus = docs.select("doc_id", "text", lang.alias("lang")).join(kinds, "doc_id", "left")
+    corpus = docs.select("doc_id", "text", lang.alias("lang")).join(bounded_broadcast(kinds), "doc_id", "left")
     counts = _counts(corpus.select("lang", F.coalesce("kind", F.lit(UNLABELLED)).alias("kind"), "text"))
     models = docs.sparkSession.sparkContext.broadcast(log_ratios(counts.toArrow(), target))
 
