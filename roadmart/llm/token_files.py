@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +40,7 @@ def _encoder(path: str) -> Memo:
         for start in range(0, len(new), 20_000):
             texts = [part.decode() for part in new[start:start + 20_000]]
             for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield np.array(found.ids, np.uint32).tobytes()
+                yield array("I", found.ids).tobytes()
 
     return Memo(encode)
 
