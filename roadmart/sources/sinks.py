@@ -1,4 +1,4 @@
-"""Mart sinks: Parquet folders, headerless CSV exports and relational tables over JDBC."""
+"""Mart sinks: headerless CSV exports and relational tables over JDBC."""
 
 from __future__ import annotations
 
@@ -6,22 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-class ParquetSink:
-    """One Parquet folder per table under ``root``; a write fully replaces the table."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def write(self, df: DataFrame, table: str) -> None:
-        df.write.mode("overwrite").parquet(self.path(table))
-
-    def read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-        return spark.read.schema(schema).parquet(self.path(table))
-
-
 class CsvSink:
     """One folder of headerless CSV files per table; a write replaces the folder.
 
