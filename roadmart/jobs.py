@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.functions.messages import decode_envelope, decode_feed
-from roadmart.plans import audits
+from roadmart.plans import audits, crash_context
 from roadmart.plans import dimensions as dims
 from roadmart.plans import facts
 from roadmart.plans import mart
@@ -172,6 +172,24 @@ def street_risk_scorecard(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def crash_nearest_camera(spark: SparkSession, root: str) -> DataFrame:
+    """The enforcement camera nearest to each crash, and its distance."""
+    d_street = street_dimension(spark, root)
+    return crash_context.crash_nearest_camera(
+        facts.crash_fact(read_table(spark, root, "crashes"), d_street),
+        dims.camera_dimension(camera_staging(spark, root), d_street))
+
+
+def crash_speed_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Mean speed on each crash's street in the hour before and the hour after it."""
+    d_street = street_dimension(spark, root)
+    history = _src(spark, root, "traffic_hist")
+    return crash_context.crash_speed_impact(
+        facts.crash_fact(read_table(spark, root, "crashes"), d_street),
+        facts.dedup_congestion(facts.congestion_fact(history)),
+        dims.segment_dimension(history, d_street))
+
+
 def segment_speed_changes(spark: SparkSession, root: str) -> DataFrame:
     """Readings whose speed fell to half or less of the segment's previous reading."""
     return reports.segment_speed_changes(congestion_fact_deduplicated(spark, root))
