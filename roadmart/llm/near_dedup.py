@@ -123,7 +123,8 @@ def _possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     A shingle is rare if at most ``RARE`` of the sets hold it.  Pairs that share rare shingles meet in a join on
     these.  All others have only frequent shingles in common, at most the smaller number of them.  If
     that allows a link, it also allows one between one of the two and an equal of it, so one side of the
-    join on buckets has only such sets.
+    join on buckets has only such sets.  A pair meets once: in the first of the buckets that both are in, and
+    from one side if either could be it.
     """
     held = sets.select("set_key", F.explode("shingles").alias("shingle")).distinct()
     rare = stored(held.join(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") <= RARE), "shingle"),
@@ -132,14 +133,19 @@ def _possible_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     sizes = sets.select("set_key", F.size("shingles").alias("n")).distinct().join(own, "set_key", "left").select(
         "set_key", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("frequent"))
     sized = stored(members.join(sizes, "set_key").select("band", "set_key", "component", "n", "frequent"), "open-buckets")
+    buckets = sized.groupBy("set_key").agg(F.collect_set("band").alias("bands"))  # at most BANDS
+    placed = stored(sized.join(buckets, "set_key"), "open-buckets")
 
-    def side(rows: DataFrame, key: str, name: str) -> DataFrame:
-        return rows.select(key, *[F.col(c).alias(f"{c}_{name}") for c in ("set_key", "component", "n", "frequent")])
+    def side(rows: DataFrame, key: str, name: str, *more: str) -> DataFrame:
+        return rows.select(key, *[F.col(c).alias(f"{c}_{name}") for c in ("set_key", "component", "n", "frequent", *more)])
 
     both_frequent = F.least("frequent_a", "frequent_b")
     apart = F.col("component_a") != F.col("component_b")
-    able = side(sized, "band", "a").where(_may_link(F.col("frequent_a"), "n_a", "n_a", percent))
-    met = able.join(side(sized, "band", "b"), "band").where(apart & _may_link(both_frequent, "n_a", "n_b", percent))
+    able = side(placed, "band", "a", "bands").where(_may_link(F.col("frequent_a"), "n_a", "n_a", percent))
+    once = (F.col("set_key_a") < F.col("set_key_b")) | ~_may_link(F.col("frequent_b"), "n_b", "n_b", percent)
+    first = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")
+    met = able.join(side(placed, "band", "b", "bands"), "band").where(
+        apart & once & _may_link(both_frequent, "n_a", "n_b", percent) & first)
     known = rare.where("sets > 1").join(sized.drop("band").distinct(), "set_key")
     sharing = (side(known, "shingle", "a").join(side(known, "shingle", "b"), "shingle")
                .where(apart & (F.col("set_key_a") < F.col("set_key_b")))
