@@ -42,24 +42,24 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 5, min_words: int = 3,
     occurs on ``min_sites`` distinct sites.  Its first occurrence, in the document with the smallest id,
     stays, so nothing is lost from the corpus as a whole.  A document whose lines all go has an empty
     text.  NULL texts stay NULL, a NULL site counts as none, rows without an id come last in order, and
-    repeated rows are treated alike.
+    repeated rows are treated alike.  Other columns stay as they are, whatever their names; only one named
+    ``n_lines_removed`` is replaced.
     """
-    keyed = docs.withColumn("_text_key", F.xxhash64(text_col))
-    place = F.struct(F.col("_id").isNull().alias("no_id"), F.col("_id").alias("id"), F.col("_text_key").alias("text_key"),
-                     "at")
+    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns])  # apart from the columns made here
+    keyed = docs.select(doc.alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                        F.col(site_col).cast("string").alias("site"), F.xxhash64(text_col).alias("text_key"))
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key", "at")
     trimmed = F.regexp_replace("line", r"^\s+|\s+$", "")
-    lines = (keyed.select(F.col(id_col).alias("_id"), F.col(site_col).cast("string").alias("site"), "_text_key",
-                          F.posexplode(_lines(F.col(text_col))).alias("at", "line"))
+    lines = (keyed.select("id", "site", "text_key", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
              .where(F.size(F.split(trimmed, r"\s+")) >= min_words)
              .select(F.xxhash64(trimmed).alias("line_key"), "site", place.alias("place")))
     lines = stored(lines, "lines")
     cut = (lines.join(shared_lines(lines, min_sites), "line_key").where("place <> first")
-           .groupBy(F.col("place.id").alias("_cut_id"), F.col("place.text_key").alias("_cut_key"))
-           .agg(F.collect_set("place.at").alias("_cut")))
-    same = keyed[id_col].eqNullSafe(cut["_cut_id"]) & (keyed["_text_key"] == cut["_cut_key"])
-    left = F.filter(_lines(F.col(text_col)), lambda line, at: ~F.array_contains("_cut", at))
-    joined = keyed.join(cut, same, "left")
-    return joined.withColumns({
-        text_col: F.when(F.col("_cut").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n")),
-        "n_lines_removed": F.coalesce(F.size("_cut"), F.lit(0)),
-    }).select(*[F.col(f"`{c}`") for c in docs.columns if c != "n_lines_removed"], "n_lines_removed")
+           .groupBy(F.col("place.id").alias("cut_id"), F.col("place.text_key").alias("cut_key"))
+           .agg(F.collect_set("place.at").alias("cut")))
+    same = F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("text_key") == F.col("cut_key"))
+    left = F.filter(_lines(F.col("text")), lambda line, at: ~F.array_contains("cut", at))
+    text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    return keyed.join(cut, same, "left").select(
+        *[(text if c == text_col else F.col("doc").getField(c)).alias(c) for c in docs.columns if c != "n_lines_removed"],
+        F.coalesce(F.size("cut"), F.lit(0)).alias("n_lines_removed"))
