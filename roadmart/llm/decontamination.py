@@ -37,8 +37,9 @@ def _with_prefix(windows: DataFrame, docs: DataFrame) -> DataFrame:
     """The windows with ``word``, their rarest word over all documents, and its place ``at`` (from 0)."""
     placed = windows.select("window", "item_ids", F.posexplode("window").alias("at", "word"))
     wanted = placed.select("word").distinct()
-    times = (docs.select(F.explode("words").alias("word")).join(wanted, "word").groupBy("word")
-             .agg(F.count(F.lit(1)).alias("times")))
+    # Counted before the join: a frequent word is then one row of each task, not one for each occurrence.
+    times = (docs.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("times"))
+             .join(wanted, "word", "left_semi"))
     rarest = F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "at", "word")).alias("rarest")
     return (placed.join(times, "word", "left").groupBy("window").agg(rarest, F.first("item_ids").alias("item_ids"))
             .where("rarest.times > 0").select("window", "item_ids", "rarest.word", "rarest.at"))
