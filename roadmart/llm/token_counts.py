@@ -70,6 +70,21 @@ def _with_tokens(frequencies: DataFrame, name: str) -> DataFrame:
     return frequencies.mapInPandas(run, "unit string, times long, tokens long")
 
 
+def _common_units(counted: DataFrame) -> DataFrame:
+    """``unit, tokens`` of the most frequent short units, at most ``COMMON_UNITS``.
+
+    The least frequency comes from a histogram with steps of about a tenth, so nothing is sorted or gathered.
+    """
+    short = counted.where(F.length("unit") <= _SHORT).withColumn("step", F.floor(F.log2("times") * 8))
+    least, units_above = None, 0
+    for step, n in sorted(short.groupBy("step").agg(F.count(F.lit(1))).collect(), reverse=True):
+        units_above += n
+        if units_above > COMMON_UNITS:
+            break
+        least = step
+    return short.where(F.lit(False) if least is None else F.col("step") >= least).select("unit", "tokens")
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` of each whole text.
 
@@ -81,8 +96,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     name = tokenizer_path.rstrip("/").rsplit("/", 1)[-1]
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     counted = stored(_with_tokens(_unit_frequencies(docs.select("text")), name), "units")
-    common = (counted.where(F.length("unit") <= _SHORT).orderBy(F.desc("times"), "unit").limit(COMMON_UNITS)
-              .select("unit", "tokens").toArrow().to_pandas())
+    common = _common_units(counted).toArrow().to_pandas()
     tokens = docs.sparkSession.sparkContext.broadcast(dict(zip(common["unit"], common["tokens"].tolist())))
 
     def run(batches):
