@@ -47,8 +47,10 @@ def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in 16 shards of equal bytes."""
-    return sharding.k_d_shards(_table(spark, root, "documents"), shards=16).select(
+    """All documents in 16 shards of equal bytes, each of few sources, languages and lengths."""
+    axes = {"source": sharding.place_of(F.col("source")), "language": sharding.place_of(F.col("lang")),
+            "length": sharding.place_of_size(F.coalesce(F.octet_length("text"), F.lit(0)))}
+    return sharding.k_d_shards(_table(spark, root, "documents"), shards=16, axes=axes).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 

@@ -51,20 +51,30 @@ def _level(points: DataFrame, leaves: dict[int, int], axes: list[str]) -> tuple[
     return F.col("node") * 2 + right.cast("int"), below
 
 
+def place_of(category: Column) -> Column:
+    """A place from 0 to 1 for each value of a category, so that it can be an axis; NULL is a value too."""
+    return F.crc32(F.coalesce(category.cast("string"), F.lit("")).cast("binary")) / 2 ** 32
+
+
+def place_of_size(size: Column) -> Column:
+    """A place from 0 to 1 for a number of bytes, on a logarithmic scale."""
+    return F.log2(size + 1) / 40
+
+
 def k_d_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | None = None,
                axes: dict[str, Column] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs``.
 
     ``size`` is the text's UTF-8 bytes plus 1; there are ``shards`` leaves, or as many as give
-    ``target_bytes`` each.  ``axes`` name dimensions as columns from 0 to 1 (default: the length on a
-    logarithmic scale, and the text's hash).  Shards differ by about one document's size.  Equal texts
-    lie next to each other and share a shard unless a cut falls between them.  ``slot`` numbers a
+    ``target_bytes`` each.  ``axes`` name metadata dimensions as columns from 0 to 1 (``place_of``,
+    ``place_of_size``); by default there is only the length.  Shards differ by about one document's size.
+    Equal texts with equal metadata lie next to each other and share a shard unless a cut falls between them.  ``slot`` numbers a
     shard's documents from 0 without gaps.  A NULL text counts 1 byte and has the hash of an empty one;
     repeated rows are documents of their own; an empty table gives no rows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = (F.octet_length(text) + 1).cast("long")
-    axes = axes or {"length": F.log2(size) / 40, "hash": F.crc32(text.cast("binary")) / 2 ** 32}
+    axes = axes or {"length": place_of_size(F.octet_length(text))}
     names = [f"axis_{name}" for name in axes]
     places = [F.least(F.greatest(F.coalesce(a, F.lit(0.0)) * 2 ** _AXIS_BITS, F.lit(0)), F.lit(2 ** (_AXIS_BITS - 1) * 2 - 1)
                       ).cast("long").alias(n) for n, a in zip(names, axes.values())]

@@ -1,12 +1,14 @@
 """Each operator with an exact result, against a plain version on a small corpus with odd rows."""
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadmart.llm import byte_bpe, decontamination, line_dedup, near_dedup, quality_rules, sharding, token_counts, token_files
@@ -24,7 +26,8 @@ def docs(spark, rows):
     return frame(spark, rows)
 
 
-def test_near_duplicates(spark, rows, docs):
+def _near_groups(rows) -> tuple[list[frozenset], list[int]]:
+    """The shingle set and the group of each row, from a comparison of all with all."""
     sets = []
     for row in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", fold(row[1]))
@@ -34,6 +37,11 @@ def test_near_duplicates(spark, rows, docs):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 group = [group[b] if g == group[a] else g for g in group]
+    return sets, group
+
+
+def test_near_duplicates(spark, rows, docs):
+    sets, group = _near_groups(rows)
     want = []
     for k, row in enumerate(rows):
         ids = [r[0] for r, g in zip(rows, group) if g == group[k] and r[0] is not None] if sets[k] else [row[0]]
@@ -44,6 +52,23 @@ def test_near_duplicates(spark, rows, docs):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_altered_copies_around_the_threshold(spark):
+    """Altered copies of one text, of which many are linked with each other only, and many with none."""
+    draw = random.Random(11)
+    base = [f"w{k}" for k in range(120)]
+    texts = []
+    for k in range(300):
+        words = list(base)
+        for _ in range(draw.randint(2, 7)):
+            words[draw.randrange(0, 120, 9)] = draw.choice(["x", "y", f"own{k}"])
+        texts.append((k, " ".join(words)))
+    _, group = _near_groups(texts)
+    first = {g: k for k, g in reversed(list(enumerate(group)))}
+    assert len(first) > 20 and max(Counter(group).values()) > 50
+    got = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), shingle_words=3, percent=85)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {k: first[g] for k, g in enumerate(group)}
+
+
 def test_near_duplicates_find_every_link_of_a_chain(spark):
     """Each text shares enough with the next one only, and all of them lie in few buckets."""
     words = [f"w{k}" for k in range(400)]
@@ -90,6 +115,16 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark, rows, docs):
     assert sharding.k_d_shards(docs.limit(0), shards=4).count() == 0
 
 
+def test_shards_by_metadata(spark, rows, docs):
+    """The first cut separates sources; nothing is lost, whatever the lengths."""
+    axes = {"source": sharding.place_of(F.col("source")), "length": sharding.place_of_size(F.length(F.coalesce("text", F.lit(""))))}
+    got = sharding.k_d_shards(docs, shards=4, axes=axes).collect()
+    assert multiset((r.doc_id, r.size) for r in got) == multiset((r[0], len((r[1] or "").encode()) + 1) for r in rows)
+    even = spark.range(800).selectExpr("id as doc_id", "concat('text', id % 90 + 10) as text", "if(id % 2 = 0, 'a', 'b') as source")
+    halves = sharding.k_d_shards(even, shards=2, axes=axes).join(even, "doc_id").groupBy("shard").agg(F.count_distinct("source")).collect()
+    assert [r[1] for r in halves] == [1, 1]
+
+
 def test_shards_split_a_text_that_fills_most_of_the_table(spark):
     same = spark.range(1000).selectExpr("id as doc_id", "if(id % 10 = 0, concat('t', id), 'copy') as text")
     sizes = [r[1] for r in sharding.k_d_shards(same, target_bytes=500).groupBy("shard").sum("size").collect()]
@@ -155,3 +190,14 @@ def test_shared_lines(spark):
     assert got[20] == (None, 0) and got[21] == ("", 0) and got[22] == ("", 2)
     assert line_dedup.remove_shared_lines(docs, min_sites=7).where("n_lines_removed > 0").count() == 0
     assert line_dedup.remove_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_shared_lines_keep_columns_of_any_name(spark, docs):
+    names = ["id", "site", "text_key", "doc", "cut", "_cut", "place", "line", "cut_id"]
+    wide = docs.drop("id", "word", "node").withColumns({name: F.lit(name) for name in names})
+    got = line_dedup.remove_shared_lines(wide, min_sites=2, min_words=1)
+    assert got.columns == [*wide.columns, "n_lines_removed"]
+    assert got.where("n_lines_removed > 0").count() > 0
+    plain = line_dedup.remove_shared_lines(docs, min_sites=2, min_words=1).select("doc_id", "text", "n_lines_removed")
+    assert multiset(got.select("doc_id", "text", "n_lines_removed", *names).collect()) == multiset(
+        (*r, *names) for r in plain.collect())
