@@ -3,7 +3,8 @@
 The projection onto all eigenvectors of an interval is the integral of ``(z - A)^-1`` along a circle
 around it.  A few points of the circle give it nearly, and repeating it on its own result makes
 it exact.  How many eigenvalues lie in the interval is known beforehand: the signs of the pivots of
-``A - s`` tell how many lie above ``s``, so none can be missed.
+``A - s`` tell how many lie above ``s``, so none can be missed.  The circle hardly tells apart
+eigenvalues that lie close together at its edge, so intervals are halved until few lie there.
 """
 
 from __future__ import annotations
@@ -35,10 +36,19 @@ def count_above(matrix: np.ndarray, shift: float) -> int:
 
 def eigenvectors_between(matrix: np.ndarray, low: float, high: float, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` eigenvalues between ``low`` and ``high``, ascending, and their unit eigenvectors as columns."""
-    size, middle, radius = len(matrix), (low + high) / 2, (high - low) / 2
+    size, middle, radius, scale = len(matrix), (low + high) / 2, (high - low) / 2, np.linalg.norm(matrix)
+    if not count:
+        return np.empty(0), np.empty((size, 0))
+    near = count_above(matrix, low - radius / 2) - count_above(matrix, high + radius / 2)
+    if near > 2 * count + 4 and radius > 1e-9 * scale:
+        upper = count_above(matrix, middle) - count_above(matrix, high)
+        halves = (eigenvectors_between(matrix, low, middle, count - upper), eigenvectors_between(matrix, middle, high, upper))
+        space, _ = np.linalg.qr(np.hstack([vectors for _, vectors in halves]))
+        values, turn = np.linalg.eigh(space.T @ matrix @ space)
+        return values, space @ turn
     places, weights = np.polynomial.legendre.leggauss(POINTS)
     steps = radius * np.exp(0.5j * np.pi * (1 + places))
-    basis = np.random.default_rng(0).standard_normal((size, min(size, 2 * count + 4)))
+    basis = np.random.default_rng(0).standard_normal((size, min(size, near + 4)))
     error = np.inf
     for _ in range(100):
         projected = sum(w / 2 * (s * np.linalg.solve((middle + s) * np.eye(size) - matrix, basis)).real
@@ -49,7 +59,7 @@ def eigenvectors_between(matrix: np.ndarray, low: float, high: float, count: int
         inside = (values > low) & (values < high)
         before, error = error, np.linalg.norm(matrix @ basis[:, inside] - basis[:, inside] * values[inside])
         # Repeating it helps until only rounding is left.
-        if inside.sum() == count and error <= 1e-10 * high and error >= before / 2:
+        if inside.sum() == count and error <= 1e-10 * scale and error >= before / 2:
             return values[inside], basis[:, inside]
     raise ArithmeticError(f"found {inside.sum()} of {count} eigenvalues between {low} and {high}")
 

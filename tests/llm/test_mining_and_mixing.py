@@ -179,3 +179,17 @@ def test_eigenvalues_with_ties(size, count, seed):
     assert len(found) == len(want) and np.abs(found - want).max(initial=0) < 1e-12 * max(size, 9)
     assert np.abs(matrix @ vectors - vectors * found).max(initial=0) < 1e-11
     assert contour.count_above(matrix, 0.9999) == (values > 0.9999).sum()
+
+
+@pytest.mark.parametrize("main", [[], [50.0, 20.0, 5.0]])
+def test_eigenvalues_close_together(main):
+    """Many vectors that spread evenly in all directions have nearly equal variances in them."""
+    rng = np.random.default_rng(2)
+    values = np.sort([*main, *(1 + 1e-3 * rng.standard_normal(64 - len(main)))])[::-1]
+    directions, _ = np.linalg.qr(rng.standard_normal((64, 64)))
+    matrix = directions * values @ directions.T
+    matrix = (matrix + matrix.T) / 2
+    found, vectors = contour.largest(matrix, 8)
+    assert found == pytest.approx(values[:8], rel=1e-12)
+    assert np.abs(matrix @ vectors - vectors * found).max() < 1e-12
+    assert np.abs(vectors.T @ vectors - np.eye(8)).max() < 1e-12
