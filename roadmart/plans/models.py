@@ -7,7 +7,7 @@ built with grouped aggregates plus a recent-level correction from the live feed.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roadmart.operators.relational import bounded_broadcast
 from roadmart.plans.dimensions import DATE_ROWS
+from roadmart.session import work_dir
 
 # Crash conditions used as categorical features.  Crash type and most severe injury
 # are left out: they record the outcome the model predicts.
@@ -70,7 +71,11 @@ def crash_injury_model(f_crash: DataFrame, d_date: DataFrame) -> DataFrame:
     """
     features = crash_features(f_crash, d_date).persist()
     train = features.where(F.col("label").isNotNull() & ~F.col("holdout"))
-    model = injury_pipeline().fit(train)
+    # A fitted model holds its training summary and with it the session, which can't be sent to tasks
+    # once the session has observed a metric.  A stored model has no summary.
+    folder = f"{work_dir(f_crash.sparkSession, 'injury-model')}/model"
+    injury_pipeline().fit(train).save(folder)
+    model = PipelineModel.load(folder)
     scored = model.transform(features)
     return scored.select(
         "crash_record_id",

@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from roadmart import jobs
@@ -106,6 +107,18 @@ def test_injury_model_learns_a_planted_signal(spark):
     assert models.holdout_auc(scored) > 0.8
 
 
+def test_injury_model_scores_after_a_metric_was_observed(spark):
+    count = Observation()
+    spark.range(3).observe(count, F.count(F.lit(1)).alias("rows")).collect()
+    assert count.get == {"rows": 3}
+    crashes = spark.range(60).select(
+        F.col("id").cast("string").alias("crash_record_id"), *[F.lit("CLEAR").alias(c) for c in models.CATEGORICAL],
+        *[F.lit(1).alias(c) for c in ("posted_speed_limit", "num_units", "crash_hour_key", "street_key")],
+        F.lit(20240101).alias("crash_date_key"), (F.col("id") % 2).cast("int").alias("injuries_total"))
+    scored = models.crash_injury_model(crashes, jobs.date_dimension(spark, data_dir(FOLDER))).collect()
+    assert len(scored) == 60 and all(0 < r.injury_probability < 1 for r in scored)
+
+
 def test_speed_forecast_uses_profile_and_live_level(spark):
     fact = spark.createDataFrame(
         [(1, "2024-01-01 10:05:00", 20), (1, "2024-01-08 10:15:00", 30), (1, "2024-01-08 11:05:00", 40)],
