@@ -20,7 +20,7 @@ from roadmart.plans import models
 from roadmart.plans import reports
 from roadmart.plans.mart_store import MartStore
 from roadmart.schemas import F_CONGESTION, MART_TABLES
-from roadmart.session import work_dir
+from roadmart.session import stored, work_dir
 from roadmart.sources.landed import load_sources, read_source, read_table, source_path
 from roadmart.sources.sinks import CsvSink
 from roadmart.sources.topics import message_stream
@@ -388,8 +388,10 @@ def congestion_upsert_batch(spark: SparkSession, root: str) -> DataFrame:
     work = work_dir(spark, "congestion-upsert")
     target = BatchTable(f"{work}/f_congestion", F_CONGESTION.schema, month_of())
     target.write(congestion_fact_deduplicated(spark, root), 0)
-    rows = congestion.live_rows(_messages(spark, root)).where(F.col("record_id").isNotNull())
-    incoming = congestion.first_in_topic(rows, ["record_id"]).select(*F_CONGESTION.columns)
+    # Decoding messages costs most: it happens once, before a filter on decoded columns could repeat it.
+    rows = stored(congestion.live_rows(_messages(spark, root)).select(*congestion.POSITION, *F_CONGESTION.columns), "live-rows")
+    first = congestion.first_in_topic(rows.where(F.col("record_id").isNotNull()), ["record_id"])
+    incoming = stored(first.select(*F_CONGESTION.columns), "incoming")
     touched = target.parts_of(incoming)
     target.write(insert_only(incoming, target.before(spark, 1, touched), ["record_id"]), 1)
     return target.read(spark)

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from roadmart import jobs
 from roadmart.schemas import F_CONGESTION, MESSAGE
 from roadmart.sources.topics import message_stream
 from roadmart.streaming import congestion, feed, loads, producer
@@ -171,3 +172,16 @@ def test_database_append_is_replay_safe(spark, tmp_path):
         loads.finish(q)
         loaded = spark.read.parquet(sink.path)
         assert canonical(loaded.collect()) == _expected_load(messages), run
+
+
+def test_upsert_decodes_each_message_once(spark, monkeypatch):
+    read, messages = spark.sparkContext.accumulator(0), jobs._messages
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    passed = F.udf(counted, "binary").asNondeterministic()
+    monkeypatch.setattr(jobs, "_messages", lambda *of: messages(*of).withColumn("value", passed("value")))
+    jobs.congestion_upsert_batch(spark, data_dir(FOLDER)).collect()
+    assert read.value == messages(spark, data_dir(FOLDER)).count()
