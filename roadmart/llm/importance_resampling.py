@@ -170,11 +170,14 @@ def importance(docs: DataFrame, labels: DataFrame, kind: Column, target: str) ->
         return float(likely[place] - np.logaddexp.reduce(shares + likely))
 
     def run(batches):
-        for batch in batches:
-            yield batch.assign(log_weight=[weight(*row) for row in zip(batch["lang"], batch["text"])])
+        for whole in batches:
+            for row in range(0, whole.num_rows, 1000):  # texts of one slice at a time are copied
+                batch = whole.slice(row, 1000)
+                weights = [weight(*pair) for pair in zip(batch["lang"].to_pylist(), batch["text"].to_pylist())]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(weights, pa.float64())], [*batch.schema.names, "log_weight"])
 
     docs = docs.drop("log_weight")
-    return docs.mapInPandas(run, docs.withColumn("log_weight", F.lit(0.0)).schema)
+    return docs.mapInArrow(run, docs.withColumn("log_weight", F.lit(0.0)).schema)
 
 
 def resample(weighted: DataFrame, size: int, id_col: str = "doc_id", noise: float = 1.0, seed: int = 17) -> DataFrame:

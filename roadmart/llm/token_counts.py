@@ -23,6 +23,8 @@ from roadmart.session import stored
 COMMON_UNITS = 200_000
 _SHORT = 40
 _FLUSH = 400_000
+_ROWS = 20_000  # units in a batch
+_TEXTS = 1000  # texts whose frequencies are held at once
 
 
 def _frequencies(text: str | None) -> Counter:
@@ -38,15 +40,18 @@ def _frequencies(text: str | None) -> Counter:
 
 def _unit_frequencies(docs: DataFrame) -> DataFrame:
     """``unit, times`` over all documents."""
+    def emptied(seen):
+        while seen:  # each unit is released as it is sent
+            yield pd.DataFrame([seen.popitem() for _ in range(min(len(seen), _ROWS))], columns=["unit", "times"])
+
     def run(batches):
         seen: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
                 seen.update(_frequencies(text))
                 if len(seen) > _FLUSH:
-                    yield pd.DataFrame({"unit": list(seen), "times": list(seen.values())})
-                    seen.clear()
-        yield pd.DataFrame({"unit": list(seen), "times": list(seen.values())}).astype({"unit": str, "times": "int64"})
+                    yield from emptied(seen)
+        yield from emptied(seen)
 
     return docs.mapInPandas(run, "unit string, times long").groupBy("unit").agg(F.sum("times").alias("times"))
 
@@ -101,7 +106,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
     def run(batches):
         known = tokens.value
-        for batch in batches:
+        for batch in (whole[at:at + _TEXTS] for whole in batches for at in range(0, len(whole), _TEXTS)):
             sums, others = [], []
             for text in batch["text"]:
                 frequencies = _frequencies(text)
