@@ -11,10 +11,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH = 4 << 20  # bytes of rows that go to a Python function at once
+# Parquet counts rows before it looks at their size; these let rows of a megabyte fill a page or a row group on their own.
+_WIDE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
 
 
 def local_session(cores: int | str = "*", app: str = "roadmart", shuffle_partitions: int = 8) -> SparkSession:
@@ -57,14 +63,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, rows reach Python functions by a few megabytes, and not by 10,000 of any size."""
+    before = spark.conf.get(BATCH_KEY, None)
+    spark.conf.set(BATCH_KEY, str(min(_BATCH, int(before or _BATCH))))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(BATCH_KEY)
+        else:
+            spark.conf.set(BATCH_KEY, before)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet under the checkpoint folder and read back.
 
     Cuts the lineage like a checkpoint, but compressed and column-wise: later
-    reads fetch only the columns they use and survive lost executors.
+    reads fetch only the columns they use and survive lost executors.  The memory
+    it takes depends on neither the number of rows nor their width.
     """
     path = f"{work_dir(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.options(**_WIDE_ROWS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
