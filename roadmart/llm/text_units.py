@@ -76,11 +76,22 @@ def text_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return _parts(data, np.sort(np.concatenate([offsets, cuts]))), firsts
 
 
-def text_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The parts of all texts between ASCII white space, and the place of each text's first one (and of the end)."""
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_MARK = np.zeros(256, bool)
+_MARK[[*b".,;:!?"]] = True
+
+
+def text_words(texts: pa.Array, before_marks: bool = False) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all texts between ASCII white space, and the place of each text's first one (and of the end).
+
+    With ``before_marks``, punctuation after an ASCII letter begins a new part.
+    """
     data, offsets = _bytes_of(texts)
     inside = ~IS_SPACE[data]
     begins = inside & ~np.append(False, inside[:-1])[:len(inside)]
+    if before_marks:
+        begins[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
     starts = offsets[offsets < len(data)]
     begins[starts] = inside[starts]
     places = np.flatnonzero(begins)

@@ -9,6 +9,7 @@ a sequence, and where.  The folder may be on any file system that Arrow opens by
 from __future__ import annotations
 
 import functools
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -29,9 +30,16 @@ LENGTH = 2048
 _ROWS = 512  # sequences in a record batch
 
 
+def _cuts_before_marks(tokenizer: Tokenizer) -> bool:
+    """Whether letters and the punctuation after them are always tokenized apart, so that a word is the same with and without."""
+    if tokenizer.pre_tokenizer is None or any(re.search("[A-Za-z][.,;:!?]", t.content) for t in tokenizer.get_added_tokens_decoder().values()):
+        return False
+    return all(tokenizer.pre_tokenizer.pre_tokenize_str(f"a{mark}{rest}")[0][1] == (0, 1) for mark in ".,;:!?" for rest in ("", "b", "1", "."))
+
+
 @functools.lru_cache(maxsize=2)
-def _encoder(path: str) -> Memo:
-    """Parts between ASCII white space -> ids as bytes; for tokenizers that drop white space."""
+def _encoder(path: str) -> tuple[Memo, bool]:
+    """Parts of texts -> ids as bytes, and whether parts also end before punctuation; for tokenizers that drop white space."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -42,7 +50,7 @@ def _encoder(path: str) -> Memo:
             for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
                 yield array("I", found.ids).tobytes()
 
-    return Memo(encode)
+    return Memo(encode, size=300_000), _cuts_before_marks(tokenizer)
 
 
 def _schema(width: pa.DataType) -> pa.Schema:
@@ -77,7 +85,7 @@ def write_sequences(docs: DataFrame, tokenizer_path: str, folder: str, end_id: i
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
 
     def run(batches):
-        memo, end = _encoder(SparkFiles.get(name)), np.array([end_id], np.uint32).tobytes()
+        (memo, before_marks), end = _encoder(SparkFiles.get(name)), np.array([end_id], np.uint32).tobytes()
         width = pa.uint16() if max(Tokenizer.from_file(SparkFiles.get(name)).get_vocab_size(), end_id + 1) <= 1 << 16 else pa.uint32()
         store, root = fs.FileSystem.from_uri(folder)
         part = TaskContext.get().partitionId()
@@ -105,7 +113,7 @@ def write_sequences(docs: DataFrame, tokenizer_path: str, folder: str, end_id: i
             for whole in batches:
                 for row in range(0, whole.num_rows, 1000):
                     batch = whole.slice(row, 1000)
-                    words, firsts = text_words(batch.column("text"))
+                    words, firsts = text_words(batch.column("text"), before_marks)
                     ids, places = looked_up(words, memo)
                     edges = places[firsts].tolist()
                     for doc_id, begin, to in zip(batch.column("doc_id").to_pylist(), edges, edges[1:]):
