@@ -12,7 +12,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +45,8 @@ def ngrams(text: str | None) -> np.ndarray:
 def _counts(docs: DataFrame) -> DataFrame:
     """``lang, kind, part, grams``: how often each n-gram occurs, and in how many documents.
 
-    ``grams`` packs both counts of ``RANGE`` buckets into one array, so that few rows are dealt out and reach the
-    driver.  Part -1 has the number of documents.  Tasks hand on only the n-grams that they met.
+    ``grams`` packs both counts of ``RANGE`` buckets into one array, so that few rows are dealt out; ``met`` and
+    ``held`` are their sums.  Part -1 has the number of documents.  Tasks hand on only the n-grams that they met.
     """
     def tables(seen):
         while seen:
@@ -76,10 +75,12 @@ def _counts(docs: DataFrame) -> DataFrame:
         for grams in rows["grams"]:
             places, counts = _unpacked(grams)
             total[:, places] += counts
-        return rows.head(1).assign(grams=[total.astype(np.float32).tobytes()])
+        total = total.astype(np.float32)
+        held = _of_others(total[1]) if rows["kind"].iloc[0] == UNLABELLED else total[1]
+        return rows.head(1).assign(grams=[total.tobytes()], met=total[0].sum(dtype=float), held=held.sum(dtype=float))
 
     schema = "lang string, kind string, part int, grams binary"
-    return docs.mapInPandas(run, schema).groupBy("lang", "kind", "part").applyInPandas(add, schema)
+    return docs.mapInPandas(run, schema).groupBy("lang", "kind", "part").applyInPandas(add, schema + ", met double, held double")
 
 
 def _packed(counts: np.ndarray) -> bytes:
@@ -93,30 +94,24 @@ def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(packed, np.uint16, n), np.frombuffer(packed[2 * n:], np.uint32).reshape(2, n)
 
 
-def _by_kind(counts: pa.Table) -> dict[str, tuple[int, np.ndarray]]:
-    """For each kind of one language's ``counts``: its documents; each n-gram's occurrences and the documents that hold it."""
-    sizes, tables = {}, {}
-    for kind, part, grams in zip(counts["kind"].to_pylist(), counts["part"].to_pylist(), counts["grams"]):
-        numbers = np.frombuffer(grams.as_py(), np.float32)
-        if part < 0:
-            sizes[kind] = int(numbers[0])
-        else:
-            tables.setdefault(kind, np.zeros((2, BUCKETS)))[:, part * RANGE:(part + 1) * RANGE] = numbers.reshape(2, RANGE)
-    return {kind: (sizes[kind], table) for kind, table in tables.items()}
+def _of_others(unlabelled: np.ndarray) -> np.ndarray:
+    """The numbers of unlabelled documents that hold each n-gram, without the one that is judged."""
+    return np.maximum(unlabelled - 1, 0)
 
 
-def _surplus(unlabelled: np.ndarray, labelled: np.ndarray, of_docs: float, prior: float, doubt: float = 7.0) -> np.ndarray:
+def _surplus(unlabelled: np.ndarray, labelled: np.ndarray, of_docs: float, of_grams: float, prior: float, doubt: float = 7.0) -> np.ndarray:
     """Log-ratios of the n-grams in unlabelled text to those in labelled text, from the numbers of documents that hold them.
 
     Both are mostly the same sorts of text, and chance differences would add up over a long text.  So each ratio
     is multiplied by the probability that the frequencies differ by more than a factor of 2, whose log-odds are
     ``-doubt`` before anything is counted.  A text that is judged holds its n-grams itself, which proves nothing,
     so one unlabelled document less is counted.  The share of unlabelled text lies between that of the documents,
-    ``of_docs``, which holds for frequent n-grams, and that of all n-grams in them, which holds for rare ones.
+    ``of_docs``, which holds for frequent n-grams, and that of all n-grams in them, ``of_grams``, which holds for
+    rare ones.
     """
-    unlabelled = np.maximum(unlabelled - 1, 0)
+    unlabelled = _of_others(unlabelled)
     both = unlabelled + labelled
-    low, high = sorted((of_docs, unlabelled.sum() / max(both.sum(), 1)))
+    low, high = sorted((of_docs, of_grams))
     found = unlabelled / np.maximum(both, 1)
     share, alike = np.clip(found, low, high), np.clip(found, low / (2 - low), 2 * high / (1 + high))
     ratio, log_odds = np.zeros(len(both)), -doubt - np.log(both + 1) / 2
@@ -126,27 +121,43 @@ def _surplus(unlabelled: np.ndarray, labelled: np.ndarray, of_docs: float, prior
     return ratio / (1 + np.exp(-np.clip(log_odds, -50, 50)))
 
 
-def log_ratios(counts: pa.Table, target: str, prior: float = 3.0) -> dict[str, tuple[np.ndarray, np.ndarray, int]]:
+def log_ratios(counts: DataFrame, target: str, prior: float = 3.0) -> dict[str, tuple[np.ndarray, np.ndarray, int]]:
     """By language: the log share of each kind of text in the corpus, its log-likelihood ratios, and the target's place.
 
     The ratios are to labelled text as a whole.  For a labelled kind they are what it has of an n-gram over what it
     would have by chance, where ``prior`` occurrences as expected are added to damp rare n-grams.  Unlabelled
     text is a kind of its own, so that what is frequent in the corpus but was never labelled is no target text.
+    Tasks work the ratios out by ranges of buckets; only these reach the driver, a few ranges at a time.
     """
-    models = {}
-    for lang in counts["lang"].unique():
-        own = _by_kind(counts.filter(pc.equal(counts["lang"], lang)))
-        if target not in own:
-            continue
-        others, unlabelled = own.pop(UNLABELLED, (0, np.zeros((2, BUCKETS))))
-        kinds = sorted(own)
-        docs = np.array([own[kind][0] for kind in kinds] + [others])
-        table = np.stack([own[kind][1][0] for kind in kinds])
-        expected = table.sum(axis=1, keepdims=True) * table.sum(axis=0) / max(table.sum(), 1)
-        rest = _surplus(unlabelled[1], sum(own[kind][1][1] for kind in kinds), others / docs.sum(), prior)
+    counts = stored(counts, "ngrams")
+    of_grams = F.col("part") >= 0
+    sums: dict[str, dict[str, tuple]] = {}
+    for lang, kind, *totals in counts.groupBy("lang", "kind").agg(
+            F.sum(F.when(~of_grams, F.col("met"))), F.sum(F.when(of_grams, F.col("met"))), F.sum(F.when(of_grams, F.col("held")))).collect():
+        sums.setdefault(lang, {})[kind] = tuple(totals)
+    sums = {lang: {UNLABELLED: (0.0, 0.0, 0.0)} | own for lang, own in sums.items() if target in own}
+
+    def of_range(rows: pd.DataFrame) -> pd.DataFrame:
+        own = sums[rows["lang"].iloc[0]]
+        tables = {kind: np.frombuffer(grams, np.float32).reshape(2, RANGE).astype(float) for kind, grams in zip(rows["kind"], rows["grams"])}
+        unlabelled = tables.pop(UNLABELLED, np.zeros((2, RANGE)))
+        kinds = sorted(tables)
+        table, met = np.stack([tables[kind][0] for kind in kinds]), np.array([[own[kind][1]] for kind in kinds])
+        expected = met * table.sum(axis=0) / max(met.sum(), 1)
+        docs, _, held = np.array(list(own.values())).sum(axis=0)
+        rest = _surplus(unlabelled[1], sum(tables[kind][1] for kind in kinds), own[UNLABELLED][0] / docs, own[UNLABELLED][2] / max(held, 1), prior)
         ratios = np.vstack([np.log((table + prior) / (expected + prior)), rest])
-        shares = np.log(np.maximum(docs, 1e-300) / docs.sum())
-        models[lang.as_py()] = shares, ratios.astype(np.float32), kinds.index(target)
+        return rows.head(1)[["lang", "part"]].assign(ratios=[ratios.astype(np.float32).tobytes()])
+
+    models = {}
+    for lang, own in sums.items():
+        kinds = [*sorted(own.keys() - {UNLABELLED}), UNLABELLED]
+        docs = np.array([own[kind][0] for kind in kinds])
+        models[lang] = (np.log(np.maximum(docs, 1e-300) / docs.sum()), np.empty((len(kinds), BUCKETS), np.float32), kinds.index(target))
+    ranges = counts.where(of_grams & F.col("lang").isin(list(models))).groupBy("lang", "part").applyInPandas(
+        of_range, "lang string, part int, ratios binary")
+    for lang, part, ratios in ranges.toLocalIterator():
+        models[lang][1][:, part * RANGE:(part + 1) * RANGE] = np.frombuffer(ratios, np.float32).reshape(-1, RANGE)
     return models
 
 
@@ -160,7 +171,7 @@ def importance(docs: DataFrame, labels: DataFrame, kind: Column, target: str) ->
     kinds = labels.select("doc_id", kind.alias("kind")).where("kind is not null").dropDuplicates(["doc_id"])
     corpus = docs.select("doc_id", "text", lang.alias("lang")).join(bounded_broadcast(kinds), "doc_id", "left")
     counts = _counts(corpus.select("lang", F.coalesce("kind", F.lit(UNLABELLED)).alias("kind"), "text"))
-    models = docs.sparkSession.sparkContext.broadcast(log_ratios(counts.toArrow(), target))
+    models = docs.sparkSession.sparkContext.broadcast(log_ratios(counts, target))
 
     def weight(lang: str | None, text: str | None) -> float:
         if (lang or "") not in models.value or not text:

@@ -1,8 +1,10 @@
 """Operators that learn, on made-up texts whose right answer is known, with odd rows and empty tables."""
 
 import random
+import tracemalloc
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadmart.llm import importance_resampling, language_id, quality_rules
 
@@ -80,6 +82,17 @@ def test_selection_learns_from_rare_words(spark, rows, docs, labels):
     assert not any(got[k] for k in range(2000, 2006))
 
 
+def test_selection_holds_little_more_than_its_model(docs, labels):
+    """Two languages with two kinds and unlabelled text make ratios of 6 MB; the counts behind them stay in the tasks."""
+    kind = F.when(F.col("quality") == 1, "good").otherwise("poor")
+    tracemalloc.start()
+    try:
+        importance_resampling.importance(docs, labels, kind, "good")
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_resampling_draws_in_proportion_to_the_weights(spark):
     """Of two equally large groups, one with a ninth of the other's weight has about a tenth of a small sample."""
     rows = spark.range(40_000).selectExpr("id as doc_id", "if(id % 2 = 0, 0.0D, ln(9.0D)) as log_weight")
