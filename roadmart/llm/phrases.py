@@ -3,13 +3,16 @@
 Texts become sequences of word ids once.  Phrases are then counted length by length in counting
 quotient filters, one for each task, which merge by quotient.  A phrase can only be frequent if
 both phrases that are one word shorter are, so each length looks only where the one before found
-frequent phrases.  It knows these from a bit map of fixed size; when that fills up, more phrases
-are counted than needed, but none is missed.
+frequent phrases.  Most phrases that are left are rare.  So their hashes are counted before they are: a
+task hands on about a byte for each, and only phrases whose hash is frequent are counted themselves.  Both
+are known from bit maps of bounded size; when these fill up, more phrases are counted than needed, but none
+is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -25,7 +28,8 @@ from roadmart.session import stored
 _BLOCK = 2 << 20  # bytes of text that share one list of words
 _SLICE = 1 << 18  # words whose phrases are counted at once
 _HELD = 1 << 19  # distinct phrases that a task may hold before it hands them on
-_MAP_BITS = 26  # the bit map of frequent phrases takes 8 MB
+_HASHES = 1 << 22  # hashes that a task may hold before it hands them on
+_MAP_BITS = 26, 28  # a bit map of phrases takes 8 MB, and up to 32 MB for many words
 
 _KIND = np.zeros(256, np.uint8)
 _KIND[[0x20, 0x09]] = 1  # between words
@@ -119,24 +123,93 @@ def _word_sequences(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFra
     return stored(ids, "sequences"), words, totals.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
-def _frequent(ids: DataFrame, packing: Packing, min_count: int, bits: int, shorter: np.ndarray | None) -> tuple[DataFrame, np.ndarray]:
+@dataclass(frozen=True)
+class Marks:
+    """Bit maps of phrases: 2 ** ``bits`` hashes, dealt out by their first ``quotient_bits`` bits."""
+
+    bits: int
+    quotient_bits: int
+
+    @property
+    def width(self) -> int:
+        """Hashes that share a quotient."""
+        return 1 << self.bits - self.quotient_bits
+
+    def places(self, key: np.ndarray, packing: Packing) -> np.ndarray:
+        return (key >> np.uint64(packing.bits - self.bits)).astype(np.int64)
+
+    def gathered(self, parts: DataFrame) -> np.ndarray:
+        """The whole bit map from ``quotient, marks``."""
+        whole = np.zeros(1 << self.bits - 3, np.uint8)
+        width = self.width >> 3
+        for quotient, part in parts.toLocalIterator():
+            whole[quotient * width:(quotient + 1) * width] = np.frombuffer(part, np.uint8)
+        return whole
+
+
+def _is_marked(whole: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (whole[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def crowded_hashes(keys: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], ids: DataFrame, packing: Packing, min_count: int,
+                   marks: Marks) -> np.ndarray:
+    """The bit map of hashes that phrases have ``min_count`` times or more; ``keys`` gives a task's phrases."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def hand_on() -> pa.RecordBatch:
+            place, times = np.unique(np.concatenate(held), return_counts=True)
+            quotient = place // marks.width
+            edges = np.append(np.flatnonzero(np.diff(quotient, prepend=-1)), len(place))
+            runs = [(_stored(np.diff(place[start:end] % marks.width, prepend=0)), _stored(times[start:end]))
+                    for start, end in zip(edges[:-1], edges[1:])]
+            return pa.RecordBatch.from_pydict({"quotient": quotient[edges[:-1]].astype(np.int64), "gaps": pa.array([gaps for gaps, _ in runs], pa.binary()),
+                                               "times": pa.array([times for _, times in runs], pa.binary())})
+
+        held: list[np.ndarray] = []
+        for key, _ in keys(batches):
+            held.append(marks.places(key, packing).astype(np.int32))
+            if sum(map(len, held)) > _HASHES:
+                yield hand_on()
+                held.clear()
+        if held:
+            yield hand_on()
+
+    def add(key: tuple, runs: pa.Table) -> pa.Table:
+        total = np.zeros(marks.width, np.int64)
+        for gaps, times in zip(runs["gaps"], runs["times"]):
+            total[np.cumsum(_read(gaps.as_py()))] += _read(times.as_py())
+        often = np.packbits(total >= min_count, bitorder="little")
+        return pa.table({"quotient": [key[0].as_py()], "marks": [often.tobytes()]})
+
+    return marks.gathered(ids.mapInArrow(count, "quotient long, gaps binary, times binary").groupBy("quotient").applyInArrow(
+        add, "quotient long, marks binary"))
+
+
+def _frequent(ids: DataFrame, packing: Packing, min_count: int, marks: Marks, shorter: np.ndarray | None) -> tuple[DataFrame, np.ndarray]:
     """Sequences of the packing's length that occur ``min_count`` times as ``ids, a``, and the bit map of their keys.
 
-    ``bits`` is the size of a quotient, and ``shorter`` the bit map of the frequent sequences with one id less.
+    ``shorter`` is the bit map of the frequent sequences with one id less.
     """
-    length, part_packing = packing.length, Packing(packing.length - 1, packing.id_bits)
-    known = ids.sparkSession.sparkContext.broadcast(shorter)
+    length, part_packing, bits = packing.length, Packing(packing.length - 1, packing.id_bits), marks.quotient_bits
+    context = ids.sparkSession.sparkContext
+    known = context.broadcast(shorter)
 
-    def windows(row: np.ndarray) -> Filter:
-        """The phrases that begin in the first ``_SLICE`` words of ``row``."""
+    def windows(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the phrases that begin in the first ``_SLICE`` words of ``row``."""
         places = np.lib.stride_tricks.sliding_window_view(np.append(row, np.zeros(length, np.int32)), length)[:_SLICE + 1]
         wanted = places.all(axis=1)
         if known.value is not None:
-            mark = (part_packing.keys(places[:, :-1])[0] >> np.uint64(part_packing.bits - _MAP_BITS)).astype(np.int64)
-            likely = (known.value[mark >> 3] >> (mark & 7).astype(np.uint8) & 1).astype(bool)
+            likely = _is_marked(known.value, marks.places(part_packing.keys(places[:, :-1])[0], part_packing))
             wanted[:-1] &= likely[:-1] & likely[1:]
-        places = places[:_SLICE][wanted[:_SLICE]]
-        return Filter(*packing.keys(places), np.ones(len(places), np.int64))
+        return packing.keys(places[:_SLICE][wanted[:_SLICE]])
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for row in batch.column(0):
+                row = _read(row.as_py())
+                for start in range(0, len(row), _SLICE):
+                    yield windows(row[start:start + _SLICE + length - 1])
+
+    crowded = context.broadcast(crowded_hashes(keys, ids, packing, min_count, marks))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def hand_on(counted: Filter) -> pa.RecordBatch:
@@ -145,15 +218,13 @@ def _frequent(ids: DataFrame, packing: Packing, min_count: int, bits: int, short
                                               ["quotient", "run"])
 
         held: list[Filter] = []
-        for batch in batches:
-            for row in batch.column(0):
-                row = _read(row.as_py())
-                for start in range(0, len(row), _SLICE):
-                    held.append(windows(row[start:start + _SLICE + length - 1]))
-                    if sum(len(f.key) for f in held) > 2 * _HELD:
-                        held = [Filter.merged(held)]
-                        if len(held[0].key) > _HELD:
-                            yield hand_on(held.pop())
+        for key, others in keys(batches):
+            likely = _is_marked(crowded.value, marks.places(key, packing))
+            held.append(Filter(key[likely], others[likely], np.ones(likely.sum(), np.int64)))
+            if sum(len(f.key) for f in held) > 2 * _HELD:
+                held = [Filter.merged(held)]
+                if len(held[0].key) > _HELD:
+                    yield hand_on(held.pop())
         if held:
             yield hand_on(Filter.merged(held))
 
@@ -162,8 +233,8 @@ def _frequent(ids: DataFrame, packing: Packing, min_count: int, bits: int, short
         merged = Filter.merged([Filter.of_run(run.as_py(), quotient, packing, bits) for run in runs["run"]])
         often = merged.count >= min_count
         found = merged.key[often]
-        part = np.zeros(1 << _MAP_BITS - bits, np.uint8)
-        part[(found >> np.uint64(packing.bits - _MAP_BITS) & np.uint64(len(part) - 1)).astype(np.int64)] = 1
+        part = np.zeros(marks.width, np.uint8)
+        part[marks.places(found, packing) % marks.width] = 1
         return pa.table({
             "ids": pa.array([*packing.sequences(found, merged.others[often]), None], pa.list_(pa.int64())),
             "a": pa.array([*merged.count[often], None], pa.int64()), "quotient": [quotient] * (len(found) + 1),
@@ -171,11 +242,7 @@ def _frequent(ids: DataFrame, packing: Packing, min_count: int, bits: int, short
 
     found = stored(ids.mapInArrow(count, "quotient long, run binary").groupBy("quotient").applyInArrow(
         merge, "ids array<long>, a long, quotient long, marks binary"), "phrases")
-    marked = np.zeros(1 << _MAP_BITS - 3, np.uint8)
-    width = len(marked) >> bits
-    for quotient, part in found.where("marks is not null").select("quotient", "marks").collect():
-        marked[quotient * width:(quotient + 1) * width] = np.frombuffer(part, np.uint8)
-    return found.where("ids is not null").select("ids", "a"), marked
+    return found.where("ids is not null").select("ids", "a"), marks.gathered(found.where("marks is not null").select("quotient", "marks"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, longest: int) -> tuple[DataFrame, DataFrame]:
@@ -186,11 +253,12 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int) -> tuple[Dat
     ids, words, totals = _word_sequences(docs, min_count)
     n_all = totals.agg(F.sum("n")).first()[0] or 0
     # Some two million entries a run, so that a run fits into a task.
-    bits = min(max((n_all >> 21).bit_length(), 8), _MAP_BITS - 3)
+    bits = min(max((n_all >> 5).bit_length(), _MAP_BITS[0]), _MAP_BITS[1])
+    marks = Marks(bits, min(max((n_all >> 21).bit_length(), 8), bits - 3))
     id_bits = max(words.count().bit_length(), 1)
-    marks, found = None, []
+    shorter, found = None, []
     for length in range(2, longest + 1):
-        phrases, marks = _frequent(ids, Packing(length, id_bits), min_count, bits, marks)
+        phrases, shorter = _frequent(ids, Packing(length, id_bits), min_count, marks, shorter)
         found.append(phrases)
     spelled = (reduce(DataFrame.unionByName, found).select("a", F.col("ids").alias("key"), F.posexplode("ids").alias("at", "word_id"))
                .join(words.select("word_id", "lang", "word"), "word_id").groupBy("key")
