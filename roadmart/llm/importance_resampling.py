@@ -127,7 +127,7 @@ def log_ratios(counts: DataFrame, target: str, prior: float = 3.0) -> dict[str,
     The ratios are to labelled text as a whole.  For a labelled kind they are what it has of an n-gram over what it
     would have by chance, where ``prior`` occurrences as expected are added to damp rare n-grams.  Unlabelled
     text is a kind of its own, so that what is frequent in the corpus but was never labelled is no target text.
-    Tasks work the ratios out by ranges of buckets; only these reach the driver, a few ranges at a time.
+    Tasks work the ratios out by ranges of buckets; only these reach the driver.
     """
     counts = stored(counts, "ngrams")
     of_grams = F.col("part") >= 0
@@ -156,7 +156,7 @@ def log_ratios(counts: DataFrame, target: str, prior: float = 3.0) -> dict[str,
         models[lang] = (np.log(np.maximum(docs, 1e-300) / docs.sum()), np.empty((len(kinds), BUCKETS), np.float32), kinds.index(target))
     ranges = counts.where(of_grams & F.col("lang").isin(list(models))).groupBy("lang", "part").applyInPandas(
         of_range, "lang string, part int, ratios binary")
-    for lang, part, ratios in ranges.toLocalIterator():
+    for lang, part, ratios in ranges.collect():
         models[lang][1][:, part * RANGE:(part + 1) * RANGE] = np.frombuffer(ratios, np.float32).reshape(-1, RANGE)
     return models
 
